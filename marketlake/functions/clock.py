@@ -20,7 +20,11 @@ LOCAL_ZONE = "America/Sao_Paulo"
 DATE_FORMAT = "yyyy-MM-dd"
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -40,7 +44,7 @@ def utc_date(ts: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """UTC wall-clock time of an instant as ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch_ntz())
 
 
 def zoned_date_text(ts: Column, zone: str = LOCAL_ZONE) -> Column:
@@ -54,7 +58,7 @@ def epoch_to_local(epoch: Column, zone: str = LOCAL_ZONE) -> Column:
 
     1723420800 gives '2024-08-11 21:00:00' in Sao Paulo.
     """
-    ntz = F.timestamp_add("SECOND", epoch, _EPOCH_NTZ)
+    ntz = F.timestamp_add("SECOND", epoch, _epoch_ntz())
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz), DATETIME_FORMAT)
 
 

@@ -154,6 +154,24 @@ RETURN_COLUMNS = [
 ]
 
 
+def returns_from_current(
+    current: DataFrame,
+    choice: DataFrame,
+    period: str = "month",
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    keep_from: dt.date | None = None,
+) -> DataFrame:
+    """Period bars and returns from current bars and a per-symbol series choice."""
+    bars = filter_bar_dates(current, start, end)
+    periods = resample_bars(bars, ["symbol", "bar_interval"], period_start(period))
+    periods = keep_chosen_series(periods, choice)
+    out = with_returns(periods, ["symbol"])
+    if keep_from is not None:
+        out = out.where(F.col("bar_date") >= F.lit(keep_from))
+    return out.select(*RETURN_COLUMNS)
+
+
 def period_returns(
     price_bars: DataFrame,
     period: str = "month",
@@ -165,17 +183,12 @@ def period_returns(
 
     Bars are current versions; each symbol uses its daily series, or its intraday
     series when it has no daily bars. ``start``/``end`` restrict bar dates before
-    resampling; ``keep_from`` drops periods only after the lag is taken, so the
-    first kept period keeps its real previous close.
+    resampling (pushed to the scan); ``keep_from`` drops periods only after the
+    lag is taken, so the first kept period keeps its real previous close.
     """
     choice = series_choice(price_bars)
-    bars = latest_bars(filter_bar_dates(price_bars, start, end))
-    periods = resample_bars(bars, ["symbol", "bar_interval"], period_start(period))
-    periods = keep_chosen_series(periods, choice)
-    out = with_returns(periods, ["symbol"])
-    if keep_from is not None:
-        out = out.where(F.col("bar_date") >= F.lit(keep_from))
-    return out.select(*RETURN_COLUMNS)
+    current = latest_bars(filter_bar_dates(price_bars, start, end))
+    return returns_from_current(current, choice, period, keep_from=keep_from)
 
 
 def chosen_series_bars(price_bars: DataFrame) -> DataFrame:

@@ -9,15 +9,33 @@ except where a limit is the point of the job (the top-k universe, top movers).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.clock import add_audit_columns, utc, utc_date
+from marketlake.functions.returns import finite
+from marketlake.operators import analytics as A
 from marketlake.operators import bars as B
 from marketlake.operators import company as C
 from marketlake.operators import indices as I
-from marketlake.operators.universe import most_active_history, restrict_to_universe
-from marketlake.plans.daily import DEFAULT_RUN, Inputs, RunParams, build_active_quotes, build_monthly_returns
+from marketlake.operators import merge as M
+from marketlake.operators import quality as Q
+from marketlake.operators import sketches as S
+from marketlake.operators.universe import active_quotes as universe_table
+from marketlake.operators.universe import most_active_history, restrict_to_universe, valid_responses
+from marketlake.plans import warehouse as WH
+from marketlake.plans.daily import (
+    DEFAULT_RUN,
+    Inputs,
+    RunParams,
+    build_active_quotes,
+    build_monthly_returns,
+    build_run_tables,
+)
+from marketlake.runtime import cut_lineage, new_run_dir
+from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
 from marketlake.sources.landed import read_landed
 from marketlake.sources.screens import QUOTE_COLUMNS, flatten_quotes, parse_screens, quarantine_reason
 
@@ -198,3 +216,354 @@ def index_monthly_returns(spark: SparkSession, data_dir: str, params: RunParams
     return I.monthly_index_returns(
         read_landed(spark, data_dir, "index_bars"), read_landed(spark, data_dir, "index_catalogue"), start, end
     )
+
+
+# ------------------------------------------------------------------ merge and warehouse
+
+# The stored table of the merge examples, and the earlier of the two refresh runs.
+TARGET_RUN = RunParams(run_ts=utc(2023, 1, 1, 2, 30), as_of=dt.date(2023, 1, 1))
+PREVIOUS_RUN = RunParams(run_ts=utc(2025, 6, 1, 2, 30), as_of=dt.date(2025, 6, 1))
+
+
+def _financials_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    docs = read_landed(spark, data_dir, "company_docs")
+    target = C.company_table(docs, "company_financials", TARGET_RUN.run_ts)
+    source = C.company_table(docs, "company_financials", DEFAULT_RUN.run_ts)
+    return target, source
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the current company_financials batch into the one stored at an earlier run.
+
+    The stored table and the merge result are written as separate snapshots; the
+    batch is checked for duplicate keys before anything is written.
+    """
+    target, source = _financials_pair(spark, data_dir)
+    root = new_run_dir(spark, "upsert")
+    spec = COMPANY_FINANCIALS
+    keys = list(spec.key)
+    M.assert_unique_keys(source, keys)
+    WH.W.write_warehouse_table(target, f"{root}/snapshots/stored/{spec.name}", spec)
+    stored = WH.W.read_table(spark, f"{root}/snapshots/stored/{spec.name}", spec)
+    merged = M.upsert(stored, source, keys, spec.names)
+    path = f"{root}/snapshots/merged/{spec.name}"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the current company_financials batch that an upsert must update."""
+    target, source = _financials_pair(spark, data_dir)
+    return M.changed_rows(target, source, ["symbol"], COMPANY_FINANCIALS.payload)
+
+
+def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the current company_financials batch that an upsert must insert."""
+    target, source = _financials_pair(spark, data_dir)
+    return M.new_rows(target, source, ["symbol"])
+
+
+def upsert_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert company_dividends twice into an empty table, with NULL keys distinct or matching."""
+    docs = read_landed(spark, data_dir, "company_docs")
+    batch = cut_lineage(spark, C.company_table(docs, "company_dividends", DEFAULT_RUN.run_ts), "dividends_batch")
+    spec = COMPANY_DIVIDENDS
+    out = None
+    for mode, match in (("distinct", False), ("match", True)):
+        state = WH.W.empty_table(spark, spec)
+        for _ in range(2):
+            M.assert_unique_keys(batch, list(spec.key), null_keys_match=match)
+            state = cut_lineage(spark, M.upsert(state, batch, list(spec.key), spec.names, match).drop("action"), f"dividends_{mode}")
+        rows = state.select(F.lit(mode).alias("mode"), *spec.names)
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two daily refreshes a month apart into an empty warehouse; the second run's report."""
+    root = new_run_dir(spark, "warehouse")
+    WH.refresh(spark, data_dir, PREVIOUS_RUN, root, None, "run-a")
+    report = WH.refresh(spark, data_dir, DEFAULT_RUN, root, "run-a", "run-b")
+    return WH.report_frame(spark, report)
+
+
+def refresh_warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second refresh executed again on its own output; the repeat's report."""
+    root = new_run_dir(spark, "warehouse")
+    WH.refresh(spark, data_dir, PREVIOUS_RUN, root, None, "run-a")
+    WH.refresh(spark, data_dir, DEFAULT_RUN, root, "run-a", "run-b")
+    report = WH.refresh(spark, data_dir, DEFAULT_RUN, root, "run-b", "run-b-again")
+    return WH.report_frame(spark, report)
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique-key breaches in the eight staged tables of the daily run."""
+    return WH.duplicate_key_report(WH.staged_checks(spark, data_dir, DEFAULT_RUN))
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows breaking NOT NULL rules or text length limits."""
+    return WH.constraint_report(WH.staged_checks(spark, data_dir, DEFAULT_RUN))
+
+
+def conform_staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per built table: declared column count, rows, and values that will not convert."""
+    tables = build_run_tables(Inputs(spark, data_dir, replace(DEFAULT_RUN, landed_cutoff=True)))
+    out = None
+    for name, df in tables.items():
+        spec = WAREHOUSE_TABLES[name]
+        row = df.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(len(spec.columns)).cast("int").alias("columns"),
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(Q.cast_failures(df, spec), F.lit(0).cast("bigint")).alias("cast_failures"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def two_run_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse monthly_returns after an earlier run and the current run are upserted."""
+    spec = MONTHLY_RETURNS
+    first = cut_lineage(spark, monthly_returns(spark, data_dir, PREVIOUS_RUN), "monthly_run_a")
+    second = monthly_returns(spark, data_dir, DEFAULT_RUN)
+    return M.upsert(first, second, list(spec.key), spec.names).drop("action")
+
+
+def monthly_returns_backfill(spark: SparkSession, data_dir: str, months: int = 13) -> DataFrame:
+    """Replay monthly runs (July 2024 .. July 2025) of the flagship through the upsert.
+
+    Current bars and series choice are computed once and written; each run then
+    restricts them to its universe and lookback. Each merged state is written,
+    which cuts the lineage between runs.
+    """
+    spec = MONTHLY_RETURNS
+    price_bars = read_landed(spark, data_dir, "price_bars")
+    screens = read_landed(spark, data_dir, "quote_screens")
+    current = cut_lineage(spark, B.latest_bars(price_bars), "current_bars")
+    choice = cut_lineage(spark, B.series_choice(price_bars), "series_choice")
+    state = None
+    for i in range(months):
+        year, month = 2024 + (6 + i) // 12, (6 + i) % 12 + 1
+        params = DEFAULT_RUN.at(dt.date(year, month, 1))
+        universe = universe_table(screens, params.run_ts, params.k)
+        bars = restrict_to_universe(current, universe)
+        start, end = B.lookback_range(params.as_of, params.lookback_days)
+        rows = B.returns_from_current(bars, choice, "month", start, end)
+        batch = add_audit_columns(rows, params.run_ts).select(*spec.names)
+        merged = batch if state is None else M.upsert(state, batch, list(spec.key), spec.names).drop("action")
+        state = cut_lineage(spark, merged, f"backfill_{i:02d}")
+    return state
+
+
+# ------------------------------------------------------------------ reports on returns
+
+
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month volatility of every symbol's monthly returns."""
+    return A.rolling_volatility(all_monthly_returns(spark, data_dir))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of every symbol's monthly close."""
+    return A.max_drawdown(all_monthly_returns(spark, data_dir))
+
+
+def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of one unit invested in every symbol, month by month."""
+    return A.cumulative_growth(all_monthly_returns(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best and five worst monthly performers of each month."""
+    return A.top_movers(all_monthly_returns(spark, data_dir))
+
+
+def gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months missing inside each symbol's monthly series."""
+    return A.gap_months(all_monthly_returns(spark, data_dir))
+
+
+def sector_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly return per sector and month."""
+    return A.sector_returns(all_monthly_returns(spark, data_dir), company_profile(spark, data_dir))
+
+
+def _benchmark_monthly(spark: SparkSession, data_dir: str, lookback: bool) -> DataFrame:
+    p = DEFAULT_RUN
+    start, end = B.lookback_range(p.as_of, p.lookback_days) if lookback else (None, None)
+    return I.monthly_index_returns(
+        read_landed(spark, data_dir, "index_bars"), read_landed(spark, data_dir, "index_catalogue"), start, end
+    )
+
+
+def align_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship's monthly returns beside the benchmark index's monthly returns."""
+    return A.align_with_index(monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, True), BENCHMARK_INDEX)
+
+
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's monthly return in excess of the benchmark, over all history."""
+    return A.excess_returns(all_monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, False), BENCHMARK_INDEX)
+
+
+def beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's beta and correlation to the benchmark from monthly returns."""
+    return A.beta_to_index(excess_returns(spark, data_dir))
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of monthly returns among the universe's symbols."""
+    return A.return_correlations(monthly_returns(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reports on bars
+
+
+def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock bars that break a data-quality rule, one row per rule."""
+    return A.bar_anomalies(latest_bars(spark, data_dir))
+
+
+def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock bars corrected after landing, with the first and current close."""
+    return A.bar_corrections(read_landed(spark, data_dir, "price_bars"))
+
+
+def bar_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: landed rows, late rows, longest delay and corrections."""
+    return A.landing_delays(read_landed(spark, data_dir, "price_bars"))
+
+
+def split_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock splits found in current bars with each symbol's cumulative factor."""
+    return A.split_events(latest_bars(spark, data_dir))
+
+
+def dividend_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash dividends per symbol and calendar year from each symbol's chosen series."""
+    return A.dividend_totals(B.chosen_series_bars(read_landed(spark, data_dir, "price_bars")))
+
+
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index codes in bars or catalogue: catalogue membership, bar counts, repeats."""
+    bars = read_landed(spark, data_dir, "index_bars")
+    catalogue = read_landed(spark, data_dir, "index_catalogue")
+    hist = I.index_history(bars).groupBy("index_code").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count(F.when(F.col("status") == "quarantined", 1)).alias("quarantined"),
+        F.min("bar_date").alias("first_bar_date"),
+        F.max("bar_date").alias("last_bar_date"),
+    )
+    landed = bars.groupBy("index_code").agg(F.count(F.lit(1)).alias("_landed"))
+    distinct = bars.dropDuplicates().groupBy("index_code").agg(F.count(F.lit(1)).alias("_distinct"))
+    per_code = hist.join(landed, "index_code", "full_outer").join(distinct, "index_code", "full_outer")
+    cat = catalogue.select("index_code", "index_name", F.lit(True).alias("_cat"))
+    out = per_code.join(cat, "index_code", "full_outer")
+    return out.select(
+        "index_code",
+        F.coalesce("_cat", F.lit(False)).alias("in_catalogue"),
+        "index_name",
+        F.coalesce("bars", F.lit(0)).cast("bigint").alias("bars"),
+        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"),
+        "first_bar_date",
+        "last_bar_date",
+        (F.coalesce("_landed", F.lit(0)) - F.coalesce("_distinct", F.lit(0))).cast("bigint").alias("repeated_rows"),
+    )
+
+
+# ------------------------------------------------------------------ screener reports
+
+
+def screen_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and when each symbol was among the most active stocks."""
+    return A.screen_membership(most_active(spark, data_dir))
+
+
+def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols entering and leaving the most-active universe between responses."""
+    screens = read_landed(spark, data_dir, "quote_screens")
+    responses = valid_responses(screens).select("screen_id", "fetched_at", "payload")
+    return A.universe_changes(most_active_history(screens), responses)
+
+
+# ------------------------------------------------------------------ company reports
+
+
+def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe quote joined one-to-one with its company tables."""
+    inputs = _inputs(spark, data_dir, None)
+    quotes = build_active_quotes(inputs)
+    tables = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=quotes)["tables"]
+    out = quotes.select("symbol", "short_name", "price", "volume", "market_cap")
+    picks = {
+        "company_profile": ["sector", "industry", "employees"],
+        "company_financials": [F.col("market_cap").alias("fin_market_cap"), "revenue", "net_income"],
+        "market_snapshot": ["current_price", "beta"],
+        "company_valuation": ["trailing_pe", "price_to_book"],
+    }
+    for name, cols in picks.items():
+        out = out.join(F.broadcast(tables[name].select("symbol", *cols)), "symbol", "left")
+    return out.select(
+        "symbol", "short_name", "price", "volume", "market_cap", "sector", "industry", "employees",
+        "fin_market_cap", "revenue", "net_income", "current_price", "beta", "trailing_pe", "price_to_book",
+    )
+
+
+def quote_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe quote with its monthly return history."""
+    inputs = _inputs(spark, data_dir, None)
+    quotes = build_active_quotes(inputs)
+    returns = build_monthly_returns(inputs, quotes).select("symbol", "bar_date", "close", "return_pct")
+    return quotes.select("symbol", "short_name", "market_cap").join(returns, "symbol", "left").select(
+        "symbol", "short_name", "market_cap", "bar_date", "close", "return_pct"
+    )
+
+
+def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector: companies and totals from the latest valid documents."""
+    return A.sector_summary(company_profile(spark, data_dir), company_financials(spark, data_dir))
+
+
+def valuation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies ranked within their sector by trailing P/E, cheapest first."""
+    return A.valuation_ranking(company_valuation(spark, data_dir), company_profile(spark, data_dir))
+
+
+def company_state_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """company_profile as if every valid document had been upserted in fetch order."""
+    values = C.document_values(read_landed(spark, data_dir, "company_docs"), "company_profile")
+    return A.replay_upserts(values, C.value_columns("company_profile"))
+
+
+def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of company_financials values per symbol."""
+    values = C.document_values(read_landed(spark, data_dir, "company_docs"), "company_financials")
+    return A.change_log(values, C.value_columns("company_financials"))
+
+
+# ------------------------------------------------------------------ sketches
+
+
+def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct symbols with a current bar, per month (HyperLogLog++)."""
+    return S.approx_distinct_per_period(latest_bars(spark, data_dir), "symbol", F.trunc("bar_date", "month").alias("month"))
+
+
+def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of daily volume per symbol."""
+    bars = latest_bars(spark, data_dir).where((F.col("bar_interval") == B.DAILY) & F.col("volume").isNotNull())
+    return S.approx_quantiles(bars, ["symbol"], "volume", {"median_volume": 0.5, "p95_volume": 0.95})
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate cross-sectional quartiles of monthly returns per month."""
+    rows = all_monthly_returns(spark, data_dir).where(finite(F.col("return_pct")))
+    return S.approx_quantiles(rows, ["bar_date"], "return_pct", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+
+
+def approx_distinct_screen_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quoted rows and approximate distinct quoted symbols per UTC year."""
+    quotes = screen_quotes(spark, data_dir).where(F.col("symbol").isNotNull())
+    year = F.year(utc_date(F.col("fetched_at"))).cast("int").alias("year")
+    return S.approx_distinct_per_period(quotes, "symbol", year, count_rows="quotes")

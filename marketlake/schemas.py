@@ -12,24 +12,50 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+# Spark types of the simple type names used in the declarations below.
+SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "double": T.DoubleType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def simple_type(name: str) -> T.DataType:
+    return SIMPLE_TYPES[name]
+
+
+def struct(columns: str) -> T.StructType:
+    """Schema from "name type, name type, ..." with simple type names only."""
+    fields = []
+    for item in columns.split(","):
+        name, dtype = item.split()
+        fields.append(T.StructField(name, simple_type(dtype)))
+    return T.StructType(fields)
+
+
 # ---------------------------------------------------------------- landed inputs
 
-PRICE_BARS = T.StructType.fromDDL(
+PRICE_BARS = struct(
     "symbol string, bar_time timestamp_ntz, bar_interval string, open double, high double, "
     "low double, close double, volume bigint, dividends double, stock_splits double, "
     "landed_at timestamp"
 )
-QUOTE_SCREENS = T.StructType.fromDDL(
+QUOTE_SCREENS = struct(
     "screen_id bigint, screen string, fetched_at timestamp, landed_at timestamp, payload string"
 )
-COMPANY_DOCS = T.StructType.fromDDL(
+COMPANY_DOCS = struct(
     "doc_id bigint, symbol string, fetched_at timestamp, landed_at timestamp, payload string"
 )
-INDEX_BARS = T.StructType.fromDDL(
+INDEX_BARS = struct(
     "index_code string, bar_time timestamp_ntz, open double, high double, low double, "
     "close double, adj_close double, volume double, landed_at timestamp"
 )
-INDEX_CATALOGUE = T.StructType.fromDDL("index_code string, index_name string")
+INDEX_CATALOGUE = struct("index_code string, index_name string")
 
 LANDED = {
     "price_bars": PRICE_BARS,
@@ -74,7 +100,7 @@ class TableSpec:
     def schema(self) -> T.StructType:
         return T.StructType(
             [
-                T.StructField(c.name, T._parse_datatype_string(c.dtype), True, {"comment": c.comment})
+                T.StructField(c.name, simple_type(c.dtype), True, {"comment": c.comment})
                 for c in self.columns
             ]
         )

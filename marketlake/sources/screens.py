@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.schemas import simple_type
+
 # Quote fields used by the jobs: provider name, type, and our column name.
 QUOTE_FIELDS = [
     ("symbol", "string", "symbol"),
@@ -27,7 +29,7 @@ QUOTE_FIELDS = [
 QUOTE_COLUMNS = [ours for _, _, ours in QUOTE_FIELDS]
 
 QUOTE_SCHEMA = T.StructType(
-    [T.StructField(src, T._parse_datatype_string(t)) for src, t, _ in QUOTE_FIELDS]
+    [T.StructField(src, simple_type(t)) for src, t, _ in QUOTE_FIELDS]
 )
 RESPONSE_SCHEMA = T.MapType(T.StringType(), T.StructType([T.StructField("quotes", T.ArrayType(QUOTE_SCHEMA))]))
 # Parsing into this schema keeps nothing but tells whether the text is one JSON object.
