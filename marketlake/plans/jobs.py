@@ -24,7 +24,8 @@ from marketlake.operators import merge as M
 from marketlake.operators import quality as Q
 from marketlake.operators import sketches as S
 from marketlake.operators.universe import active_quotes as universe_table
-from marketlake.operators.universe import most_active_history, restrict_to_universe, valid_responses
+from marketlake.operators.universe import most_active_history as ranked_history
+from marketlake.operators.universe import restrict_to_universe, valid_responses
 from marketlake.plans import warehouse as WH
 from marketlake.plans.daily import (
     DEFAULT_RUN,
@@ -145,9 +146,9 @@ def screen_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def most_active(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_active_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 quotes of every valid most-actives response, ranked."""
-    return most_active_history(read_landed(spark, data_dir, "quote_screens"))
+    return ranked_history(read_landed(spark, data_dir, "quote_screens"))
 
 
 # ------------------------------------------------------------------ company documents
@@ -477,14 +478,14 @@ def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when each symbol was among the most active stocks."""
-    return A.screen_membership(most_active(spark, data_dir))
+    return A.screen_membership(most_active_history(spark, data_dir))
 
 
 def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols entering and leaving the most-active universe between responses."""
     screens = read_landed(spark, data_dir, "quote_screens")
     responses = valid_responses(screens).select("screen_id", "fetched_at", "payload")
-    return A.universe_changes(most_active_history(screens), responses)
+    return A.universe_changes(ranked_history(screens), responses)
 
 
 # ------------------------------------------------------------------ company reports
