@@ -9,6 +9,7 @@ says 'failed'), while the other tables go ahead. All eight tables share one
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +17,44 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.merge import ACTIONS, duplicate_keys, upsert
 from marketlake.operators.quality import constraint_violations, key_breaches
-from marketlake.plans.daily import Inputs, RunParams, build_run_tables
+from marketlake.plans.daily import (
+    Inputs,
+    RunParams,
+    build_active_quotes,
+    build_company_tables,
+    build_index_returns,
+    build_monthly_returns,
+)
 from marketlake.runtime import new_run_dir
 from marketlake.schemas import WAREHOUSE_TABLES
 from marketlake.sources import warehouse as W
 
 REPORT_ACTIONS = ACTIONS + ["failed"]
+# Independent per-table jobs submitted at once; Spark runs their tasks side by side.
+TABLE_CONCURRENCY = 8
+
+
+def for_each_table(fn, items: list) -> list:
+    """Apply ``fn`` to every item from a small driver thread pool (one Spark job each)."""
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=min(TABLE_CONCURRENCY, len(items))) as pool:
+        return list(pool.map(fn, items))
 
 
 def stage_run(spark: SparkSession, data_dir: str, params: RunParams, root: str) -> dict[str, DataFrame]:
-    """Build and stage the eight tables of one run; inputs landed after the run are ignored."""
+    """Build and stage the eight tables of one run; inputs landed after the run are ignored.
+
+    The universe is staged first and the other tables are built from the staged
+    copy, so it is computed once; the remaining seven are written concurrently.
+    """
     inputs = Inputs(spark, data_dir, replace(params, landed_cutoff=True))
-    tables = build_run_tables(inputs)
-    return {name: W.write_staging(df, root, WAREHOUSE_TABLES[name]) for name, df in tables.items()}
+    universe = W.write_staging(build_active_quotes(inputs), root, WAREHOUSE_TABLES["active_quotes"])
+    tables = {"monthly_returns": build_monthly_returns(inputs, universe)}
+    tables.update(build_company_tables(inputs, universe))
+    tables["index_returns"] = build_index_returns(inputs)
+    staged = for_each_table(lambda item: W.write_staging(item[1], root, WAREHOUSE_TABLES[item[0]]), list(tables.items()))
+    return {"active_quotes": universe, **dict(zip(tables, staged))}
 
 
 def merge_staged(
@@ -43,8 +69,9 @@ def merge_staged(
 
     Returns (table_name, action, rows) for every table and action.
     """
-    report = []
-    for name, staged_df in staged.items():
+
+    def merge_one(item: tuple[str, DataFrame]) -> list[tuple[str, str, int]]:
+        name, staged_df = item
         spec = WAREHOUSE_TABLES[name]
         keys = list(spec.key)
         prev = (
@@ -59,10 +86,11 @@ def merge_staged(
         else:
             merged = upsert(prev, staged_df, keys, spec.names, null_keys_match).persist()
             W.write_warehouse_table(merged.drop("action"), out_path, spec)
-            counts = {r["action"]: r["rows"] for r in merged.groupBy("action").count().withColumnRenamed("count", "rows").collect()}
+            counts = {r["action"]: r["rows"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("rows")).collect()}
             merged.unpersist()
-        report.extend((name, a, int(counts.get(a, 0))) for a in REPORT_ACTIONS)
-    return report
+        return [(name, a, int(counts.get(a, 0))) for a in REPORT_ACTIONS]
+
+    return [row for rows in for_each_table(merge_one, list(staged.items())) for row in rows]
 
 
 def refresh(
