@@ -78,7 +78,7 @@ KEY_INDEX = {k: i for i, k in enumerate(KEY_ORDER)}
 
 # Kind of one value, from its text, double and boolean parses (x.raw, x.num, x.flag).
 _KIND = (
-    "CASE WHEN x.raw IS NULL THEN CASE WHEN array_contains(_nulls, x.key) THEN 'null' END "
+    "CASE WHEN x.raw IS NULL THEN CASE WHEN array_contains(p.nulls, x.key) THEN 'null' END "
     "WHEN x.flag IS NOT NULL THEN 'boolean' "
     f"WHEN x.num IS NOT NULL AND x.raw IN ({_sql_list(BARE_TOKENS)}) THEN 'float' "
     f"WHEN x.num IS NOT NULL AND x.raw NOT IN ({_sql_list(SPECIAL_DOUBLE_STRINGS)}) "
@@ -115,7 +115,7 @@ _DERIVED = (
     ")"
 )
 _FIELDS = ", ".join(
-    f"named_struct('key', '{k}', 'type', '{KEY_TYPE[k]}', 'raw', _t.`{k}`, 'num', _d.`{k}`, 'flag', _b.`{k}`)"
+    f"named_struct('key', '{k}', 'type', '{KEY_TYPE[k]}', 'raw', p.t.`{k}`, 'num', p.d.`{k}`, 'flag', p.b.`{k}`)"
     for k in KEY_ORDER
 )
 _FIELDS_EXPR = (
@@ -124,6 +124,28 @@ _FIELDS_EXPR = (
 )
 
 
+def _ddl(schema: T.StructType) -> str:
+    return "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in schema.fields) + ">"
+
+
+# The three parses are bound to one lambda variable ``p``: field accesses on ``p``
+# cannot be rewritten by the optimizer into one narrow parse per field. The
+# one-element result is exploded, and a generator is a barrier that filters on
+# the parsed fields are not pushed below, so each document is parsed exactly
+# once per schema.
+_OPTION_MAP = "map('mode', 'PERMISSIVE', 'allowNonNumericNumbers', 'true')"
+_PARSE_EXPR = (
+    "explode(transform(array(named_struct("
+    f"'t', from_json(payload, '{_ddl(_TEXT_SCHEMA)}', map('mode', 'PERMISSIVE', 'allowNonNumericNumbers', 'true', "
+    "'columnNameOfCorruptRecord', '_corrupt_record')), "
+    f"'d', from_json(payload, '{_ddl(_DOUBLE_SCHEMA)}', {_OPTION_MAP}), "
+    f"'b', from_json(payload, '{_ddl(_BOOL_SCHEMA)}', {_OPTION_MAP}), "
+    "'nulls', _nulls)), "
+    "p -> named_struct('is_object', p.t IS NOT NULL AND p.t._corrupt_record IS NULL, "
+    f"'fields', {_FIELDS_EXPR})))"
+)
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds ``is_object`` and ``fields``: one struct per used key, in key order, with
     its JSON kind, text, sentinel flag, rejection reason and typed value.
@@ -131,19 +153,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     The typing rules are one lambda applied to the array of used keys, so the
     rules are written, planned and evaluated once per value rather than once per key.
     """
-    text = F.from_json(F.col("payload"), _TEXT_SCHEMA, {**_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = docs.select(
-        *docs.columns,
-        text.alias("_t"),
-        F.from_json(F.col("payload"), _DOUBLE_SCHEMA, _OPTIONS).alias("_d"),
-        F.from_json(F.col("payload"), _BOOL_SCHEMA, _OPTIONS).alias("_b"),
-        F.regexp_extract_all(F.col("payload"), F.lit(_NULL_KEYS_PATTERN), 1).alias("_nulls"),
-    )
-    return parsed.selectExpr(
-        *[f"`{c}`" for c in docs.columns],
-        "(_t IS NOT NULL AND _t._corrupt_record IS NULL) AS is_object",
-        f"{_FIELDS_EXPR} AS fields",
+    nulls = docs.select(
+        *docs.columns, F.regexp_extract_all(F.col("payload"), F.lit(_NULL_KEYS_PATTERN), 1).alias("_nulls")
     )
+    parsed = nulls.selectExpr(*[f"`{c}`" for c in docs.columns], f"{_PARSE_EXPR} AS _p")
+    return parsed.select(*docs.columns, F.col("_p.is_object").alias("is_object"), F.col("_p.fields").alias("fields"))
 
 
 def field(key: str) -> Column:

@@ -44,10 +44,19 @@ def is_json_object(payload: Column) -> Column:
 
 
 def parse_screens(screens: DataFrame) -> DataFrame:
-    """Adds ``lists`` (screen name -> struct<quotes>) and ``is_object``."""
+    """Adds ``lists`` (screen name -> struct<quotes>) and ``is_object``.
+
+    Both parses are produced by one generator over a one-element array, so
+    later filters on them are not pushed below it and each payload is parsed
+    once per schema.
+    """
     lists = F.from_json(F.col("payload"), RESPONSE_SCHEMA, _JSON_OPTIONS)
-    return screens.withColumns(
-        {"is_object": is_json_object(F.col("payload")) & lists.isNotNull(), "lists": lists}
+    parsed = F.struct(is_json_object(F.col("payload")).alias("is_object"), lists.alias("lists"))
+    out = screens.select(*screens.columns, F.explode(F.array(parsed)).alias("_p"))
+    return out.select(
+        *screens.columns,
+        (F.col("_p.is_object") & F.col("_p.lists").isNotNull()).alias("is_object"),
+        F.col("_p.lists").alias("lists"),
     )
 
 

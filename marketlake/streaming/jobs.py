@@ -44,22 +44,38 @@ def _latest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
 
 
 class CurrentVersions:
-    """Distinct landed versions (append-only) and the current version of every key."""
+    """Distinct landed versions and the current version of every key, both append-only.
+
+    Each batch appends the distinct rows it adds and the current version of
+    each key it touches (tagged with the batch id); the current table is the
+    newest change of every key. A batch's writes are proportional to the batch.
+    """
 
     def __init__(self, store: BatchTables, prefix: str, key: list[str], current_fn):
         self.store, self.prefix, self.key, self.current_fn = store, prefix, key, current_fn
 
-    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Returns (current table after the batch, touched keys)."""
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Appends the batch's new distinct rows; returns all distinct rows so far."""
         seen = self.store.read_all(f"{self.prefix}_versions", batch.schema, before=batch_id)
         new = _null_safe_anti(batch.dropDuplicates(), seen, batch.columns)
         self.store.write(f"{self.prefix}_versions", new, batch_id)
-        versions = self.store.read_all(f"{self.prefix}_versions", batch.schema, before=batch_id + 1)
+        return self.store.read_all(f"{self.prefix}_versions", batch.schema, before=batch_id + 1)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Records the batch; returns the current version of every key it touches."""
+        versions = self.record(batch, batch_id)
         touched = batch.select(*self.key).distinct()
         fresh = self.current_fn(versions.join(touched, self.key, "left_semi"))
-        previous = self.store.read(f"{self.prefix}_current", fresh.schema, before=batch_id)
-        current = previous.join(touched, self.key, "left_anti").unionByName(fresh)
-        return self.store.write(f"{self.prefix}_current", current, batch_id), touched
+        changes = self.store.write(f"{self.prefix}_changes", fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
+        return changes.drop("_batch")
+
+    def versions(self, schema) -> DataFrame:
+        return self.store.read_all(f"{self.prefix}_versions", schema)
+
+    def current(self, schema) -> DataFrame:
+        """The newest change of every key."""
+        empty = self.current_fn(self.store.spark.createDataFrame([], schema)).withColumn("_batch", F.lit(0))
+        return _latest_per_key(self.store.read_all(f"{self.prefix}_changes", empty.schema), self.key)
 
 
 def _setup(spark: SparkSession, name: str) -> tuple[BatchTables, str]:
@@ -78,7 +94,7 @@ def maintain_latest_bars(spark: SparkSession, source_path: str, store: BatchTabl
         bars.apply(batch, batch_id)
 
     run_available(landing_stream(spark, source_path, LANDED["price_bars"]), handle, checkpoint)
-    return store.read("bars_current", B.latest_bars(read_landed_schema(spark, "price_bars")).schema)
+    return bars.current(LANDED["price_bars"])
 
 
 def read_landed_schema(spark: SparkSession, name: str) -> DataFrame:
@@ -97,13 +113,14 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
     month_key = ["symbol", "bar_interval", "bar_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current, _ = bars.apply(batch, batch_id)
+        versions = bars.record(batch, batch_id)
         touched_months = batch.select(
             "symbol", "bar_interval", F.trunc(F.to_date("bar_time"), "month").alias("bar_date")
         ).distinct()
-        in_touched = current.withColumn("_month", F.trunc("bar_date", "month")).join(
+        month_versions = versions.withColumn("_month", F.trunc(F.to_date("bar_time"), "month")).join(
             touched_months.withColumnRenamed("bar_date", "_month"), ["symbol", "bar_interval", "_month"], "left_semi"
         ).drop("_month")
+        in_touched = B.latest_bars(month_versions)
         recomputed = B.resample_bars(in_touched, ["symbol", "bar_interval"], B.period_start("month"))
         months_prev = store.read("months", recomputed.schema, before=batch_id)
         months = store.write(
@@ -244,9 +261,10 @@ def maintain_index_returns(
         return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current, _ = bars.apply(batch, batch_id)
+        versions = bars.record(batch, batch_id)
         codes = batch.select("index_code").distinct()
-        rows = returns_for(current.join(codes, "index_code", "left_semi"))
+        current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
+        rows = returns_for(current)
         store.write("return_changes", rows.withColumn("_batch", F.lit(batch_id)), batch_id)
 
     run_available(landing_stream(spark, source_path, LANDED["index_bars"]), handle, checkpoint)
