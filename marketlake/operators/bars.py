@@ -191,6 +191,19 @@ def period_returns(
     return returns_from_current(current, choice, period, keep_from=keep_from)
 
 
+def union_series(frames: list[DataFrame]) -> DataFrame:
+    """Union of several series frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def sort_series(df: DataFrame, keys: list[str], order_by: str = "bar_date") -> DataFrame:
+    """Ascending by series key, then by date (for display or ordered output)."""
+    return df.orderBy(*keys, order_by)
+
+
 def chosen_series_bars(price_bars: DataFrame) -> DataFrame:
     """Current bars of each symbol's chosen series (daily, else intraday)."""
     choice = series_choice(price_bars)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import add_audit_columns
-from marketlake.operators.bars import filter_bar_dates, latest_versions, with_returns
+from marketlake.operators.bars import filter_bar_dates, latest_versions, sort_series, with_returns
 from marketlake.runtime import join_small
 from marketlake.schemas import INDEX_BAR_KEY, INDEX_RETURNS
 
@@ -80,7 +80,7 @@ def index_returns(
 ) -> DataFrame:
     """The warehouse index table: daily returns over the lookback, stamped, ordered."""
     rows = add_audit_columns(daily_index_returns(index_bars, catalogue, start, end), run_ts)
-    return rows.select(*INDEX_RETURNS.names).orderBy("index_code", "bar_date")
+    return sort_series(rows.select(*INDEX_RETURNS.names), ["index_code"])
 
 
 def monthly_index_returns(index_bars: DataFrame, catalogue: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:

@@ -38,9 +38,14 @@ def latest_response(valid: DataFrame) -> DataFrame:
     return valid.orderBy(F.col("fetched_at").desc(), F.col("screen_id").asc()).limit(1)
 
 
+def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drops rows whose key text is NULL; empty strings stay."""
+    return df.withColumns({k: F.col(k).cast("string") for k in keys}).dropna(subset=keys)
+
+
 def most_active(quotes: DataFrame, k: int = UNIVERSE_SIZE) -> DataFrame:
     """The k most active quotes with a non-NULL symbol (an empty symbol stays)."""
-    return quotes.where(F.col("symbol").isNotNull()).orderBy(*activity_order()).limit(k)
+    return drop_null_keys(quotes, ["symbol"]).orderBy(*activity_order()).limit(k)
 
 
 def sort_by_market_cap(df: DataFrame) -> DataFrame:

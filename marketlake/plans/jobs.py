@@ -23,6 +23,7 @@ from marketlake.operators import indices as I
 from marketlake.operators import merge as M
 from marketlake.operators import quality as Q
 from marketlake.operators import sketches as S
+from marketlake.operators import star
 from marketlake.operators.universe import active_quotes as universe_table
 from marketlake.operators.universe import most_active_history as ranked_history
 from marketlake.operators.universe import restrict_to_universe, valid_responses
@@ -496,28 +497,16 @@ def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _inputs(spark, data_dir, None)
     quotes = build_active_quotes(inputs)
     tables = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=quotes)["tables"]
-    out = quotes.select("symbol", "short_name", "price", "volume", "market_cap")
-    picks = {
-        "company_profile": ["sector", "industry", "employees"],
-        "company_financials": [F.col("market_cap").alias("fin_market_cap"), "revenue", "net_income"],
-        "market_snapshot": ["current_price", "beta"],
-        "company_valuation": ["trailing_pe", "price_to_book"],
-    }
-    for name, cols in picks.items():
-        out = out.join(F.broadcast(tables[name].select("symbol", *cols)), "symbol", "left")
-    return out.select(
-        "symbol", "short_name", "price", "volume", "market_cap", "sector", "industry", "employees",
-        "fin_market_cap", "revenue", "net_income", "current_price", "beta", "trailing_pe", "price_to_book",
-    )
+    return star.company_overview(quotes, tables)
 
 
 def quote_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each universe quote with its monthly return history."""
     inputs = _inputs(spark, data_dir, None)
     quotes = build_active_quotes(inputs)
-    returns = build_monthly_returns(inputs, quotes).select("symbol", "bar_date", "close", "return_pct")
-    return quotes.select("symbol", "short_name", "market_cap").join(returns, "symbol", "left").select(
-        "symbol", "short_name", "market_cap", "bar_date", "close", "return_pct"
+    returns = build_monthly_returns(inputs, quotes)
+    return star.company_history(
+        quotes, returns, ["symbol", "short_name", "market_cap"], ["bar_date", "close", "return_pct"]
     )
 
 

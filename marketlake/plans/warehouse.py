@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.bars import union_series
 from marketlake.operators.merge import ACTIONS, duplicate_keys, upsert
 from marketlake.operators.quality import constraint_violations, key_breaches
 from marketlake.plans.daily import (
@@ -125,16 +126,8 @@ def staged_checks(spark: SparkSession, data_dir: str, params: RunParams) -> dict
 
 
 def duplicate_key_report(staged: dict[str, DataFrame]) -> DataFrame:
-    frames = [key_breaches(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_series([key_breaches(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()])
 
 
 def constraint_report(staged: dict[str, DataFrame]) -> DataFrame:
-    frames = [constraint_violations(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_series([constraint_violations(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()])

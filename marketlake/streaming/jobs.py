@@ -54,18 +54,23 @@ class CurrentVersions:
     def __init__(self, store: BatchTables, prefix: str, key: list[str], current_fn):
         self.store, self.prefix, self.key, self.current_fn = store, prefix, key, current_fn
 
-    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Appends the batch's new distinct rows; returns all distinct rows so far."""
-        seen = self.store.read_all(f"{self.prefix}_versions", batch.schema, before=batch_id)
-        new = _null_safe_anti(batch.dropDuplicates(), seen, batch.columns)
-        self.store.write(f"{self.prefix}_versions", new, batch_id)
-        return self.store.read_all(f"{self.prefix}_versions", batch.schema, before=batch_id + 1)
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+        """Appends the batch's new distinct rows; returns all distinct rows so far, and
+        whether earlier batches contributed any (if not, they are the batch's rows)."""
+        name = f"{self.prefix}_versions"
+        earlier = self.store.has_batches(name, before=batch_id)
+        new = batch.dropDuplicates()
+        if earlier:
+            new = _null_safe_anti(new, self.store.read_all(name, batch.schema, before=batch_id), batch.columns)
+        self.store.write(name, new, batch_id)
+        return self.store.read_all(name, batch.schema, before=batch_id + 1), earlier
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Records the batch; returns the current version of every key it touches."""
-        versions = self.record(batch, batch_id)
-        touched = batch.select(*self.key).distinct()
-        fresh = self.current_fn(versions.join(touched, self.key, "left_semi"))
+        versions, earlier = self.record(batch, batch_id)
+        if earlier:
+            versions = versions.join(batch.select(*self.key).distinct(), self.key, "left_semi")
+        fresh = self.current_fn(versions)
         changes = self.store.write(f"{self.prefix}_changes", fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
         return changes.drop("_batch")
 
@@ -113,7 +118,7 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
     month_key = ["symbol", "bar_interval", "bar_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = bars.record(batch, batch_id)
+        versions, _ = bars.record(batch, batch_id)
         touched_months = batch.select(
             "symbol", "bar_interval", F.trunc(F.to_date("bar_time"), "month").alias("bar_date")
         ).distinct()
@@ -261,7 +266,7 @@ def maintain_index_returns(
         return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = bars.record(batch, batch_id)
+        versions, _ = bars.record(batch, batch_id)
         codes = batch.select("index_code").distinct()
         current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
         rows = returns_for(current)

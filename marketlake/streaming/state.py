@@ -68,6 +68,9 @@ class BatchTables:
                 ids.append(int(child.split("=", 1)[1]))
         return sorted(ids)
 
+    def has_batches(self, name: str, before: int | None = None) -> bool:
+        return any(before is None or i < before for i in self._batches(name))
+
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The newest committed version written by a batch before ``before`` (or any)."""
         ids = [i for i in self._batches(name) if before is None or i < before]
