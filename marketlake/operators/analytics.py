@@ -76,6 +76,39 @@ def max_drawdown(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _month_number(col: str = "bar_date") -> Column:
+    return F.year(col) * 12 + F.month(col)
+
+
+def trailing_dividend_yield(monthly: DataFrame, months: int = 12) -> DataFrame:
+    """Cash dividends of the trailing ``months`` calendar months and their yield on the close.
+
+    The window is by calendar month (a range over the month number), so gaps in a
+    series shorten the sum instead of reaching further back. The yield is NULL
+    for a zero or NULL close; NaN spreads.
+    """
+    w = Window.partitionBy("symbol").orderBy(_month_number()).rangeBetween(-(months - 1), 0)
+    ttm = F.sum("dividends").over(w)
+    return monthly.select(
+        "symbol", "bar_date", "close",
+        ttm.alias("dividends_12m"),
+        (F.try_divide(ttm, F.col("close")) * F.lit(100.0)).alias("dividend_yield_pct"),
+    )
+
+
+def total_returns(monthly: DataFrame) -> DataFrame:
+    """Month-over-month return including the month's cash dividends.
+
+    total_return_pct = (close + dividends - prev_close) / prev_close * 100, NULL for
+    a zero or NULL previous close; a NULL dividend sum counts as no dividend.
+    """
+    gain = F.col("close") + F.coalesce(F.col("dividends"), F.lit(0.0)) - F.col("prev_close")
+    return monthly.select(
+        "symbol", "bar_date", "close", "dividends", "prev_close", "return_pct",
+        (F.try_divide(gain, F.col("prev_close")) * F.lit(100.0)).alias("total_return_pct"),
+    )
+
+
 def top_movers(monthly: DataFrame, n: int = 5) -> DataFrame:
     """The n best and n worst usable monthly returns of each month."""
     rows = monthly.where(F.col("return_pct").isNotNull() & ~F.isnan("return_pct")).select(

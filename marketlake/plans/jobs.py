@@ -376,6 +376,16 @@ def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.cumulative_growth(all_monthly_returns(spark, data_dir))
 
 
+def trailing_dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month cash dividends of every symbol and their yield on the month's close."""
+    return A.trailing_dividend_yield(all_monthly_returns(spark, data_dir))
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month returns of every symbol including the month's cash dividends."""
+    return A.total_returns(all_monthly_returns(spark, data_dir))
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst monthly performers of each month."""
     return A.top_movers(all_monthly_returns(spark, data_dir))
