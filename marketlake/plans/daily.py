@@ -1,6 +1,6 @@
 """The daily run: build the eight warehouse tables from landed data.
 
-``RunParams`` carries everything the reference hard-coded: the run instant, the
+``RunParams`` carries every run setting as a parameter: the run instant, the
 as-of date of the lookback, the universe size, and whether inputs that landed
 after the run are ignored (the warehouse refresh does; single reports do not).
 """
