@@ -49,7 +49,7 @@ def test_state_replay_and_change_log(spark, data_root, folder):
     state = {}
     for r, values in _valid_docs(spark, data_dir, C.PROFILE_FIELDS):
         fetched = _as_naive_utc(r.fetched_at)
-        day = r.fetched_at.astimezone(SAO_PAULO).strftime("%Y-%m-%d") if r.fetched_at.tzinfo else None
+        day = fetched.replace(tzinfo=dt.timezone.utc).astimezone(SAO_PAULO).strftime("%Y-%m-%d")
         if r.symbol not in state:
             state[r.symbol] = [values, day, fetched]
         elif not _equal_values(state[r.symbol][0], values):
