@@ -105,19 +105,24 @@ def company_table(docs: DataFrame, table: str, run_ts: dt.datetime) -> DataFrame
     return split_table(valid_documents(checked), table, run_ts)
 
 
-def company_tables(docs: DataFrame, run_ts: dt.datetime, universe: DataFrame | None = None) -> dict:
+def company_tables(
+    docs: DataFrame, run_ts: dt.datetime, universe: DataFrame | None = None, persist: bool = False
+) -> dict:
     """Parse each (universe) symbol's latest document once; split it into five tables.
 
-    Returns ``{"status": DataFrame(symbol, status, reason), "tables": {name: DataFrame}}``.
-    Status is 'loaded', 'quarantined' (reason: the first failing key, or
-    'corrupt_json') or 'missing' for a universe symbol without a document.
-    The parsed documents are persisted so that the five tables share one parse.
+    Returns ``{"status": DataFrame(symbol, status, reason), "tables": {name: DataFrame},
+    "parsed": DataFrame}``. Status is 'loaded', 'quarantined' (reason: the first
+    failing key, or 'corrupt_json') or 'missing' for a universe symbol without a
+    document. With ``persist`` the parsed documents are cached so that writing
+    the five tables parses once; the caller unpersists ``parsed`` afterwards.
     """
     scoped = docs
     if universe is not None:
         symbols = universe.where(F.col("symbol").isNotNull()).select("symbol").distinct()
         scoped = docs.join(F.broadcast(symbols), "symbol", "left_semi")
-    checked = checked_documents(latest_documents(scoped, run_ts)).persist()
+    checked = checked_documents(latest_documents(scoped, run_ts))
+    if persist:
+        checked = checked.persist()
     valid = valid_documents(checked)
     tables = {name: split_table(valid, name, run_ts) for name in
               ["company_profile", "company_financials", "market_snapshot", "company_dividends", "company_valuation"]}

@@ -51,10 +51,12 @@ def stage_run(spark: SparkSession, data_dir: str, params: RunParams, root: str)
     """
     inputs = Inputs(spark, data_dir, replace(params, landed_cutoff=True))
     universe = W.write_staging(build_active_quotes(inputs), root, WAREHOUSE_TABLES["active_quotes"])
+    company = build_company_tables(inputs, universe, persist=True)
     tables = {"monthly_returns": build_monthly_returns(inputs, universe)}
-    tables.update(build_company_tables(inputs, universe))
+    tables.update(company["tables"])
     tables["index_returns"] = build_index_returns(inputs)
     staged = for_each_table(lambda item: W.write_staging(item[1], root, WAREHOUSE_TABLES[item[0]]), list(tables.items()))
+    company["parsed"].unpersist()
     return {"active_quotes": universe, **dict(zip(tables, staged))}
 
 

@@ -23,9 +23,15 @@ from marketlake.functions.clock import utc_date
 from marketlake.operators import bars as B
 from marketlake.operators import indices as I
 from marketlake.operators.analytics import replay_upserts
-from marketlake.operators.company import checked_documents, document_values, value_columns
+from marketlake.operators.company import (
+    checked_documents,
+    document_values,
+    table_values,
+    valid_documents,
+    value_columns,
+)
 from marketlake.operators.universe import latest_response, most_active, sort_by_market_cap, valid_responses
-from marketlake.runtime import new_run_dir
+from marketlake.runtime import BROADCAST_ROW_LIMIT, new_run_dir
 from marketlake.schemas import BAR_KEY, COMPANY_FINANCIALS, INDEX_BAR_KEY, LANDED
 from marketlake.sources.landed import read_landed, table_path
 from marketlake.sources.screens import QUOTE_COLUMNS, flatten_quotes, parse_screens, quarantine_reason
@@ -260,9 +266,12 @@ def maintain_index_returns(
     """Daily index returns over all dates, recomputed per batch for touched index codes."""
     bars = CurrentVersions(store, "index", INDEX_BAR_KEY, I.current_index_bars)
 
+    small = catalogue.count() <= BROADCAST_ROW_LIMIT
+    names = F.broadcast(catalogue) if small else catalogue
+
     def returns_for(current: DataFrame) -> DataFrame:
         usable = I.coerce_bar_types(current).where(F.col("status") == "ok").drop("status")
-        named = usable.join(F.broadcast(catalogue), "index_code")
+        named = usable.join(names, "index_code")
         return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -304,7 +313,9 @@ def maintain_financials(spark: SparkSession, source_path: str, store: BatchTable
             checked.where(F.size("rejections") > 0).select("doc_id", "symbol", "fetched_at", "rejections"),
             batch_id,
         )
-        values = document_values(batch, "company_financials")
+        values = valid_documents(checked).select(
+            "doc_id", "symbol", "fetched_at", *table_values("company_financials")
+        )
         seen = store.read_all("history", values.schema, before=batch_id).select("doc_id")
         store.write("history", values.join(seen, "doc_id", "left_anti"), batch_id)
         history = store.read_all("history", values.schema, before=batch_id + 1)
