@@ -119,14 +119,3 @@ def upsert(
         return F.when(a.isin("inserted", "updated"), F.col(f"s__{c}")).otherwise(F.col(f"t__{c}"))
 
     return with_action.select(*[pick(c).alias(c) for c in columns], "action")
-
-
-def action_counts(merged: DataFrame, extra_actions: list[str] | None = None) -> DataFrame:
-    """Rows per action, every action listed (zero counts included)."""
-    actions = ACTIONS + (extra_actions or [])
-    spark = merged.sparkSession
-    names = spark.createDataFrame([(x,) for x in actions], "action string")
-    counts = merged.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
-    return names.join(F.broadcast(counts), "action", "left").select(
-        "action", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )

@@ -11,7 +11,6 @@ import datetime as dt
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.functions.clock import add_audit_columns, utc
 from marketlake.operators import bars as B
@@ -125,8 +124,3 @@ def build_run_tables(inputs: Inputs) -> dict[str, DataFrame]:
     tables.update(build_company_tables(inputs, universe)["tables"])
     tables["index_returns"] = build_index_returns(inputs)
     return tables
-
-
-def universe_of(inputs: Inputs) -> DataFrame:
-    """Universe symbols only, for restricting other tables."""
-    return build_active_quotes(inputs).select("symbol").where(F.col("symbol").isNotNull())

@@ -8,7 +8,6 @@ says 'failed'), while the other tables go ahead. All eight tables share one
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -70,7 +69,9 @@ def merge_staged(
 ) -> list[tuple[str, str, int]]:
     """Merge every staged table into the previous snapshot, writing a new snapshot.
 
-    Returns (table_name, action, rows) for every table and action.
+    Before merging, each table's NOT NULL and length-limit findings are written
+    to ``<root>/checks/<snapshot>/<table>``; a table holding a key twice is not
+    merged. Returns (table_name, action, rows) for every table and action.
     """
 
     def merge_one(item: tuple[str, DataFrame]) -> list[tuple[str, str, int]]:
@@ -83,6 +84,9 @@ def merge_staged(
             else W.empty_table(spark, spec)
         )
         out_path = W.snapshot_path(root, snapshot, name)
+        constraint_violations(staged_df, spec).write.mode("errorifexists").parquet(
+            f"{root}/checks/{snapshot}/{name}"
+        )
         if duplicate_keys(staged_df, keys, null_keys_match).limit(1).count() > 0:
             W.write_warehouse_table(prev, out_path, spec)
             counts = {"failed": staged_df.count()}
@@ -117,10 +121,6 @@ def report_frame(spark: SparkSession, report: list[tuple[str, str, int]]) -> Dat
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
-def run_dates(as_of: dt.date) -> RunParams:
-    return RunParams().at(as_of)
-
-
 def staged_checks(spark: SparkSession, data_dir: str, params: RunParams) -> dict[str, DataFrame]:
     """The eight staged tables of a run, written to a fresh staging folder."""
     root = new_run_dir(spark, "staging")

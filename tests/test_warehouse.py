@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlake.operators import merge as M
+from marketlake.operators.quality import quarantine_rows
 from marketlake.plans import jobs
 from marketlake.plans import warehouse as WH
 from marketlake.plans.daily import RunParams
@@ -61,3 +62,18 @@ def test_history_lag_keeps_first_month(spark, small_dir):
     assert all(r.prev_close is None for r in w.values())
     assert any(r.prev_close is not None for r in h.values())
     assert M.ACTIONS == ["inserted", "updated", "unchanged", "retained"]
+
+
+def test_checks_written_beside_the_snapshot(spark, small_dir):
+    root = new_run_dir(spark, "test-checks")
+    WH.refresh(spark, small_dir, RUN_B, root, None, "x")
+    for table in WAREHOUSE_TABLES:
+        findings = spark.read.parquet(f"{root}/checks/x/{table}")
+        assert findings.columns == ["table_name", "column_name", "rule", "row_key"]
+
+
+def test_quarantine_rows_splits_without_loss(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan")), (4, -1.0)], "id int, v double")
+    good, bad = quarantine_rows(df, {"null": F.col("v").isNull(), "nan": F.isnan("v"), "negative": F.col("v") < 0})
+    assert sorted(r.id for r in good.collect()) == [1]
+    assert {r.id: r.reasons for r in bad.collect()} == {2: ["null"], 3: ["nan"], 4: ["negative"]}
