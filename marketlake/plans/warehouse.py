@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.bars import union_series
@@ -91,10 +91,13 @@ def merge_staged(
             W.write_warehouse_table(prev, out_path, spec)
             counts = {"failed": staged_df.count()}
         else:
-            merged = upsert(prev, staged_df, keys, spec.names, null_keys_match).persist()
+            # The action counts are observed while the snapshot is written: no second pass.
+            observation = Observation(f"merge-{name}")
+            merged = upsert(prev, staged_df, keys, spec.names, null_keys_match).observe(
+                observation, *[F.count(F.when(F.col("action") == a, 1)).alias(a) for a in ACTIONS]
+            )
             W.write_warehouse_table(merged.drop("action"), out_path, spec)
-            counts = {r["action"]: r["rows"] for r in merged.groupBy("action").agg(F.count(F.lit(1)).alias("rows")).collect()}
-            merged.unpersist()
+            counts = observation.get
         return [(name, a, int(counts.get(a, 0))) for a in REPORT_ACTIONS]
 
     return [row for rows in for_each_table(merge_one, list(staged.items())) for row in rows]
