@@ -119,7 +119,13 @@ def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTables, checkpoint: str) -> DataFrame:
-    """Monthly bars and returns, recomputed per batch for the months and symbols it touches."""
+    """Monthly bars and returns, recomputed per batch for the months and symbols it touches.
+
+    A batch recomputes the months it touches from the current versions of all
+    their bars, then the returns of the touched symbols (so the month after a
+    changed one gets its new previous close), and writes only the months whose
+    values changed, plus a removal for months that no longer exist.
+    """
     bars = CurrentVersions(store, "bars", BAR_KEY, B.latest_bars)
     month_key = ["symbol", "bar_interval", "bar_date"]
 
@@ -143,11 +149,26 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
             F.max((F.col("bar_interval") == F.lit(B.DAILY)).cast("int")).alias("has_daily")
         )
         rows = B.with_returns(B.keep_chosen_series(mine, choice), ["symbol"]).select(*B.RETURN_COLUMNS)
-        store.write("monthly_changes", rows.withColumn("_batch", F.lit(batch_id)), batch_id)
+        # Write only months whose values changed, and a removal for months that no
+        # longer exist (a symbol can switch from its intraday to its daily series).
+        previous = _live_months(store, rows.schema, before=batch_id).join(symbols, "symbol", "left_semi")
+        changed = _null_safe_anti(rows, previous, rows.columns).withColumn("_deleted", F.lit(False))
+        removed = previous.join(rows, ["symbol", "bar_date"], "left_anti").withColumn("_deleted", F.lit(True))
+        store.write(
+            "monthly_changes", changed.unionByName(removed).withColumn("_batch", F.lit(batch_id)), batch_id
+        )
 
     run_available(landing_stream(spark, source_path, LANDED["price_bars"]), handle, checkpoint)
-    empty = B.period_returns(read_landed_schema(spark, "price_bars")).withColumn("_batch", F.lit(0))
-    return _latest_per_key(store.read_all("monthly_changes", empty.schema), ["symbol"])
+    return _live_months(store, B.period_returns(read_landed_schema(spark, "price_bars")).schema)
+
+
+def _live_months(store: BatchTables, schema, before: int | None = None) -> DataFrame:
+    """Newest written version of every (symbol, month) that has not been removed."""
+    empty = store.spark.createDataFrame([], schema).withColumns(
+        {"_deleted": F.lit(False), "_batch": F.lit(0)}
+    )
+    changes = store.read_all("monthly_changes", empty.schema, before=before)
+    return _latest_per_key(changes, ["symbol", "bar_date"]).where(~F.col("_deleted")).drop("_deleted")
 
 
 def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from marketlake.operators import analytics as A
 from marketlake.operators import bars as B
 from marketlake.operators import company as C
 from marketlake.plans import jobs
+from marketlake.schemas import PRICE_BARS
 from marketlake.sources.landed import read_landed
 from marketlake.streaming import jobs as S
 from marketlake.streaming.state import BatchTables
@@ -95,3 +98,28 @@ def test_landing_counts_match_batch(spark, small_dir):
         F.count(F.lit(1)).alias("rows"), F.countDistinct("symbol").alias("symbols")
     )
     assert _same(streamed.select("window_start", "bar_interval", "rows", "symbols"), hours)
+
+
+def test_monthly_stream_switches_series_and_restarts(spark, tmp_path):
+    def bars(rows):
+        landed = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+        return spark.createDataFrame(
+            [(s, t, i, c, c, c, c, 1, 0.0, 0.0, landed) for s, t, i, c in rows], PRICE_BARS
+        )
+
+    # First landing: intraday bars only; second: a daily bar, so the symbol's
+    # intraday months must disappear and its daily month appear.
+    first = bars([("MIX", dt.datetime(2024, 5, 2, 10), "2s", 1.0), ("MIX", dt.datetime(2024, 6, 3, 10), "2s", 2.0),
+                  ("KEEP", dt.datetime(2024, 5, 2), "1d", 5.0)])
+    second = bars([("MIX", dt.datetime(2024, 7, 1), "1d", 3.0), ("KEEP", dt.datetime(2024, 6, 3), "1d", 6.0)])
+    landing = tmp_path / "landing"
+    first.coalesce(1).write.parquet(str(landing / "a.parquet"))
+    store = BatchTables(spark, str(tmp_path / "state"))
+    checkpoint = str(tmp_path / "ck")
+    S.maintain_monthly_bars(spark, f"{landing}/*.parquet", store, checkpoint)
+    second.coalesce(1).write.parquet(str(landing / "b.parquet"))
+    out = S.maintain_monthly_bars(spark, f"{landing}/*.parquet", store, checkpoint)
+    assert _same(out, B.period_returns(first.unionByName(second)))
+    got = {(r.symbol, r.bar_date.month): r for r in out.collect()}
+    assert set(got) == {("MIX", 7), ("KEEP", 5), ("KEEP", 6)}
+    assert got[("KEEP", 6)].prev_close == 5.0
