@@ -43,10 +43,15 @@ def _null_safe_anti(new: DataFrame, seen: DataFrame, cols: list[str]) -> DataFra
     return new.join(seen, cond, "left_anti")
 
 
+def _newest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of each key from the newest batch that wrote the key, keeping ``_batch``."""
+    newest = tables.groupBy(*key).agg(F.max("_batch").alias("_batch"))
+    return tables.join(newest, [*key, "_batch"], "left_semi")
+
+
 def _latest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
     """Rows of each key from the newest batch that wrote the key."""
-    newest = tables.groupBy(*key).agg(F.max("_batch").alias("_batch"))
-    return tables.join(newest, [*key, "_batch"], "left_semi").drop("_batch")
+    return _newest_per_key(tables, key).drop("_batch")
 
 
 class CurrentVersions:
@@ -69,6 +74,7 @@ class CurrentVersions:
         if earlier:
             new = _null_safe_anti(new, self.store.read_all(name, batch.schema, before=batch_id), batch.columns)
         self.store.write(name, new, batch_id)
+        self.store.compact(name, batch.schema, batch_id)
         return self.store.read_all(name, batch.schema, before=batch_id + 1), earlier
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -78,6 +84,9 @@ class CurrentVersions:
             versions = versions.join(batch.select(*self.key).distinct(), self.key, "left_semi")
         fresh = self.current_fn(versions)
         changes = self.store.write(f"{self.prefix}_changes", fresh.withColumn("_batch", F.lit(batch_id)), batch_id)
+        self.store.compact(
+            f"{self.prefix}_changes", changes.schema, batch_id, lambda rows: _newest_per_key(rows, self.key)
+        )
         return changes.drop("_batch")
 
     def versions(self, schema) -> DataFrame:
@@ -154,9 +163,12 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
         previous = _live_months(store, rows.schema, before=batch_id).join(symbols, "symbol", "left_semi")
         changed = _null_safe_anti(rows, previous, rows.columns).withColumn("_deleted", F.lit(False))
         removed = previous.join(rows, ["symbol", "bar_date"], "left_anti").withColumn("_deleted", F.lit(True))
-        store.write(
+        written = store.write(
             "monthly_changes", changed.unionByName(removed).withColumn("_batch", F.lit(batch_id)), batch_id
         )
+        store.compact(
+            "monthly_changes", written.schema, batch_id, lambda rows: _newest_per_key(rows, ["symbol", "bar_date"])
+        )
 
     run_available(landing_stream(spark, source_path, LANDED["price_bars"]), handle, checkpoint)
     return _live_months(store, B.period_returns(read_landed_schema(spark, "price_bars")).schema)
@@ -194,19 +206,19 @@ def landing_counts(spark: SparkSession, source_path: str, store: BatchTables, ch
         counts = rows.groupBy("window_start", "bar_interval").agg(
             F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_late"), 1)).alias("late_rows")
         )
-        store.write("counts", counts, batch_id)
+        written = store.write("counts", counts, batch_id)
+        store.compact("counts", written.schema, batch_id, _sum_counts)
         members = rows.select("window_start", "bar_interval", "symbol").distinct()
         seen = store.read_all("members", members.schema, before=batch_id)
         store.write("members", _null_safe_anti(members, seen, members.columns), batch_id)
+        store.compact("members", members.schema, batch_id)
 
     run_available(landing_stream(spark, source_path, LANDED["price_bars"]), handle, checkpoint)
     empty_rows = windowed(read_landed_schema(spark, "price_bars"))
     counts_schema = empty_rows.groupBy("window_start", "bar_interval").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_late"), 1)).alias("late_rows")
     ).schema
-    counts = store.read_all("counts", counts_schema).groupBy("window_start", "bar_interval").agg(
-        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
-    )
+    counts = _sum_counts(store.read_all("counts", counts_schema))
     members = store.read_all("members", empty_rows.select("window_start", "bar_interval", "symbol").schema)
     symbols = members.groupBy("window_start", "bar_interval").agg(F.count(F.lit(1)).alias("symbols"))
     return counts.join(symbols, ["window_start", "bar_interval"], "left").select(
@@ -216,6 +228,12 @@ def landing_counts(spark: SparkSession, source_path: str, store: BatchTables, ch
     )
 
 
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "bar_interval").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("late_rows").cast("bigint").alias("late_rows")
+    )
+
+
 def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly landing volumes of stock bars, counted as bars land."""
     store, checkpoint = _setup(spark, "landing-counts")
@@ -265,8 +283,10 @@ def land_screen_quotes(spark: SparkSession, source_path: str, store: BatchTables
     """Flat quote rows appended per batch; unusable responses go to a side table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write("quotes", _flat_quotes(batch), batch_id)
-        store.write("quarantine", _quarantined(batch), batch_id)
+        quotes = store.write("quotes", _flat_quotes(batch), batch_id)
+        store.compact("quotes", quotes.schema, batch_id)
+        quarantined = store.write("quarantine", _quarantined(batch), batch_id)
+        store.compact("quarantine", quarantined.schema, batch_id)
 
     run_available(landing_stream(spark, source_path, LANDED["quote_screens"]), handle, checkpoint)
     return store.read_all("quotes", _flat_quotes(spark.createDataFrame([], LANDED["quote_screens"])).schema)
@@ -300,7 +320,8 @@ def maintain_index_returns(
         codes = batch.select("index_code").distinct()
         current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
         rows = returns_for(current)
-        store.write("return_changes", rows.withColumn("_batch", F.lit(batch_id)), batch_id)
+        written = store.write("return_changes", rows.withColumn("_batch", F.lit(batch_id)), batch_id)
+        store.compact("return_changes", written.schema, batch_id, lambda r: _newest_per_key(r, ["index_code"]))
 
     run_available(landing_stream(spark, source_path, LANDED["index_bars"]), handle, checkpoint)
     empty = returns_for(I.current_index_bars(spark.createDataFrame([], LANDED["index_bars"]))).withColumn("_batch", F.lit(0))
@@ -339,6 +360,7 @@ def maintain_financials(spark: SparkSession, source_path: str, store: BatchTable
         )
         seen = store.read_all("history", values.schema, before=batch_id).select("doc_id")
         store.write("history", values.join(seen, "doc_id", "left_anti"), batch_id)
+        store.compact("history", values.schema, batch_id)
         history = store.read_all("history", values.schema, before=batch_id + 1)
         symbols = values.select("symbol").distinct()
         fresh = replay_upserts(history.join(symbols, "symbol", "left_semi"), cols)

@@ -47,27 +47,41 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+# Append-only tables are compacted after every this many micro-batches.
+COMPACT_EVERY = 16
+
+
 class BatchTables:
-    """Tables written once per micro-batch under ``root``."""
+    """Tables written once per micro-batch under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Append-only tables are periodically compacted into ``<table>.compact/upto=<id>``
+    (optionally resolving them, for example to the newest row per key); readers
+    then read the newest compaction plus the batches after it. Earlier folders are
+    left in place and simply no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _batches(self, name: str) -> list[int]:
-        folder = self._Path(f"{self.root}/{name}")
-        if not self._fs.exists(folder):
+    def _committed(self, folder: str, prefix: str) -> list[int]:
+        path = self._Path(folder)
+        if not self._fs.exists(path):
             return []
         ids = []
-        for status in self._fs.listStatus(folder):
+        for status in self._fs.listStatus(path):
             child = status.getPath().getName()
-            if child.startswith("batch=") and self._fs.exists(self._Path(f"{self.root}/{name}/{child}/_SUCCESS")):
+            if child.startswith(prefix) and self._fs.exists(self._Path(f"{folder}/{child}/_SUCCESS")):
                 ids.append(int(child.split("=", 1)[1]))
         return sorted(ids)
 
+    def _batches(self, name: str) -> list[int]:
+        return self._committed(f"{self.root}/{name}", "batch=")
+
     def has_batches(self, name: str, before: int | None = None) -> bool:
         return any(before is None or i < before for i in self._batches(name))
 
@@ -79,11 +93,24 @@ class BatchTables:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={ids[-1]}")
 
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Union of every committed batch folder before ``before`` (append-only tables)."""
-        ids = [i for i in self._batches(name) if before is None or i < before]
-        if not ids:
+        """Every committed row written before batch ``before`` (append-only tables):
+        the newest compaction below ``before`` plus the batch folders after it."""
+        compactions = [c for c in self._committed(f"{self.root}/{name}.compact", "upto=") if before is None or c < before]
+        upto = compactions[-1] if compactions else -1
+        paths = [f"{self.root}/{name}.compact/upto={upto}"] if compactions else []
+        paths += [f"{self.root}/{name}/batch={i}" for i in self._batches(name) if i > upto and (before is None or i < before)]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}/batch={i}" for i in ids])
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, name: str, schema: T.StructType, batch_id: int, resolve=None) -> None:
+        """After every ``compact_every`` batches, fold the table up to ``batch_id`` into one folder."""
+        if (batch_id + 1) % self.compact_every:
+            return
+        rows = self.read_all(name, schema, before=batch_id + 1)
+        if resolve is not None:
+            rows = resolve(rows)
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}.compact/upto={batch_id}")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         path = f"{self.root}/{name}/batch={batch_id}"

@@ -123,3 +123,15 @@ def test_monthly_stream_switches_series_and_restarts(spark, tmp_path):
     got = {(r.symbol, r.bar_date.month): r for r in out.collect()}
     assert set(got) == {("MIX", 7), ("KEEP", 5), ("KEEP", 6)}
     assert got[("KEEP", 6)].prev_close == 5.0
+
+
+def test_compaction_keeps_results(spark, small_dir, landing, tmp_path):
+    files, landing_dir = landing("price_bars", 5)
+    _move_parts(spark, files, landing_dir, 5)
+    store = BatchTables(spark, str(tmp_path / "state"), compact_every=2)
+    out = S.maintain_latest_bars(spark, f"{landing_dir}/*.parquet", store, str(tmp_path / "ck"))
+    assert (tmp_path / "state" / "bars_versions.compact" / "upto=3").exists()
+    assert _same(out, jobs.latest_bars(spark, small_dir))
+    monthly_store = BatchTables(spark, str(tmp_path / "monthly"), compact_every=2)
+    months = S.maintain_monthly_bars(spark, f"{landing_dir}/*.parquet", monthly_store, str(tmp_path / "ck2"))
+    assert _same(months, B.period_returns(read_landed(spark, small_dir, "price_bars")))
