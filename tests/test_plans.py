@@ -24,3 +24,15 @@ def test_universe_is_broadcast_and_columns_pruned(spark, check_dir):
     plan = _plan(jobs.monthly_returns(spark, check_dir))
     assert "BroadcastExchange" in plan
     assert "ReadSchema: struct<symbol:string,bar_time:timestamp_ntz,bar_interval:string" in plan
+
+
+def test_current_versions_take_one_shuffle(spark, check_dir):
+    plan = _plan(jobs.latest_bars(spark, check_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "symbol" in exchanges[0] and "bar_time" in exchanges[0]
+
+
+def test_documents_are_parsed_once_per_schema(spark, check_dir):
+    for name in ["company_quarantine", "company_profile", "company_doc_fields"]:
+        plan = _plan(getattr(jobs, name)(spark, check_dir))
+        assert plan.count("from_json(") <= 3, name
