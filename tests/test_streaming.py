@@ -135,3 +135,22 @@ def test_compaction_keeps_results(spark, small_dir, landing, tmp_path):
     monthly_store = BatchTables(spark, str(tmp_path / "monthly"), compact_every=2)
     months = S.maintain_monthly_bars(spark, f"{landing_dir}/*.parquet", monthly_store, str(tmp_path / "ck2"))
     assert _same(months, B.period_returns(read_landed(spark, small_dir, "price_bars")))
+
+
+def test_financials_and_screens_survive_restart(spark, small_dir, landing, tmp_path):
+    docs, docs_dir = landing("company_docs", 3)
+    store = BatchTables(spark, str(tmp_path / "docs-state"))
+    _move_parts(spark, docs, docs_dir, 1)
+    S.maintain_financials(spark, f"{docs_dir}/*.parquet", store, str(tmp_path / "docs-ck"))
+    _move_parts(spark, docs, docs_dir, 3)
+    out = S.maintain_financials(spark, f"{docs_dir}/*.parquet", store, str(tmp_path / "docs-ck"))
+    values = C.document_values(read_landed(spark, small_dir, "company_docs"), "company_financials")
+    assert _same(out, A.replay_upserts(values, C.value_columns("company_financials")).select(*out.columns))
+
+    screens, screens_dir = landing("quote_screens", 3)
+    store = BatchTables(spark, str(tmp_path / "screens-state"))
+    _move_parts(spark, screens, screens_dir, 2)
+    S.land_screen_quotes(spark, f"{screens_dir}/*.parquet", store, str(tmp_path / "screens-ck"))
+    _move_parts(spark, screens, screens_dir, 3)
+    flat = S.land_screen_quotes(spark, f"{screens_dir}/*.parquet", store, str(tmp_path / "screens-ck"))
+    assert _same(flat, jobs.screen_quotes(spark, small_dir))
