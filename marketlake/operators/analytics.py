@@ -44,10 +44,10 @@ def cumulative_growth(monthly: DataFrame) -> DataFrame:
     return monthly.select("symbol", "bar_date", "return_pct", F.coalesce(growth, F.lit(1.0)).alias("growth"))
 
 
-def max_drawdown(monthly: DataFrame) -> DataFrame:
-    """Largest peak-to-trough fall of each symbol's positive finite monthly close."""
-    rows = monthly.where(finite(F.col("close")) & (F.col("close") > 0)).select("symbol", "bar_date", "close")
-    w = Window.partitionBy("symbol").orderBy("bar_date")
+def max_drawdown(monthly: DataFrame, key: str = "symbol") -> DataFrame:
+    """Largest peak-to-trough fall of each series' positive finite monthly close."""
+    rows = monthly.where(finite(F.col("close")) & (F.col("close") > 0)).select(key, "bar_date", "close")
+    w = Window.partitionBy(key).orderBy("bar_date")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     prev_peak = F.max("close").over(before)
@@ -63,12 +63,12 @@ def max_drawdown(monthly: DataFrame) -> DataFrame:
             "peak_date": F.last(F.when(F.col("new_peak"), F.col("bar_date")), ignorenulls=True).over(run),
         }
     )
-    worst = rows.groupBy("symbol").agg(
+    worst = rows.groupBy(key).agg(
         F.min(F.struct("drawdown", "bar_date", "peak_date")).alias("_w"),
         F.count(F.lit(1)).alias("months"),
     )
     return worst.select(
-        "symbol",
+        key,
         F.col("_w.drawdown").alias("max_drawdown"),
         F.col("_w.peak_date").alias("peak_date"),
         F.col("_w.bar_date").alias("trough_date"),
@@ -109,6 +109,27 @@ def total_returns(monthly: DataFrame) -> DataFrame:
     )
 
 
+def momentum(monthly: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame:
+    """Momentum from ``lookback`` rows back to ``skip`` rows back, ranked within each month.
+
+    momentum_pct = close[t - skip] / close[t - lookback] * 100 - 100 over the
+    symbol's rows by position (gaps not skipped); NULL when either close is
+    missing, not positive or not finite. momentum_rank is the percentile rank
+    (0 to 1) among the month's symbols with a momentum, highest first ranked 1.
+    """
+    w = Window.partitionBy("symbol").orderBy("bar_date")
+    recent, early = F.lag("close", skip).over(w), F.lag("close", lookback).over(w)
+    usable = finite(recent) & finite(early) & (recent > 0) & (early > 0)
+    rows = monthly.select(
+        "symbol", "bar_date", F.when(usable, recent / early * F.lit(100.0) - F.lit(100.0)).alias("momentum_pct")
+    )
+    ranked = rows.where(F.col("momentum_pct").isNotNull())
+    cross = Window.partitionBy("bar_date").orderBy(F.col("momentum_pct").desc())
+    return ranked.select(
+        "symbol", "bar_date", "momentum_pct", F.percent_rank().over(cross).alias("momentum_rank")
+    )
+
+
 def top_movers(monthly: DataFrame, n: int = 5) -> DataFrame:
     """The n best and n worst usable monthly returns of each month."""
     rows = monthly.where(F.col("return_pct").isNotNull() & ~F.isnan("return_pct")).select(

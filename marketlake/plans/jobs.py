@@ -386,6 +386,16 @@ def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.total_returns(all_monthly_returns(spark, data_dir))
 
 
+def momentum_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-to-one-month price momentum of every symbol, ranked within each month."""
+    return A.momentum(all_monthly_returns(spark, data_dir))
+
+
+def index_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest peak-to-trough fall of each catalogued index's monthly close, whole history."""
+    return A.max_drawdown(_benchmark_monthly(spark, data_dir, False), key="index_code")
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst monthly performers of each month."""
     return A.top_movers(all_monthly_returns(spark, data_dir))
