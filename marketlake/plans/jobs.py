@@ -38,6 +38,7 @@ from marketlake.plans.daily import (
 )
 from marketlake.runtime import cut_lineage, new_run_dir
 from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
+from marketlake.sources import warehouse as W
 from marketlake.sources.landed import read_landed
 from marketlake.sources.screens import QUOTE_COLUMNS, flatten_quotes, parse_screens, quarantine_reason
 
@@ -245,8 +246,8 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = COMPANY_FINANCIALS
     keys = list(spec.key)
     M.assert_unique_keys(source, keys)
-    WH.W.write_warehouse_table(target, f"{root}/snapshots/stored/{spec.name}", spec)
-    stored = WH.W.read_table(spark, f"{root}/snapshots/stored/{spec.name}", spec)
+    W.write_warehouse_table(target, f"{root}/snapshots/stored/{spec.name}", spec)
+    stored = W.read_table(spark, f"{root}/snapshots/stored/{spec.name}", spec)
     merged = M.upsert(stored, source, keys, spec.names)
     path = f"{root}/snapshots/merged/{spec.name}"
     merged.write.mode("errorifexists").parquet(path)
@@ -272,7 +273,7 @@ def upsert_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = COMPANY_DIVIDENDS
     out = None
     for mode, match in (("distinct", False), ("match", True)):
-        state = WH.W.empty_table(spark, spec)
+        state = W.empty_table(spark, spec)
         for _ in range(2):
             M.assert_unique_keys(batch, list(spec.key), null_keys_match=match)
             state = cut_lineage(spark, M.upsert(state, batch, list(spec.key), spec.names, match).drop("action"), f"dividends_{mode}")
