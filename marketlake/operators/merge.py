@@ -66,10 +66,22 @@ def changed_rows(target: DataFrame, source: DataFrame, keys: list[str], payload:
     return source.join(t, cond, "left_semi")
 
 
+def _has_null_key(keys: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+
+
 def new_rows(target: DataFrame, source: DataFrame, keys: list[str], null_keys_match: bool = False) -> DataFrame:
-    """Source rows with no matching key in the target."""
+    """Source rows with no matching key in the target.
+
+    When NULL keys never match, rows holding a NULL key are new by definition
+    and bypass the join, so they never pile up in one shuffle partition.
+    """
+    if not null_keys_match:
+        unmatched = source.where(_has_null_key(keys))
+        source = source.where(~_has_null_key(keys))
     t = target.select(*keys)
-    return source.join(t, _key_match(source, t, keys, null_keys_match), "left_anti")
+    out = source.join(t, _key_match(source, t, keys, null_keys_match), "left_anti")
+    return out if null_keys_match else out.unionByName(unmatched)
 
 
 def upsert(
@@ -86,8 +98,18 @@ def upsert(
     ``columns`` fixes the output order (default: the target's columns). The
     payload is every column that is neither key, ``insert_only`` nor
     ``touch_on_change``. The caller checks key uniqueness first.
+
+    When NULL keys never match, rows holding a NULL key are retained (target)
+    or inserted (source) without entering the join: such rows accumulate run
+    after run and would otherwise all hash to one shuffle partition.
     """
     columns = columns or target.columns
+    if not null_keys_match:
+        bypass = target.where(_has_null_key(keys)).select(*columns, F.lit("retained").alias("action")).unionByName(
+            source.where(_has_null_key(keys)).select(*columns, F.lit("inserted").alias("action"))
+        )
+        target = target.where(~_has_null_key(keys))
+        source = source.where(~_has_null_key(keys))
     payload = [c for c in columns if c not in keys and c not in insert_only and c not in touch_on_change]
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in columns], F.lit(True).alias("t__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in columns], F.lit(True).alias("s__present"))
@@ -118,4 +140,5 @@ def upsert(
             return F.when(a == F.lit("inserted"), F.col(f"s__{c}")).otherwise(F.col(f"t__{c}"))
         return F.when(a.isin("inserted", "updated"), F.col(f"s__{c}")).otherwise(F.col(f"t__{c}"))
 
-    return with_action.select(*[pick(c).alias(c) for c in columns], "action")
+    merged = with_action.select(*[pick(c).alias(c) for c in columns], "action")
+    return merged if null_keys_match else merged.unionByName(bypass)
