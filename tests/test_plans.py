@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from marketlake.plans import jobs
+from marketlake.runtime import join_small
 
 
 def _plan(df) -> str:
@@ -36,3 +37,13 @@ def test_documents_are_parsed_once_per_schema(spark, check_dir):
     for name in ["company_quarantine", "company_profile", "company_doc_fields"]:
         plan = _plan(getattr(jobs, name)(spark, check_dir))
         assert plan.count("from_json(") <= 3, name
+
+
+def test_join_small_checks_size_before_broadcasting(spark):
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    hinted = join_small(big, small, "k", row_limit=100)
+    refused = join_small(big, small, "k", row_limit=5)
+    assert "strategy=broadcast" in hinted._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in refused._jdf.queryExecution().optimizedPlan().toString()
+    assert hinted.count() == refused.count() == 10
