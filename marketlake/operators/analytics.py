@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from marketlake.functions.clock import utc_date, zoned_date_text
 from marketlake.functions.returns import finite
 from marketlake.operators.bars import BAR_VERSION_ORDER
-from marketlake.operators.company import change_runs
+from marketlake.operators.company import change_flags
+from marketlake.operators.sequence import carry_forward, previous_in_order
 from marketlake.runtime import join_small
 from marketlake.schemas import BAR_KEY
 
@@ -357,27 +358,6 @@ def screen_membership(history: DataFrame) -> DataFrame:
     )
 
 
-def previous_in_order(df: DataFrame, id_col: str, order: list[str], bucket: Column) -> DataFrame:
-    """Adds ``prev_<id_col>``: the id of the preceding row in the total ``order``.
-
-    The lag runs inside time buckets, and only the first row of each bucket
-    looks up the last row of the preceding bucket in a table with one row per
-    bucket, so no task ever holds all rows.
-    """
-    rows = df.withColumn("_bucket", bucket)
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    rows = rows.withColumn("_prev", F.lag(id_col).over(w))
-    last = rows.groupBy("_bucket").agg(F.max(F.struct(*dict.fromkeys([*order, id_col]))).alias("_last"))
-    wb = Window.orderBy("_bucket")
-    carry = last.select(
-        "_bucket", F.lag(F.col(f"_last.{id_col}")).over(wb).alias("_carry")
-    )
-    joined = rows.join(F.broadcast(carry), "_bucket", "left")
-    return joined.select(
-        *df.columns, F.coalesce(F.col("_prev"), F.col("_carry")).alias(f"prev_{id_col}")
-    )
-
-
 def universe_changes(history: DataFrame, responses: DataFrame) -> DataFrame:
     """Symbols entering and leaving between consecutive distinct responses.
 
@@ -387,7 +367,7 @@ def universe_changes(history: DataFrame, responses: DataFrame) -> DataFrame:
     firsts = responses.groupBy("fetched_at", F.xxhash64("payload").alias("_h"), "payload").agg(
         F.min("screen_id").alias("screen_id")
     ).select("screen_id", "fetched_at")
-    ordered = previous_in_order(firsts, "screen_id", ["fetched_at", "screen_id"], F.year("fetched_at"))
+    ordered = previous_in_order(firsts, "screen_id", ["fetched_at", "screen_id"], F.year(utc_date(F.col("fetched_at"))))
     members = history.select("screen_id", "symbol").distinct()
     cur = ordered.where(F.col("prev_screen_id").isNotNull()).join(members, "screen_id")
     prev = ordered.where(F.col("prev_screen_id").isNotNull()).join(
@@ -437,9 +417,10 @@ def replay_upserts(values: DataFrame, value_cols: list[str]) -> DataFrame:
     ``values`` holds doc_id, symbol, fetched_at and the value columns. The
     result keeps the last values, the first load date, and the fetch time of
     the latest row whose values differ from its predecessor's (NULL equals NULL,
-    NaN equals NaN), else of the first row.
+    NaN equals NaN), else of the first row. After the change flags, every step
+    is an aggregate that combines map-side.
     """
-    marked = change_runs(values, "symbol", ["fetched_at", "doc_id"], value_cols)
+    marked = change_flags(values, value_cols)
     order = F.struct("fetched_at", "doc_id")
     agg = marked.groupBy("symbol").agg(
         F.max_by(F.struct(*value_cols), order).alias("_last"),
@@ -455,19 +436,34 @@ def replay_upserts(values: DataFrame, value_cols: list[str]) -> DataFrame:
 
 
 def change_log(values: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Type-2 history: one row per symbol and run of consecutive equal values."""
-    marked = change_runs(values, "symbol", ["fetched_at", "doc_id"], value_cols)
-    runs = marked.groupBy("symbol", "run_id").agg(
+    """Type-2 history: one row per symbol and run of consecutive equal values.
+
+    Each document is assigned the run started by the latest changed document at
+    or before it; runs are then plain aggregates, and each run's end is the start
+    of the following run of the same symbol.
+    """
+    day = utc_date(F.col("fetched_at"))
+    marked = change_flags(values, value_cols)
+    in_runs = carry_forward(
+        marked, F.when(F.col("changed"), F.col("doc_id")), "run_doc", ["fetched_at", "doc_id"], day, ["symbol"]
+    )
+    runs = in_runs.groupBy("symbol", "run_doc").agg(
         F.min_by(F.struct(*value_cols), F.struct("fetched_at", "doc_id")).alias("_v"),
         F.min("fetched_at").alias("valid_from"),
         F.count(F.lit(1)).alias("documents"),
     )
-    w = Window.partitionBy("symbol").orderBy("run_id")
-    return runs.select(
+    nexts = previous_in_order(
+        runs, "run_doc", ["valid_from", "run_doc"], utc_date(F.col("valid_from")), ["symbol"], descending=True
+    )
+    starts = runs.select(F.col("run_doc").alias("prev_run_doc"), F.col("valid_from").alias("valid_to"))
+    closed = nexts.where(F.col("prev_run_doc").isNotNull()).join(starts, "prev_run_doc", "left")
+    open_runs = nexts.where(F.col("prev_run_doc").isNull()).withColumn("valid_to", F.lit(None).cast("timestamp"))
+    out = closed.unionByName(open_runs)
+    return out.select(
         "symbol",
         *[F.col(f"_v.{c}").alias(c) for c in value_cols],
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        F.lead("valid_from").over(w).isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "documents",
     )

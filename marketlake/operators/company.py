@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.clock import add_audit_columns, epoch_to_local, fetch_audit_columns
+from marketlake.functions.clock import add_audit_columns, epoch_to_local, fetch_audit_columns, utc_date
+from marketlake.operators.sequence import previous_in_order
 from marketlake.schemas import WAREHOUSE_TABLES
 from marketlake.sources.documents import kind, long_form_fields, parse_documents, rejections, value
 
@@ -177,14 +178,19 @@ def dividend_events(docs: DataFrame) -> DataFrame:
     )
 
 
-def change_runs(rows: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """Marks each row whose values differ from its predecessor's (NULL equals NULL,
-    NaN equals NaN): ``changed`` is true for the first row of every run of equal values,
-    and ``run_id`` numbers the runs within ``key``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(F.struct(*values)).over(w)
-    same = prev.isNotNull() & F.coalesce(prev.eqNullSafe(F.struct(*values)), F.lit(False))
-    marked = rows.withColumn("changed", ~same)
-    return marked.withColumn(
-        "run_id", F.sum(F.col("changed").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+def change_flags(values: DataFrame, value_cols: list[str], key: str = "symbol", id_col: str = "doc_id") -> DataFrame:
+    """Adds ``changed``: true for a row whose values differ from its predecessor's in
+    (fetched_at, id) order within ``key`` (NULL equals NULL, NaN equals NaN), and for
+    the first row of each key.
+
+    The predecessor is found inside (key, fetch day) buckets, and its values are
+    fetched by a join on its id, so no task holds a whole key's history.
+    """
+    order = ["fetched_at", id_col]
+    with_prev = previous_in_order(values, id_col, order, utc_date(F.col("fetched_at")), partition=[key])
+    prev_id = f"prev_{id_col}"
+    firsts = with_prev.where(F.col(prev_id).isNull()).withColumn("changed", F.lit(True))
+    prev_values = values.select(F.col(id_col).alias(prev_id), F.struct(*value_cols).alias("_prev_values"))
+    rest = with_prev.where(F.col(prev_id).isNotNull()).join(prev_values, prev_id, "left")
+    same = F.coalesce(F.col("_prev_values").eqNullSafe(F.struct(*value_cols)), F.lit(False))
+    return rest.withColumn("changed", ~same).drop("_prev_values").unionByName(firsts)
