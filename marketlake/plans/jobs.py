@@ -36,7 +36,7 @@ from marketlake.plans.daily import (
     build_monthly_returns,
     build_run_tables,
 )
-from marketlake.runtime import cut_lineage, new_run_dir
+from marketlake.runtime import cut_lineage, new_run_dir, shared_root
 from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
 from marketlake.sources import warehouse as W
 from marketlake.sources.landed import read_landed
@@ -49,6 +49,15 @@ def _inputs(spark: SparkSession, data_dir: str, params: RunParams | None) -> Inp
     return Inputs(spark, data_dir, params or DEFAULT_RUN)
 
 
+def staging_root(spark: SparkSession) -> str:
+    """The session's staging area: one folder per table, replaced by every run."""
+    return f"{shared_root(spark)}/marketlake/staging"
+
+
+def _stage(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    return W.write_staging(df, staging_root(spark), WAREHOUSE_TABLES[table])
+
+
 # ------------------------------------------------------------------ stock bars
 
 
@@ -112,12 +121,20 @@ def daily_bars_from_intraday(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_returns(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """The flagship: monthly returns of the run's universe over the lookback."""
+def _monthly_returns(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     inputs = _inputs(spark, data_dir, params)
     return build_monthly_returns(inputs, build_active_quotes(inputs))
 
 
+def monthly_returns(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
+    """The flagship: monthly returns of the run's universe over the lookback.
+
+    The run's rows replace the staging table ``monthly_returns``; the staged
+    rows are returned.
+    """
+    return _stage(spark, _monthly_returns(spark, data_dir, params), "monthly_returns")
+
+
 def monthly_returns_history_lag(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
     """The flagship with the first lookback month whole and lagged on earlier history."""
     inputs = _inputs(spark, data_dir, params)
@@ -128,8 +145,9 @@ def monthly_returns_history_lag(spark: SparkSession, data_dir: str, params: RunP
 
 
 def active_quotes(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """The run's universe table."""
-    return build_active_quotes(_inputs(spark, data_dir, params))
+    """The run's universe table, staged (replacing the previous run's) and returned by market cap."""
+    staged = _stage(spark, build_active_quotes(_inputs(spark, data_dir, params)), "active_quotes")
+    return staged.orderBy(F.col("market_cap").desc_nulls_last(), F.col("symbol").asc())
 
 
 def screen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +174,20 @@ def most_active_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ company documents
 
 
+def _company_table(spark: SparkSession, data_dir: str, table: str, params: RunParams | None = None) -> DataFrame:
+    p = params or DEFAULT_RUN
+    return C.company_table(read_landed(spark, data_dir, "company_docs"), table, p.run_ts)
+
+
 def company_table_job(table: str):
     def job(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-        p = params or DEFAULT_RUN
-        return C.company_table(read_landed(spark, data_dir, "company_docs"), table, p.run_ts)
+        return _stage(spark, _company_table(spark, data_dir, table, params), table)
 
     job.__name__ = table
-    job.__doc__ = f"The {table} table from each symbol's latest valid document."
+    job.__doc__ = (
+        f"The {table} table from each symbol's latest valid document; it replaces the "
+        f"staging table {table} and the staged rows are returned."
+    )
     return job
 
 
@@ -174,10 +199,19 @@ company_valuation = company_table_job("company_valuation")
 
 
 def company_tables(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Load status of every universe symbol's latest document (loaded/quarantined/missing)."""
+    """Load status of every universe symbol's latest document (loaded/quarantined/missing).
+
+    The universe's documents are parsed once (cached while the five tables are
+    written) and split into the five company staging tables, all stamped with
+    the same run instant.
+    """
     inputs = _inputs(spark, data_dir, params)
-    out = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=build_active_quotes(inputs))
-    return out["status"]
+    out = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=build_active_quotes(inputs), persist=True)
+    for name, df in out["tables"].items():
+        _stage(spark, df, name)
+    status = cut_lineage(spark, out["status"], "company_status")
+    out["parsed"].unpersist()
+    return status
 
 
 def company_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,12 +238,17 @@ def index_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_returns(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
-    """Daily returns of catalogued indices over the lookback, named and stamped."""
+    """Daily returns of catalogued indices over the lookback, named and stamped.
+
+    The rows replace the staging table ``index_returns`` and are returned ordered
+    by index code and date.
+    """
     p = params or DEFAULT_RUN
     start, end = B.lookback_range(p.as_of, p.lookback_days)
-    return I.index_returns(
+    rows = I.index_returns(
         read_landed(spark, data_dir, "index_bars"), read_landed(spark, data_dir, "index_catalogue"), start, end, p.run_ts
     )
+    return B.sort_series(_stage(spark, rows, "index_returns"), ["index_code"])
 
 
 def index_monthly_returns(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
@@ -328,8 +367,8 @@ def conform_staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_run_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse monthly_returns after an earlier run and the current run are upserted."""
     spec = MONTHLY_RETURNS
-    first = cut_lineage(spark, monthly_returns(spark, data_dir, PREVIOUS_RUN), "monthly_run_a")
-    second = monthly_returns(spark, data_dir, DEFAULT_RUN)
+    first = cut_lineage(spark, _monthly_returns(spark, data_dir, PREVIOUS_RUN), "monthly_run_a")
+    second = _monthly_returns(spark, data_dir, DEFAULT_RUN)
     return M.upsert(first, second, list(spec.key), spec.names).drop("action")
 
 
@@ -409,7 +448,7 @@ def gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average monthly return per sector and month."""
-    return A.sector_returns(all_monthly_returns(spark, data_dir), company_profile(spark, data_dir))
+    return A.sector_returns(all_monthly_returns(spark, data_dir), _company_table(spark, data_dir, "company_profile"))
 
 
 def _benchmark_monthly(spark: SparkSession, data_dir: str, lookback: bool) -> DataFrame:
@@ -422,7 +461,7 @@ def _benchmark_monthly(spark: SparkSession, data_dir: str, lookback: bool) -> Da
 
 def align_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship's monthly returns beside the benchmark index's monthly returns."""
-    return A.align_with_index(monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, True), BENCHMARK_INDEX)
+    return A.align_with_index(_monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, True), BENCHMARK_INDEX)
 
 
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,7 +476,7 @@ def beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of monthly returns among the universe's symbols."""
-    return A.return_correlations(monthly_returns(spark, data_dir))
+    return A.return_correlations(_monthly_returns(spark, data_dir))
 
 
 # ------------------------------------------------------------------ reports on bars
@@ -533,12 +572,16 @@ def quote_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector: companies and totals from the latest valid documents."""
-    return A.sector_summary(company_profile(spark, data_dir), company_financials(spark, data_dir))
+    return A.sector_summary(
+        _company_table(spark, data_dir, "company_profile"), _company_table(spark, data_dir, "company_financials")
+    )
 
 
 def valuation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies ranked within their sector by trailing P/E, cheapest first."""
-    return A.valuation_ranking(company_valuation(spark, data_dir), company_profile(spark, data_dir))
+    return A.valuation_ranking(
+        _company_table(spark, data_dir, "company_valuation"), _company_table(spark, data_dir, "company_profile")
+    )
 
 
 def company_state_replay(spark: SparkSession, data_dir: str) -> DataFrame:
