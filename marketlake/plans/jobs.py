@@ -203,12 +203,17 @@ def company_tables(spark: SparkSession, data_dir: str, params: RunParams | None
 
     The universe's documents are parsed once (cached while the five tables are
     written) and split into the five company staging tables, all stamped with
-    the same run instant.
+    the same run instant; failing documents are kept with their reasons in the
+    staging folder ``company_quarantine``.
     """
     inputs = _inputs(spark, data_dir, params)
     out = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=build_active_quotes(inputs), persist=True)
     for name, df in out["tables"].items():
         _stage(spark, df, name)
+    rejected = out["parsed"].where(F.size("rejections") > 0).select(
+        "doc_id", "symbol", "fetched_at", F.explode("rejections").alias("r")
+    ).select("doc_id", "symbol", "fetched_at", "r.key_name", "r.reason")
+    rejected.write.mode("overwrite").parquet(f"{staging_root(spark)}/company_quarantine")
     status = cut_lineage(spark, out["status"], "company_status")
     out["parsed"].unpersist()
     return status

@@ -304,7 +304,11 @@ def stream_screen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintain_index_returns(
     spark: SparkSession, source_path: str, catalogue: DataFrame, store: BatchTables, checkpoint: str
 ) -> DataFrame:
-    """Daily index returns over all dates, recomputed per batch for touched index codes."""
+    """Daily index returns over all dates, recomputed per batch for touched index codes.
+
+    Landed bars with a NULL or NaN volume are written to a quarantine side table
+    and never enter the returns.
+    """
     bars = CurrentVersions(store, "index", INDEX_BAR_KEY, I.current_index_bars)
 
     small = catalogue.count() <= BROADCAST_ROW_LIMIT
@@ -317,6 +321,8 @@ def maintain_index_returns(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions, _ = bars.record(batch, batch_id)
+        unusable = batch.where(F.col("volume").isNull() | F.isnan("volume"))
+        store.write("quarantine", unusable, batch_id)
         codes = batch.select("index_code").distinct()
         current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
         rows = returns_for(current)
