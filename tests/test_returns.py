@@ -6,7 +6,10 @@ import datetime as dt
 import math
 
 from marketlake.operators import bars as B
-from marketlake.schemas import PRICE_BARS
+from marketlake.operators.universe import active_quotes
+from marketlake.plans.daily import monthly_returns
+from marketlake.schemas import ACTIVE_QUOTES, MONTHLY_RETURNS, PRICE_BARS, QUOTE_SCREENS
+from marketlake.sources.landed import read_landed
 
 
 def _monthly(spark, rows):
@@ -124,3 +127,27 @@ def test_period_starts(spark):
     rows = df.select(B.period_start("week").alias("w"), B.period_start("year").alias("y")).collect()
     assert [r.w for r in rows] == [dt.date(2024, 7, 1), dt.date(2024, 7, 1)]
     assert rows[0].y == dt.date(2024, 1, 1)
+
+
+def test_bar_dates_do_not_depend_on_session_zone(spark):
+    bars = _bars(spark, [("LMNO.T", dt.datetime(2024, 7, 1, 0, 0), "1d", 1.0, 1.0, 1, 0.0, 0.0, None)])
+    try:
+        for zone in ["Asia/Tokyo", "America/Los_Angeles", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = B.period_returns(bars, "month").first()
+            assert row.bar_date == dt.date(2024, 7, 1)
+            assert B.latest_bars(bars).first().bar_date == dt.date(2024, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_empty_universe_gives_empty_typed_tables(spark, small_dir):
+    run = dt.datetime(2025, 7, 1, 2, 30, tzinfo=dt.timezone.utc)
+    # Made-up response without quotes: the universe is empty.
+    screens = spark.createDataFrame(
+        [(1, "most_actives", run, run, '{"most_actives": {"quotes": []}}')], QUOTE_SCREENS
+    )
+    universe = active_quotes(screens, run)
+    assert universe.count() == 0 and universe.columns == ACTIVE_QUOTES.names
+    monthly = monthly_returns(read_landed(spark, small_dir, "price_bars"), universe, dt.date(2025, 7, 1), run)
+    assert monthly.count() == 0 and monthly.columns == MONTHLY_RETURNS.names
