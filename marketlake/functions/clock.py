@@ -29,6 +29,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
+    """An aware UTC instant."""
     return dt.datetime(year, month, day, hour, minute, tzinfo=dt.timezone.utc)
 
 

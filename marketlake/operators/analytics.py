@@ -181,6 +181,7 @@ def sector_returns(monthly: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def benchmark_months(index_monthly: DataFrame, code: str) -> DataFrame:
+    """One index's monthly close and return, renamed for joining beside stock months."""
     return index_monthly.where(F.col("index_code") == F.lit(code)).select(
         "index_code", "bar_date", F.col("close").alias("index_close"), F.col("return_pct").alias("index_return_pct")
     )

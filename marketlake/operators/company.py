@@ -64,6 +64,7 @@ def table_values(table: str) -> list[Column]:
 
 
 def value_columns(table: str) -> list[str]:
+    """Value columns of a company table: neither symbol nor audit columns."""
     return [n for n in WAREHOUSE_TABLES[table].names if n not in ("symbol", "load_date", "ingested_at")]
 
 
@@ -84,6 +85,7 @@ def checked_documents(docs: DataFrame) -> DataFrame:
 
 
 def valid_documents(checked: DataFrame) -> DataFrame:
+    """Parsed documents that break no typing rule."""
     return checked.where(F.size("rejections") == 0)
 
 

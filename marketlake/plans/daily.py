@@ -21,6 +21,8 @@ from marketlake.sources.landed import landed_by, read_landed
 
 @dataclass(frozen=True)
 class RunParams:
+    """Settings of one daily run: instant, as-of date, universe size, landing cutoff, lookback."""
+
     run_ts: dt.datetime = utc(2025, 7, 1, 2, 30)
     as_of: dt.date = dt.date(2025, 7, 1)
     k: int = UNIVERSE_SIZE
@@ -70,6 +72,7 @@ class Inputs:
 
 
 def build_active_quotes(inputs: Inputs) -> DataFrame:
+    """The run's universe table from its screener responses."""
     p = inputs.params
     return active_quotes(inputs.quote_screens, p.run_ts, p.k)
 
@@ -101,11 +104,13 @@ def monthly_returns(
 
 
 def build_monthly_returns(inputs: Inputs, universe: DataFrame, lag_scope: str = "window") -> DataFrame:
+    """The run's monthly returns for ``universe`` (see ``monthly_returns``)."""
     p = inputs.params
     return monthly_returns(inputs.price_bars, universe, p.as_of, p.run_ts, lag_scope, p.lookback_days)
 
 
 def build_index_returns(inputs: Inputs) -> DataFrame:
+    """The run's index returns over its lookback."""
     p = inputs.params
     start, end = B.lookback_range(p.as_of, p.lookback_days)
     return indices.index_returns(inputs.index_bars, inputs.index_catalogue, start, end, p.run_ts)

@@ -180,6 +180,8 @@ def _company_table(spark: SparkSession, data_dir: str, table: str, params: RunPa
 
 
 def company_table_job(table: str):
+    """A ``(spark, data_dir)`` job that builds and stages one company table."""
+
     def job(spark: SparkSession, data_dir: str, params: RunParams | None = None) -> DataFrame:
         return _stage(spark, _company_table(spark, data_dir, table, params), table)
 

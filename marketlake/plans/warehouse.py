@@ -121,6 +121,7 @@ REPORT_SCHEMA = "table_name string, action string, rows bigint"
 
 
 def report_frame(spark: SparkSession, report: list[tuple[str, str, int]]) -> DataFrame:
+    """The per-table action counts as a DataFrame."""
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -131,8 +132,10 @@ def staged_checks(spark: SparkSession, data_dir: str, params: RunParams) -> dict
 
 
 def duplicate_key_report(staged: dict[str, DataFrame]) -> DataFrame:
+    """Unique-key breaches of every staged table, in one frame."""
     return union_series([key_breaches(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()])
 
 
 def constraint_report(staged: dict[str, DataFrame]) -> DataFrame:
+    """NOT NULL and length-limit findings of every staged table, in one frame."""
     return union_series([constraint_violations(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()])

@@ -26,6 +26,7 @@ SIMPLE_TYPES = {
 
 
 def simple_type(name: str) -> T.DataType:
+    """The Spark type of a simple type name."""
     return SIMPLE_TYPES[name]
 
 
@@ -77,6 +78,8 @@ AUDIT_COLUMNS = ["load_date", "ingested_at"]
 
 @dataclass(frozen=True)
 class Column:
+    """One declared warehouse column: type, comment, length limit, NOT NULL."""
+
     name: str
     dtype: str
     comment: str
@@ -86,6 +89,8 @@ class Column:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """One warehouse table: its columns in order, unique key and comment."""
+
     name: str
     columns: tuple[Column, ...]
     key: tuple[str, ...]

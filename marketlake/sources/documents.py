@@ -161,6 +161,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 
 def field(key: str) -> Column:
+    """The typed struct of a used key in a parsed document."""
     return F.col("fields")[KEY_INDEX[key]]
 
 

@@ -11,6 +11,7 @@ from marketlake.schemas import LANDED
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -61,10 +61,12 @@ def parse_screens(screens: DataFrame) -> DataFrame:
 
 
 def has_quotes_list(lists: Column) -> Column:
+    """True when some top-level entry holds a quotes list."""
     return F.exists(F.map_values(lists), lambda v: v["quotes"].isNotNull())
 
 
 def has_quotes(lists: Column) -> Column:
+    """True when some top-level entry holds a non-empty quotes list."""
     return F.exists(F.map_values(lists), lambda v: F.size(v["quotes"]) > 0)
 
 

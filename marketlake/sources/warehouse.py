@@ -19,10 +19,12 @@ from marketlake.schemas import TableSpec
 
 
 def staging_path(root: str, table: str) -> str:
+    """Folder of a staging table."""
     return f"{root}/staging/{table}"
 
 
 def snapshot_path(root: str, snapshot: str, table: str) -> str:
+    """Folder of a table in a warehouse snapshot."""
     return f"{root}/snapshots/{snapshot}/{table}"
 
 
@@ -39,8 +41,10 @@ def write_warehouse_table(df: DataFrame, path: str, spec: TableSpec) -> None:
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """A stored table, read with its declared schema."""
     return spark.read.schema(spec.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty table with the declared schema (the warehouse before its first run)."""
     return spark.createDataFrame([], spec.schema)

@@ -118,6 +118,7 @@ def maintain_latest_bars(spark: SparkSession, source_path: str, store: BatchTabl
 
 
 def read_landed_schema(spark: SparkSession, name: str) -> DataFrame:
+    """An empty frame with a landed table's schema."""
     return spark.createDataFrame([], LANDED[name])
 
 
