@@ -210,12 +210,12 @@ def company_tables(spark: SparkSession, data_dir: str, params: RunParams | None
     """
     inputs = _inputs(spark, data_dir, params)
     out = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=build_active_quotes(inputs), persist=True)
-    for name, df in out["tables"].items():
-        _stage(spark, df, name)
     rejected = out["parsed"].where(F.size("rejections") > 0).select(
         "doc_id", "symbol", "fetched_at", F.explode("rejections").alias("r")
     ).select("doc_id", "symbol", "fetched_at", "r.key_name", "r.reason")
-    rejected.write.mode("overwrite").parquet(f"{staging_root(spark)}/company_quarantine")
+    writes = [lambda name=name, df=df: _stage(spark, df, name) for name, df in out["tables"].items()]
+    writes.append(lambda: rejected.write.mode("overwrite").parquet(f"{staging_root(spark)}/company_quarantine"))
+    WH.for_each_table(lambda write: write(), writes)
     status = cut_lineage(spark, out["status"], "company_status")
     out["parsed"].unpersist()
     return status
