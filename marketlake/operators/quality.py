@@ -56,6 +56,17 @@ def key_breaches(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def duplicate_key_findings(df: DataFrame, spec: TableSpec, null_keys_match: bool = False) -> DataFrame:
+    """Unique-key breaches as findings: one row per key value held more than once."""
+    dups = duplicate_keys(df, list(spec.key), null_keys_match)
+    return dups.select(
+        F.lit(spec.name).alias("table_name"),
+        F.lit(",".join(spec.key)).alias("column_name"),
+        F.lit("duplicate_key").alias("rule"),
+        key_text(list(spec.key)).alias("row_key"),
+    )
+
+
 def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows that break NOT NULL or a length limit (code points): one row per rule broken."""
     checks = []

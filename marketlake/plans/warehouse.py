@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.bars import union_series
-from marketlake.operators.merge import ACTIONS, duplicate_keys, upsert
-from marketlake.operators.quality import constraint_violations, key_breaches
+from marketlake.operators.merge import ACTIONS, upsert
+from marketlake.operators.quality import constraint_violations, duplicate_key_findings, key_breaches
 from marketlake.plans.daily import (
     Inputs,
     RunParams,
@@ -69,9 +69,9 @@ def merge_staged(
 ) -> list[tuple[str, str, int]]:
     """Merge every staged table into the previous snapshot, writing a new snapshot.
 
-    Before merging, each table's NOT NULL and length-limit findings are written
-    to ``<root>/checks/<snapshot>/<table>``; a table holding a key twice is not
-    merged. Returns (table_name, action, rows) for every table and action.
+    Before merging, each table's NOT NULL, length-limit and duplicate-key
+    findings are written to ``<root>/checks/<snapshot>/<table>``; a table holding
+    a key twice is not merged. Returns (table_name, action, rows) for every table and action.
     """
 
     def merge_one(item: tuple[str, DataFrame]) -> list[tuple[str, str, int]]:
@@ -84,10 +84,16 @@ def merge_staged(
             else W.empty_table(spark, spec)
         )
         out_path = W.snapshot_path(root, snapshot, name)
-        constraint_violations(staged_df, spec).write.mode("errorifexists").parquet(
-            f"{root}/checks/{snapshot}/{name}"
+        # Findings of all checks are written in one job; the number of duplicated
+        # keys is observed while they are written, so the decision costs no extra pass.
+        checked = Observation(f"checks-{name}")
+        findings = constraint_violations(staged_df, spec).unionByName(
+            duplicate_key_findings(staged_df, spec, null_keys_match)
         )
-        if duplicate_keys(staged_df, keys, null_keys_match).limit(1).count() > 0:
+        findings.observe(checked, F.count(F.when(F.col("rule") == "duplicate_key", 1)).alias("duplicates")).write.mode(
+            "errorifexists"
+        ).parquet(f"{root}/checks/{snapshot}/{name}")
+        if checked.get["duplicates"] > 0:
             W.write_warehouse_table(prev, out_path, spec)
             counts = {"failed": staged_df.count()}
         else:
