@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from marketlake.operators import company as C
 from marketlake.plans import jobs
+from marketlake.plans.daily import Inputs, build_active_quotes, build_index_returns, build_monthly_returns
 from marketlake.runtime import join_small
 
 
@@ -15,14 +17,27 @@ def test_lookback_reaches_the_scan(spark, check_dir):
     assert "PushedFilters" in plan and "bar_time" in plan.split("PushedFilters")[1][:400]
 
 
+def _flagship(spark, check_dir):
+    inputs = Inputs(spark, check_dir)
+    return build_monthly_returns(inputs, build_active_quotes(inputs))
+
+
 def test_no_python_on_the_row_path(spark, check_dir):
-    for name in ["monthly_returns", "company_profile", "screen_quotes", "index_returns", "rolling_volatility"]:
-        plan = _plan(getattr(jobs, name)(spark, check_dir))
+    inputs = Inputs(spark, check_dir)
+    frames = {
+        "monthly_returns": _flagship(spark, check_dir),
+        "company_profile": C.company_table(inputs.company_docs, "company_profile", inputs.params.run_ts),
+        "index_returns": build_index_returns(inputs),
+        "screen_quotes": jobs.screen_quotes(spark, check_dir),
+        "rolling_volatility": jobs.rolling_volatility(spark, check_dir),
+    }
+    for name, df in frames.items():
+        plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
 def test_universe_is_broadcast_and_columns_pruned(spark, check_dir):
-    plan = _plan(jobs.monthly_returns(spark, check_dir))
+    plan = _plan(_flagship(spark, check_dir))
     assert "BroadcastExchange" in plan
     assert "ReadSchema: struct<symbol:string,bar_time:timestamp_ntz,bar_interval:string" in plan
 
@@ -34,9 +49,15 @@ def test_current_versions_take_one_shuffle(spark, check_dir):
 
 
 def test_documents_are_parsed_once_per_schema(spark, check_dir):
-    for name in ["company_quarantine", "company_profile", "company_doc_fields"]:
-        plan = _plan(getattr(jobs, name)(spark, check_dir))
-        assert plan.count("from_json(") <= 3, name
+    inputs = Inputs(spark, check_dir)
+    frames = {
+        "company_quarantine": jobs.company_quarantine(spark, check_dir),
+        "company_doc_fields": jobs.company_doc_fields(spark, check_dir),
+        "company_profile": C.company_table(inputs.company_docs, "company_profile", inputs.params.run_ts),
+    }
+    for name, df in frames.items():
+        plan = _plan(df)
+        assert 0 < plan.count("from_json(") <= 3, name
 
 
 def test_join_small_checks_size_before_broadcasting(spark):
