@@ -36,7 +36,7 @@ from marketlake.plans.daily import (
     build_monthly_returns,
     build_run_tables,
 )
-from marketlake.runtime import cut_lineage, new_run_dir, shared_root
+from marketlake.runtime import cut_lineage, new_run_dir
 from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
 from marketlake.sources import warehouse as W
 from marketlake.sources.landed import read_landed
@@ -50,12 +50,12 @@ def _inputs(spark: SparkSession, data_dir: str, params: RunParams | None) -> Inp
 
 
 def staging_root(spark: SparkSession) -> str:
-    """The session's staging area: one folder per table, replaced by every run."""
-    return f"{shared_root(spark)}/marketlake/staging"
+    """A fresh staging area for one job run (nothing an earlier run wrote is replaced)."""
+    return new_run_dir(spark, "staging")
 
 
-def _stage(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return W.write_staging(df, staging_root(spark), WAREHOUSE_TABLES[table])
+def _stage(spark: SparkSession, df: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    return W.write_staging(df, root or staging_root(spark), WAREHOUSE_TABLES[table])
 
 
 # ------------------------------------------------------------------ stock bars
@@ -213,8 +213,9 @@ def company_tables(spark: SparkSession, data_dir: str, params: RunParams | None
     rejected = out["parsed"].where(F.size("rejections") > 0).select(
         "doc_id", "symbol", "fetched_at", F.explode("rejections").alias("r")
     ).select("doc_id", "symbol", "fetched_at", "r.key_name", "r.reason")
-    writes = [lambda name=name, df=df: _stage(spark, df, name) for name, df in out["tables"].items()]
-    writes.append(lambda: rejected.write.mode("overwrite").parquet(f"{staging_root(spark)}/company_quarantine"))
+    root = staging_root(spark)
+    writes = [lambda name=name, df=df: _stage(spark, df, name, root) for name, df in out["tables"].items()]
+    writes.append(lambda: rejected.write.mode("errorifexists").parquet(f"{root}/staging/company_quarantine"))
     WH.for_each_table(lambda write: write(), writes)
     status = cut_lineage(spark, out["status"], "company_status")
     out["parsed"].unpersist()

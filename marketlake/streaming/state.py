@@ -2,16 +2,18 @@
 
 Incremental jobs run ``foreachBatch`` over a file stream of landed rows. Every
 table they maintain is written once per micro-batch to its own folder,
-``<root>/<table>/batch=<id>``; a batch reads the newest folder of an earlier
-batch. A batch that is replayed after a failure (``foreachBatch`` is
-at-least-once) therefore recomputes from the same inputs and overwrites only its
-own folder, so a stop and restart neither loses nor double-counts rows. Every
-write ends the lineage of the table, so state never grows a longer plan.
+``<root>/<table>/batch=<id>-<attempt>``; a batch reads the newest committed
+folder of an earlier batch. A batch that is replayed after a failure
+(``foreachBatch`` is at-least-once) reuses its committed folder if one exists,
+or writes a new attempt beside a partial one, so a stop and restart neither
+loses nor double-counts rows, and nothing is ever overwritten or deleted.
+Every write ends the lineage of the table, so state never grows a longer plan.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -68,19 +70,24 @@ class BatchTables:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _committed(self, folder: str, prefix: str) -> list[int]:
+    def _committed(self, folder: str, prefix: str) -> dict[int, str]:
+        """Committed attempt folders by id (``<prefix><id>-<attempt>`` with a _SUCCESS marker)."""
         path = self._Path(folder)
         if not self._fs.exists(path):
-            return []
-        ids = []
+            return {}
+        found: dict[int, str] = {}
         for status in self._fs.listStatus(path):
             child = status.getPath().getName()
             if child.startswith(prefix) and self._fs.exists(self._Path(f"{folder}/{child}/_SUCCESS")):
-                ids.append(int(child.split("=", 1)[1]))
-        return sorted(ids)
+                ident = int(child[len(prefix):].split("-", 1)[0])
+                found[ident] = max(found.get(ident, child), child)
+        return found
 
     def _batches(self, name: str) -> list[int]:
-        return self._committed(f"{self.root}/{name}", "batch=")
+        return sorted(self._committed(f"{self.root}/{name}", "batch="))
+
+    def _folder(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/{self._committed(f'{self.root}/{name}', 'batch=')[batch_id]}"
 
     def has_batches(self, name: str, before: int | None = None) -> bool:
         return any(before is None or i < before for i in self._batches(name))
@@ -90,15 +97,16 @@ class BatchTables:
         ids = [i for i in self._batches(name) if before is None or i < before]
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={ids[-1]}")
+        return self.spark.read.schema(schema).parquet(self._folder(name, ids[-1]))
 
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Every committed row written before batch ``before`` (append-only tables):
         the newest compaction below ``before`` plus the batch folders after it."""
-        compactions = [c for c in self._committed(f"{self.root}/{name}.compact", "upto=") if before is None or c < before]
+        done = self._committed(f"{self.root}/{name}.compact", "upto=")
+        compactions = sorted(c for c in done if before is None or c < before)
         upto = compactions[-1] if compactions else -1
-        paths = [f"{self.root}/{name}.compact/upto={upto}"] if compactions else []
-        paths += [f"{self.root}/{name}/batch={i}" for i in self._batches(name) if i > upto and (before is None or i < before)]
+        paths = [f"{self.root}/{name}.compact/{done[upto]}"] if compactions else []
+        paths += [self._folder(name, i) for i in self._batches(name) if i > upto and (before is None or i < before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -107,12 +115,15 @@ class BatchTables:
         """After every ``compact_every`` batches, fold the table up to ``batch_id`` into one folder."""
         if (batch_id + 1) % self.compact_every:
             return
+        if batch_id in self._committed(f"{self.root}/{name}.compact", "upto="):
+            return
         rows = self.read_all(name, schema, before=batch_id + 1)
         if resolve is not None:
             rows = resolve(rows)
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}.compact/upto={batch_id}")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{name}.compact/upto={batch_id}-{uuid.uuid4().hex[:8]}")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
-        path = f"{self.root}/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        """Write a batch's rows once; a replayed batch reuses its committed folder."""
+        if batch_id not in self._committed(f"{self.root}/{name}", "batch="):
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch_id}-{uuid.uuid4().hex[:8]}")
+        return self.spark.read.schema(df.schema).parquet(self._folder(name, batch_id))

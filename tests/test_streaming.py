@@ -130,7 +130,7 @@ def test_compaction_keeps_results(spark, small_dir, landing, tmp_path):
     _move_parts(spark, files, landing_dir, 5)
     store = BatchTables(spark, str(tmp_path / "state"), compact_every=2)
     out = S.maintain_latest_bars(spark, f"{landing_dir}/*.parquet", store, str(tmp_path / "ck"))
-    assert (tmp_path / "state" / "bars_versions.compact" / "upto=3").exists()
+    assert list((tmp_path / "state" / "bars_versions.compact").glob("upto=3-*"))
     assert _same(out, jobs.latest_bars(spark, small_dir))
     monthly_store = BatchTables(spark, str(tmp_path / "monthly"), compact_every=2)
     months = S.maintain_monthly_bars(spark, f"{landing_dir}/*.parquet", monthly_store, str(tmp_path / "ck2"))
@@ -154,3 +154,13 @@ def test_financials_and_screens_survive_restart(spark, small_dir, landing, tmp_p
     _move_parts(spark, screens, screens_dir, 3)
     flat = S.land_screen_quotes(spark, f"{screens_dir}/*.parquet", store, str(tmp_path / "screens-ck"))
     assert _same(flat, jobs.screen_quotes(spark, small_dir))
+
+
+def test_replayed_batch_reuses_its_committed_folder(spark, tmp_path):
+    store = BatchTables(spark, str(tmp_path / "state"))
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    store.write("t", first, 0)
+    # A replay of batch 0 computes the same rows again; the committed folder is kept.
+    again = store.write("t", spark.createDataFrame([(1,), (2,)], "x int"), 0)
+    assert sorted(r.x for r in again.collect()) == [1, 2]
+    assert len(list((tmp_path / "state" / "t").glob("batch=0-*"))) == 1
