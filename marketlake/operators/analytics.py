@@ -22,16 +22,16 @@ from marketlake.schemas import BAR_KEY
 # ------------------------------------------------------------------ return series
 
 
-def rolling_volatility(monthly: DataFrame, months: int = 12) -> DataFrame:
-    """Trailing ``months``-row mean and sample standard deviation of return_pct.
+def rolling_volatility(monthly: DataFrame, months: int = 12, key: str = "symbol") -> DataFrame:
+    """Trailing ``months``-row mean and sample standard deviation of return_pct per series.
 
     NULL unless the window holds ``months`` rows whose returns are all non-NULL;
     NaN spreads.
     """
-    w = Window.partitionBy("symbol").orderBy("bar_date").rowsBetween(-(months - 1), 0)
+    w = Window.partitionBy(key).orderBy("bar_date").rowsBetween(-(months - 1), 0)
     full = (F.count(F.lit(1)).over(w) == months) & (F.count("return_pct").over(w) == months)
     return monthly.select(
-        "symbol", "bar_date", "return_pct",
+        key, "bar_date", "return_pct",
         F.when(full, F.avg("return_pct").over(w)).alias("mean_12m"),
         F.when(full, F.stddev_samp("return_pct").over(w)).alias("volatility_12m"),
     )

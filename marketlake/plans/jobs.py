@@ -444,6 +444,11 @@ def index_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.max_drawdown(_benchmark_monthly(spark, data_dir, False), key="index_code")
 
 
+def index_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing twelve-month volatility of each catalogued index's monthly returns, whole history."""
+    return A.rolling_volatility(_benchmark_monthly(spark, data_dir, False), key="index_code")
+
+
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best and five worst monthly performers of each month."""
     return A.top_movers(all_monthly_returns(spark, data_dir))
