@@ -11,25 +11,55 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 WORD_START = re.compile(r" (?=\S)")
-# Words kept in memory by each Python worker, about 100 MB.
-REMEMBERED_WORDS = 400_000
+# Words kept in memory by each Python worker, about 200 MB.
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
+# Letters of the Latin script, which form one unit for the tokenizer, and what follows them.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+LATIN_WORD = re.compile(rf"([{LATIN}]+)([.,;:!?)\]]*)")
+
+
+class NotAWord(Exception):
+    """A part of a text that does not start with a visible character."""
+
+
+def _byte_letters() -> dict[int, str]:
+    """The printable character by which a byte-level tokenizer writes each byte."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class _WordIds(dict):
     """Ids of ``prefix + word`` as little-endian 32-bit integers, filled on demand."""
 
     def __init__(self, tokenizer: Tokenizer, prefix: str):
-        self.tokenizer, self.prefix = tokenizer, prefix
+        self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
+        self.letters = _byte_letters()
+        self.marks: dict[str, bytes] = {"": b""}
 
     def __missing__(self, word: str) -> bytes:
-        ids = _ids(self.tokenizer, self.prefix + word)
+        if self.prefix and (not word or word[0].isspace()):
+            raise NotAWord
+        latin = LATIN_WORD.fullmatch(word)
+        if not latin:
+            ids = _ids(self.tokenizer, self.prefix + word)
+        elif latin[2]:
+            if latin[2] not in self.marks:
+                self.marks[latin[2]] = _ids(self.tokenizer, latin[2])
+            ids = self[latin[1]] + self.marks[latin[2]]
+        else:
+            # One unit needs none of the library's splitting, only its merges.
+            unit = (self.prefix + word).encode().decode("latin-1").translate(self.letters)
+            found = [token.id for token in self.model.tokenize(unit)]
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -69,8 +99,12 @@ class TextEncoder:
             return b""
         if not self.can_split(text):
             return _ids(self.tokenizer, text)
-        first, *later = WORD_START.split(text)
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        first, *later = text.split(" ")
+        try:
+            return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        except NotAWord:  # more than one space in a row, or a space before a line end
+            first, *later = WORD_START.split(text)
+            return self._first[first] + b"".join(map(self._later.__getitem__, later))
 
 
 @lru_cache(maxsize=2)

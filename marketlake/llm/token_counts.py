@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,19 @@ def pre_tokens(text: str, tokenizer_file: str) -> list[str]:
 
 
 def _distinct_pre_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    def in_parts(found: Counter[str]) -> Iterator[pd.DataFrame]:
+        for part in batched(found.items(), 50_000):
+            yield pd.DataFrame(part, columns=["pre_token", "documents"])
+
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"].dropna():
                 found.update(set(pre_tokens(text, tokenizer_file)))
-            if len(found) > 500_000:
-                yield pd.DataFrame({"pre_token": list(found), "documents": list(found.values())})
-                found.clear()
-        yield pd.DataFrame({"pre_token": list(found), "documents": list(found.values())})
+                if len(found) > 500_000:
+                    yield from in_parts(found)
+                    found.clear()
+        yield from in_parts(found)
 
     return (
         documents.select("text")
