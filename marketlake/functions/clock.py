@@ -26,6 +26,8 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 _MICROS_PER_DAY = 86_400_000_000
+# Epoch seconds of 0001-01-02 and 9999-12-31, a day inside the years 1 to 9999 in any zone.
+_EPOCH_RANGE = (-62_135_510_400, 253_402_214_400)
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
@@ -57,9 +59,11 @@ def zoned_date_text(ts: Column, zone: str = LOCAL_ZONE) -> Column:
 def epoch_to_local(epoch: Column, zone: str = LOCAL_ZONE) -> Column:
     """Epoch seconds shown as 'yyyy-MM-dd HH:mm:ss' wall-clock time in ``zone``.
 
-    1723420800 gives '2024-08-11 21:00:00' in Sao Paulo.
+    1723420800 gives '2024-08-11 21:00:00' in Sao Paulo. Times outside the years 1 to
+    9999 give NULL.
     """
-    ntz = F.timestamp_add("SECOND", epoch, _epoch_ntz())
+    known = F.when(epoch.between(*_EPOCH_RANGE), epoch)
+    ntz = F.timestamp_add("SECOND", known, _epoch_ntz())
     return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz), DATETIME_FORMAT)
 
 

@@ -16,7 +16,6 @@ from marketlake.functions.returns import finite
 from marketlake.operators.bars import BAR_VERSION_ORDER
 from marketlake.operators.company import change_flags
 from marketlake.operators.sequence import carry_forward, previous_in_order
-from marketlake.runtime import join_small
 from marketlake.schemas import BAR_KEY
 
 # ------------------------------------------------------------------ return series
@@ -115,8 +114,8 @@ def momentum(monthly: DataFrame, lookback: int = 12, skip: int = 1) -> DataFrame
 
     momentum_pct = close[t - skip] / close[t - lookback] * 100 - 100 over the
     symbol's rows by position (gaps not skipped); NULL when either close is
-    missing, not positive or not finite. momentum_rank is the percentile rank
-    (0 to 1) among the month's symbols with a momentum, highest first ranked 1.
+    missing, not positive or not finite. momentum_rank is the percentile rank among
+    the month's symbols with a momentum: 0 for the highest, 1 for the lowest.
     """
     w = Window.partitionBy("symbol").orderBy("bar_date")
     recent, early = F.lag("close", skip).over(w), F.lag("close", lookback).over(w)
@@ -194,7 +193,7 @@ def align_with_index(monthly: DataFrame, index_monthly: DataFrame, code: str) ->
     broadcast; index rows never multiply stock rows.
     """
     bench = benchmark_months(index_monthly, code)
-    return join_small(monthly.select("symbol", "bar_date", "return_pct"), bench, "bar_date", "left").select(
+    return monthly.select("symbol", "bar_date", "return_pct").join(bench, "bar_date", "left").select(
         "symbol", "bar_date", "return_pct", "index_code", "index_close", "index_return_pct"
     )
 
@@ -202,7 +201,7 @@ def align_with_index(monthly: DataFrame, index_monthly: DataFrame, code: str) ->
 def excess_returns(monthly: DataFrame, index_monthly: DataFrame, code: str) -> DataFrame:
     """Stock months present in both series, with return in excess of the benchmark."""
     bench = benchmark_months(index_monthly, code).select("bar_date", "index_return_pct")
-    joined = join_small(monthly.select("symbol", "bar_date", "return_pct"), bench, "bar_date", "inner")
+    joined = monthly.select("symbol", "bar_date", "return_pct").join(bench, "bar_date")
     return joined.select(
         "symbol", "bar_date", "return_pct", "index_return_pct",
         (F.col("return_pct") - F.col("index_return_pct")).alias("excess_pct"),
@@ -257,7 +256,7 @@ def return_correlations(monthly: DataFrame, min_months: int = 24) -> DataFrame:
 def bar_anomalies(current: DataFrame) -> DataFrame:
     """One row per current bar and broken data-quality rule."""
     close, high, low = F.col("close"), F.col("high"), F.col("low")
-    known = finite(close) & finite(high) & finite(low)
+    known = ~F.isnan(close) & ~F.isnan(high) & ~F.isnan(low)
     rules = {
         "close_null": close.isNull(),
         "close_nan": F.isnan(close),
@@ -293,7 +292,7 @@ def split_events(current: DataFrame) -> DataFrame:
 
 def dividend_totals(bars: DataFrame) -> DataFrame:
     """Cash dividends per symbol and calendar year (only dividends > 0 count)."""
-    paid = bars.where(F.col("dividends") > 0)
+    paid = bars.where((F.col("dividends") > 0) & ~F.isnan("dividends"))
     return paid.groupBy("symbol", F.year("bar_date").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("dividends").alias("dividends_total"),

@@ -1,7 +1,6 @@
 """Market index bars: current versions, typing, catalogue names and returns.
 
-The catalogue is a dimension of tracked indices. It is joined through
-``join_small``, which broadcasts it only after checking its row count.
+The catalogue is a dimension of tracked indices; Spark broadcasts it by its size.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import add_audit_columns
 from marketlake.operators.bars import filter_bar_dates, latest_versions, sort_series, with_returns
-from marketlake.runtime import join_small
 from marketlake.schemas import INDEX_BAR_KEY, INDEX_RETURNS
 
 # Current version of an index bar: latest landed_at, then the largest close
@@ -49,7 +47,7 @@ def index_history(index_bars: DataFrame) -> DataFrame:
 
 def attach_index_names(bars: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Keeps catalogued codes (exact match) and adds their names."""
-    return join_small(bars, catalogue.select("index_code", "index_name"), "index_code", "inner")
+    return bars.join(catalogue.select("index_code", "index_name"), "index_code")
 
 
 def index_series(index_bars: DataFrame, catalogue: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:

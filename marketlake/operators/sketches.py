@@ -1,4 +1,4 @@
-"""Approximate aggregates: HyperLogLog++ distinct counts and quantile sketches.
+"""Approximate aggregates: theta-sketch distinct counts and quantile sketches.
 
 Both sketches are fixed-size per group and merge map-side, so they stay cheap
 whatever the number of rows in a group.
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; small enough that
-# groups of a few hundred values are counted exactly in practice.
-DISTINCT_RSD = 0.005
+# Log2 of the values a distinct-count sketch keeps: up to 4,096 are counted exactly,
+# more with a relative standard error of 1.6 %.
+DISTINCT_LOG_ENTRIES = 12
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -21,7 +21,9 @@ def approx_distinct_per_period(df: DataFrame, value: str, period: Column, count_
     aggs = []
     if count_rows:
         aggs.append(F.count(F.lit(1)).alias(count_rows))
-    aggs.append(F.approx_count_distinct(value, DISTINCT_RSD).alias("approx_symbols"))
+    # The sketch leaves out empty text, so it gets hashes.
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    aggs.append(F.theta_sketch_estimate(F.theta_sketch_agg(hashed, DISTINCT_LOG_ENTRIES)).alias("approx_symbols"))
     return df.groupBy(period).agg(*aggs)
 
 

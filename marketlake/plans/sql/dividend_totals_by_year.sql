@@ -13,4 +13,4 @@ choice AS (SELECT symbol, max(CASE WHEN bar_interval = '1d' THEN 1 ELSE 0 END) A
 b AS (SELECT cur.* FROM cur JOIN choice USING (symbol) WHERE cur.bar_interval = '1d' OR choice.has_daily = 0)
 SELECT symbol, CAST(year(bar_date) AS INTEGER) AS year, count(*) AS payments,
        sum(dividends) AS dividends_total, max(bar_date) AS last_payment_date
-FROM b WHERE dividends > 0 GROUP BY 1, 2
+FROM b WHERE dividends > 0 AND NOT isnan(dividends) GROUP BY 1, 2

@@ -1,4 +1,4 @@
-"""Run-time helpers: where written tables go, and size-checked broadcasts.
+"""Run-time helpers: where written tables go.
 
 Written tables (staging, warehouse snapshots, stream state) live under the shared
 folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode session
@@ -15,9 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast after its size is checked.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's written tables and stream checkpoints."""
@@ -41,23 +38,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/marketlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``small`` into ``big``, broadcasting it only when it is proven small.
-
-    The row count is checked first (one cheap job); beyond ``row_limit`` the join
-    is left to the planner and adaptive execution, which shuffle both sides.
-    """
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, ending its lineage.
 

@@ -1,17 +1,19 @@
 """Company documents: loosely typed JSON objects, one per fetch of a symbol.
 
-Each document is parsed three times against declared schemas over the 35 used
-keys, all in the JVM:
+Each document is parsed against declared schemas, all in the JVM:
+
+* as a list of one object, which fails for anything but exactly one JSON object
+  and lists its top-level keys, those with a JSON null among them;
 
 * as text, which keeps every value's JSON text (strings unquoted, numbers as
-  written, bare ``NaN``/``Infinity`` tokens re-serialised in quotes) and flags a
-  payload that is not one JSON object;
+  written, bare ``NaN``/``Infinity`` tokens re-serialised in quotes);
 * as doubles, which succeeds exactly for JSON numbers, bare tokens and the
   strings Spark reads as special doubles;
-* as booleans, which succeeds only for ``true``/``false``.
+* as booleans, which succeeds only for ``true``/``false``;
+* as objects and as lists, where the payload has an inner bracket at all, so that
+  text in brackets is told from a nested value.
 
-Together they tell each value's JSON kind without a Python UDF. A JSON ``null``
-is told from a missing key by one regular expression over the payload.
+Together they tell each value's JSON kind without a Python UDF.
 """
 
 from __future__ import annotations
@@ -58,15 +60,13 @@ SPECIAL_DOUBLE_STRINGS = ["NaN", "Infinity", "-Infinity", "+Infinity", "+INF", "
 # Bare non-numeric number tokens, as the text parse re-serialises them.
 BARE_TOKENS = ['"NaN"', '"Infinity"', '"-Infinity"', '"+Infinity"']
 
-_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 _TEXT_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in USED_KEYS] + [T.StructField("_corrupt_record", T.StringType())]
 )
 _DOUBLE_SCHEMA = T.StructType([T.StructField(k, T.DoubleType()) for k in USED_KEYS])
 _BOOL_SCHEMA = T.StructType([T.StructField(k, T.BooleanType()) for k in USED_KEYS])
-# A used key written with an explicit JSON null (not preceded by a backslash, so
-# not text inside an escaped string).
-_NULL_KEYS_PATTERN = r'(?<!\\)"(' + "|".join(USED_KEYS) + r')"\s*:\s*null'
+_OBJECT_SCHEMA = T.StructType([T.StructField(k, T.MapType(T.StringType(), T.StringType())) for k in USED_KEYS])
+_LIST_SCHEMA = T.StructType([T.StructField(k, T.ArrayType(T.StringType())) for k in USED_KEYS])
 
 
 def _sql_list(values: list[str]) -> str:
@@ -78,13 +78,12 @@ KEY_INDEX = {k: i for i, k in enumerate(KEY_ORDER)}
 
 # Kind of one value, from its text, double and boolean parses (x.raw, x.num, x.flag).
 _KIND = (
-    "CASE WHEN x.raw IS NULL THEN CASE WHEN array_contains(p.nulls, x.key) THEN 'null' END "
+    "CASE WHEN x.raw IS NULL THEN CASE WHEN array_contains(map_keys(map_filter(p.m[0], (k, v) -> v IS NULL)), x.key) THEN 'null' END "
     "WHEN x.flag IS NOT NULL THEN 'boolean' "
     f"WHEN x.num IS NOT NULL AND x.raw IN ({_sql_list(BARE_TOKENS)}) THEN 'float' "
     f"WHEN x.num IS NOT NULL AND x.raw NOT IN ({_sql_list(SPECIAL_DOUBLE_STRINGS)}) "
     "THEN CASE WHEN x.raw RLIKE '^-?[0-9]+$' THEN 'integer' ELSE 'float' END "
-    "WHEN (startswith(x.raw, '{') AND endswith(x.raw, '}')) "
-    "OR (startswith(x.raw, '[') AND endswith(x.raw, ']')) THEN 'other' "
+    "WHEN x.nested THEN 'other' "
     "ELSE 'string' END"
 )
 _SENTINEL = f"coalesce(y.kind = 'string' AND y.raw IN ({_sql_list(SENTINELS)}), false)"
@@ -115,7 +114,8 @@ _DERIVED = (
     ")"
 )
 _FIELDS = ", ".join(
-    f"named_struct('key', '{k}', 'type', '{KEY_TYPE[k]}', 'raw', p.t.`{k}`, 'num', p.d.`{k}`, 'flag', p.b.`{k}`)"
+    f"named_struct('key', '{k}', 'type', '{KEY_TYPE[k]}', 'raw', p.t.`{k}`, 'num', p.d.`{k}`, 'flag', p.b.`{k}`, "
+    f"'nested', p.o.`{k}` IS NOT NULL OR p.a.`{k}` IS NOT NULL)"
     for k in KEY_ORDER
 )
 _FIELDS_EXPR = (
@@ -140,8 +140,11 @@ _PARSE_EXPR = (
     "'columnNameOfCorruptRecord', '_corrupt_record')), "
     f"'d', from_json(payload, '{_ddl(_DOUBLE_SCHEMA)}', {_OPTION_MAP}), "
     f"'b', from_json(payload, '{_ddl(_BOOL_SCHEMA)}', {_OPTION_MAP}), "
-    "'nulls', _nulls)), "
-    "p -> named_struct('is_object', p.t IS NOT NULL AND p.t._corrupt_record IS NULL, "
+    f"'o', CASE WHEN instr(substring(payload, 2), '{{') > 0 THEN from_json(payload, '{_ddl(_OBJECT_SCHEMA)}', {_OPTION_MAP}) END, "
+    f"'a', CASE WHEN instr(payload, '[') > 0 THEN from_json(payload, '{_ddl(_LIST_SCHEMA)}', {_OPTION_MAP}) END, "
+    f"'m', from_json(concat('[', payload, ']'), 'array<map<string,string>>', {_OPTION_MAP}))), "
+    "p -> named_struct('is_object', "
+    "coalesce(size(p.m) = 1 AND p.m[0] IS NOT NULL AND p.t IS NOT NULL AND p.t._corrupt_record IS NULL, false), "
     f"'fields', {_FIELDS_EXPR})))"
 )
 
@@ -153,10 +156,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     The typing rules are one lambda applied to the array of used keys, so the
     rules are written, planned and evaluated once per value rather than once per key.
     """
-    nulls = docs.select(
-        *docs.columns, F.regexp_extract_all(F.col("payload"), F.lit(_NULL_KEYS_PATTERN), 1).alias("_nulls")
-    )
-    parsed = nulls.selectExpr(*[f"`{c}`" for c in docs.columns], f"{_PARSE_EXPR} AS _p")
+    parsed = docs.selectExpr(*[f"`{c}`" for c in docs.columns], f"{_PARSE_EXPR} AS _p")
     return parsed.select(*docs.columns, F.col("_p.is_object").alias("is_object"), F.col("_p.fields").alias("fields"))
 
 

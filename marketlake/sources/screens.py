@@ -31,16 +31,19 @@ QUOTE_COLUMNS = [ours for _, _, ours in QUOTE_FIELDS]
 QUOTE_SCHEMA = T.StructType(
     [T.StructField(src, simple_type(t)) for src, t, _ in QUOTE_FIELDS]
 )
-RESPONSE_SCHEMA = T.MapType(T.StringType(), T.StructType([T.StructField("quotes", T.ArrayType(QUOTE_SCHEMA))]))
-# Parsing into this schema keeps nothing but tells whether the text is one JSON object.
-_VALIDITY_SCHEMA = T.StructType([T.StructField("_corrupt_record", T.StringType())])
+ENTRY_SCHEMA = T.StructType([T.StructField("quotes", T.ArrayType(QUOTE_SCHEMA))])
+RESPONSE_SCHEMA = T.MapType(T.StringType(), ENTRY_SCHEMA)
+# A special number written as text in a price field, which is not a number.
+_TEXT_NUMBER = (
+    r'("(?:' + "|".join(src for src, t, _ in QUOTE_FIELDS if t == "double") + r')"\s*:\s*)"[+-]?(?:Infinity|INF|NaN)"'
+)
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
 def is_json_object(payload: Column) -> Column:
     """True when the text parses as one JSON object (bare NaN/Infinity allowed)."""
-    parsed = F.from_json(payload, _VALIDITY_SCHEMA, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
 
 
 def parse_screens(screens: DataFrame) -> DataFrame:
@@ -50,7 +53,13 @@ def parse_screens(screens: DataFrame) -> DataFrame:
     later filters on them are not pushed below it and each payload is parsed
     once per schema.
     """
-    lists = F.from_json(F.col("payload"), RESPONSE_SCHEMA, _JSON_OPTIONS)
+    payload = F.regexp_replace("payload", _TEXT_NUMBER, "$1null")
+    # An entry that is no object spoils the typed map; its neighbours are then parsed one by one.
+    entries = F.from_json(payload, "map<string,string>", _JSON_OPTIONS)
+    lists = F.coalesce(
+        F.from_json(payload, RESPONSE_SCHEMA, _JSON_OPTIONS),
+        F.transform_values(entries, lambda _, entry: F.from_json(entry, ENTRY_SCHEMA, _JSON_OPTIONS)),
+    )
     parsed = F.struct(is_json_object(F.col("payload")).alias("is_object"), lists.alias("lists"))
     out = screens.select(*screens.columns, F.explode(F.array(parsed)).alias("_p"))
     return out.select(

@@ -31,7 +31,7 @@ from marketlake.operators.company import (
     value_columns,
 )
 from marketlake.operators.universe import latest_response, most_active, sort_by_market_cap, valid_responses
-from marketlake.runtime import BROADCAST_ROW_LIMIT, new_run_dir
+from marketlake.runtime import new_run_dir
 from marketlake.schemas import BAR_KEY, COMPANY_FINANCIALS, INDEX_BAR_KEY, LANDED
 from marketlake.sources.landed import read_landed, table_path
 from marketlake.sources.screens import QUOTE_COLUMNS, flatten_quotes, parse_screens, quarantine_reason
@@ -312,12 +312,9 @@ def maintain_index_returns(
     """
     bars = CurrentVersions(store, "index", INDEX_BAR_KEY, I.current_index_bars)
 
-    small = catalogue.count() <= BROADCAST_ROW_LIMIT
-    names = F.broadcast(catalogue) if small else catalogue
-
     def returns_for(current: DataFrame) -> DataFrame:
         usable = I.coerce_bar_types(current).where(F.col("status") == "ok").drop("status")
-        named = usable.join(names, "index_code")
+        named = usable.join(catalogue, "index_code")
         return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -326,13 +323,18 @@ def maintain_index_returns(
         store.write("quarantine", unusable, batch_id)
         codes = batch.select("index_code").distinct()
         current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
-        rows = returns_for(current)
+        rows = returns_for(current).withColumn("_deleted", F.lit(False))
+        # A correction can take an index's last usable bar; its earlier returns then go.
+        emptied = codes.join(rows, "index_code", "left_anti").withColumn("_deleted", F.lit(True))
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
         written = store.write("return_changes", rows.withColumn("_batch", F.lit(batch_id)), batch_id)
         store.compact("return_changes", written.schema, batch_id, lambda r: _newest_per_key(r, ["index_code"]))
 
     run_available(landing_stream(spark, source_path, LANDED["index_bars"]), handle, checkpoint)
-    empty = returns_for(I.current_index_bars(spark.createDataFrame([], LANDED["index_bars"]))).withColumn("_batch", F.lit(0))
-    return _latest_per_key(store.read_all("return_changes", empty.schema), ["index_code"])
+    empty = returns_for(I.current_index_bars(spark.createDataFrame([], LANDED["index_bars"])))
+    empty = empty.withColumns({"_deleted": F.lit(False), "_batch": F.lit(0)})
+    changes = store.read_all("return_changes", empty.schema)
+    return _latest_per_key(changes, ["index_code"]).where(~F.col("_deleted")).drop("_deleted")
 
 
 def stream_index_returns(spark: SparkSession, data_dir: str) -> DataFrame:

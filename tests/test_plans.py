@@ -5,7 +5,6 @@ from __future__ import annotations
 from marketlake.operators import company as C
 from marketlake.plans import jobs
 from marketlake.plans.daily import Inputs, build_active_quotes, build_index_returns, build_monthly_returns
-from marketlake.runtime import join_small
 
 
 def _plan(df) -> str:
@@ -58,13 +57,3 @@ def test_documents_are_parsed_once_per_schema(spark, check_dir):
     for name, df in frames.items():
         plan = _plan(df)
         assert 0 < plan.count("from_json(") <= 3, name
-
-
-def test_join_small_checks_size_before_broadcasting(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    hinted = join_small(big, small, "k", row_limit=100)
-    refused = join_small(big, small, "k", row_limit=5)
-    assert "strategy=broadcast" in hinted._jdf.queryExecution().optimizedPlan().toString()
-    assert "strategy=broadcast" not in refused._jdf.queryExecution().optimizedPlan().toString()
-    assert hinted.count() == refused.count() == 10
