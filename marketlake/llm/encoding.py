@@ -18,8 +18,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_START = re.compile(r" (?=\S)")
-# Words kept in memory by each Python worker, about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+# Words kept in memory by each Python worker, about 100 MB. Common words come early.
+REMEMBERED_WORDS = 450_000
 LONGEST_REMEMBERED = 64
 # Letters of the Latin script, which form one unit for the tokenizer, and what follows them.
 LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
@@ -43,29 +43,31 @@ class _WordIds(dict):
     def __init__(self, tokenizer: Tokenizer, prefix: str):
         self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
         self.letters = _byte_letters()
+        self.first_letter = prefix.translate(self.letters)
         self.marks: dict[str, bytes] = {"": b""}
 
     def __missing__(self, word: str) -> bytes:
         if self.prefix and (not word or word[0].isspace()):
             raise NotAWord
-        latin = LATIN_WORD.fullmatch(word)
-        if not latin:
+        if word.isascii() and word.isalpha():
+            ids = self._unit_ids(self.first_letter + word)
+        elif not (latin := LATIN_WORD.fullmatch(word)):
             ids = _ids(self.tokenizer, self.prefix + word)
         elif latin[2]:
             if latin[2] not in self.marks:
                 self.marks[latin[2]] = _ids(self.tokenizer, latin[2])
             ids = self[latin[1]] + self.marks[latin[2]]
         else:
-            # One unit needs none of the library's splitting, only its merges.
-            unit = (self.prefix + word).encode().decode("latin-1").translate(self.letters)
-            found = [token.id for token in self.model.tokenize(unit)]
-            ids = struct.pack(f"<{len(found)}I", *found)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+            ids = self._unit_ids(self.first_letter + word.encode().decode("latin-1").translate(self.letters))
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED:
             self[word] = ids
         return ids
 
+    def _unit_ids(self, unit: str) -> bytes:
+        """Ids of one unit, which needs none of the library's splitting, only its merges."""
+        ids = [token.id for token in self.model.tokenize(unit)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def _ids(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

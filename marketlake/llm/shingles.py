@@ -9,7 +9,7 @@ import numpy as np
 SLOTS = 128
 _STEP = 40  # a slot's value is the step in which it was filled, then 40 random bits
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-TEXT_BYTES_AT_ONCE = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,7 +39,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: list[str | None]) -> list[slice]:
-    """Runs of texts of about a megabyte, so that working arrays stay small."""
+    """Runs of texts of about half a megabyte, so that working arrays stay small."""
     edges, size = [0], 0
     for i, text in enumerate(texts):
         size += len(text or "")
