@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.shingles import text_slices
+from marketlake.llm.texts import with_long_texts
 
 FEATURES = 1 << 15
 LETTER = re.compile(r"[^\W\d_]")
@@ -76,7 +77,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
             at = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "feature": at, "n": total[at]})
 
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    rows = with_long_texts(labelled).select("text", "lang").where("text is not null and lang is not null")
     counts = (
         rows.mapInPandas(count, "lang string, feature int, n long")
         .groupBy("lang", "feature")
@@ -136,7 +137,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     return (
-        documents.withColumn("lang_pred", predict("text"))
+        with_long_texts(documents)
+        .withColumn("lang_pred", predict("text"))
         .withColumns({"score": F.col("lang_pred.score"), "lang_pred": F.col("lang_pred.lang_pred")})
         .withColumn("ambiguous", F.col("score") < AMBIGUOUS_BELOW)
     )

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.texts import with_long_texts
 from marketlake.llm.url_filter import host_of
 from marketlake.runtime import cut_lineage
 
@@ -143,7 +144,7 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     page, and one without main text, gives an empty text. Pages without a host form one
     host. Exact copies of a page count as one page of their host. Repeated rows stay.
     """
-    rows = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    rows = with_long_texts(pages).select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
     id_type = rows.schema["page_id"].dataType.simpleString()
     parsed = rows.mapInPandas(
         _parse,

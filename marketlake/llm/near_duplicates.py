@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.groups import connected_components, meet_in_blocks, roots, whole_groups
 from marketlake.llm.shingles import SLOTS, mix, shingle_sets, signatures, text_slices
+from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -58,7 +59,7 @@ def _fingerprints(documents: DataFrame, words: int) -> DataFrame:
                     }
                 )
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return with_long_texts(documents).select("doc_id", "text").mapInPandas(
         compute,
         "doc_id long, n_shingles long, set_1 long, set_2 long, signature binary, bands array<long>",
     )

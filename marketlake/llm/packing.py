@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.encoding import text_encoder
+from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage
 
 CAPACITY = 2048
@@ -54,7 +55,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPA
                         rows.append((doc_id, piece, start, stop - start, zlib.crc32(part), part))
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return with_long_texts(documents).select("doc_id", "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     )
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -140,7 +141,7 @@ def personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     start: ``base`` the plain forms, ``spans`` these and the discovered ones. A null or
     empty text has none. Repeated rows stay.
     """
-    scanned = documents.select("doc_id", "text").mapInPandas(
+    scanned = with_long_texts(documents).select("doc_id", "text").mapInPandas(
         _scan,
         "doc_id long, mentions array<struct<kind: string, start: int, `end`: int, seed: boolean,"
         " value: string, contexts: array<string>>>",

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.encoding import text_encoder
+from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage, new_run_dir
 
 END_ID = 0
@@ -149,7 +150,7 @@ def write_token_files(
         )
 
     ordered = (
-        documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        with_long_texts(documents).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     )
     files = ordered.mapInPandas(
         write, "shard int, path string, records long, tokens long, id_bytes int"

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.encoding import WORD_START, text_encoder
+from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage
 
 # Pre-tokens sent to every task: about 5 MB, whatever the size of the corpus.
@@ -73,7 +74,7 @@ def token_counts(spark: SparkSession, documents: DataFrame, tokenizer_file: str)
     A null text counts as empty: no bytes, no tokens. Repeated rows, also of one
     doc_id, are counted separately. Other columns are ignored; no rows give no rows.
     """
-    documents = documents.select("doc_id", "text")
+    documents = with_long_texts(documents).select("doc_id", "text")
     pieces = cut_lineage(
         spark, _pieces(_distinct_pre_tokens(documents, tokenizer_file), tokenizer_file), "pieces"
     )
