@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.contamination import benchmark_overlaps
@@ -19,8 +19,11 @@ from marketlake.llm.vector_duplicates import near_duplicate_vectors
 from marketlake.runtime import new_run_dir
 
 TOKEN_LIMIT = 512
-# Every fourth document is kept out of language training, to measure accuracy on.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def held_out() -> Column:
+    """A quarter of the documents, kept out of language training to measure accuracy on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
 def tokenizer_file() -> str:
@@ -63,9 +66,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    model = train_languages(documents.where(~HELD_OUT))
+    model = train_languages(documents.where(~held_out()))
     return predict_languages(documents.select("doc_id", "text"), model).select(
-        "doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "ambiguous"
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "ambiguous"
     )
 
 

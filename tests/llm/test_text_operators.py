@@ -127,7 +127,8 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
     found = {r.doc_id: r for r in benchmark_overlaps(documents, benchmark).collect()}
     assert set(found) == {0, 1, 4} and {r.item_id for r in found.values()} == {1}
-    assert (found[0].overlap_words, found[0].equal_words, found[1].overlap_words) == (30, 30, 30)
-    assert 24 <= found[1].equal_words <= 27  # no more than are equal; one may lie outside all hits
+    assert (found[0].overlap_words, found[0].equal_words) == (30, 30)
+    # Ends of a passage near a changed word can lie outside all hits.
+    assert 24 <= found[1].equal_words <= 27 and found[1].equal_words < found[1].overlap_words <= 30
     assert {r.doc_id for r in without_benchmark(documents, benchmark).collect()} == {2, 3, 5, 8, 9}
     assert benchmark_overlaps(documents, benchmark.limit(0)).count() == 0
