@@ -56,4 +56,5 @@ def test_documents_are_parsed_once_per_schema(spark, check_dir):
     }
     for name, df in frames.items():
         plan = _plan(df)
-        assert 0 < plan.count("from_json(") <= 3, name
+        # Text, numbers and booleans; objects and lists where brackets occur; one object in all.
+        assert 0 < plan.count("from_json(") <= 6, name
