@@ -385,10 +385,9 @@ def universe_changes(history: DataFrame, responses: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ company tables
 
 
-def valuation_ranking(valuation: DataFrame, profile: DataFrame) -> DataFrame:
+def valuation_ranking(companies: DataFrame) -> DataFrame:
     """Rank companies within their sector by positive finite trailing P/E, cheapest first."""
-    joined = valuation.select("symbol", "trailing_pe").join(profile.select("symbol", "sector"), "symbol")
-    kept = joined.where(finite(F.col("trailing_pe")) & (F.col("trailing_pe") > 0))
+    kept = companies.where(finite(F.col("trailing_pe")) & (F.col("trailing_pe") > 0))
     w = Window.partitionBy("sector").orderBy("trailing_pe")
     return kept.select(
         "symbol", "sector", "trailing_pe",
@@ -397,12 +396,9 @@ def valuation_ranking(valuation: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def sector_summary(profile: DataFrame, financials: DataFrame) -> DataFrame:
+def sector_summary(companies: DataFrame) -> DataFrame:
     """Per sector: companies and totals of market cap, revenue, net income, employees."""
-    joined = profile.select("symbol", "sector", "employees").join(
-        financials.select("symbol", "market_cap", "revenue", "net_income"), "symbol"
-    )
-    return joined.groupBy("sector").agg(
+    return companies.groupBy("sector").agg(
         F.count(F.lit(1)).alias("companies"),
         F.sum("market_cap").alias("market_cap_total"),
         F.sum("revenue").alias("revenue_total"),

@@ -108,6 +108,20 @@ def keep_chosen_series(rows: DataFrame, choice: DataFrame) -> DataFrame:
     )
 
 
+def keep_daily_series(periods: DataFrame) -> DataFrame:
+    """The choice of ``keep_chosen_series`` for periods that cover a symbol's whole history.
+
+    These tell by themselves whether the symbol has daily bars, so the bars are not read
+    again. The window is the one that returns use, so it takes no further shuffle.
+    """
+    daily = F.col("bar_interval") == F.lit(DAILY)
+    return (
+        periods.withColumn("has_daily", F.max(daily).over(Window.partitionBy("symbol")))
+        .where(daily | ~F.col("has_daily"))
+        .drop("has_daily")
+    )
+
+
 def period_start(period: str, date_col: str = "bar_date") -> Column:
     """First day of the week (Monday), month or year of a date."""
     return F.trunc(F.col(date_col), {"week": "week", "month": "month", "year": "year"}[period])
@@ -156,16 +170,19 @@ RETURN_COLUMNS = [
 
 def returns_from_current(
     current: DataFrame,
-    choice: DataFrame,
+    choice: DataFrame | None,
     period: str = "month",
     start: dt.date | None = None,
     end: dt.date | None = None,
     keep_from: dt.date | None = None,
 ) -> DataFrame:
-    """Period bars and returns from current bars and a per-symbol series choice."""
+    """Period bars and returns from current bars and a per-symbol series choice.
+
+    Without ``choice``, ``current`` must hold the whole history and no range is given.
+    """
     bars = filter_bar_dates(current, start, end)
     periods = resample_bars(bars, ["symbol", "bar_interval"], period_start(period))
-    periods = keep_chosen_series(periods, choice)
+    periods = keep_daily_series(periods) if choice is None else keep_chosen_series(periods, choice)
     out = with_returns(periods, ["symbol"])
     if keep_from is not None:
         out = out.where(F.col("bar_date") >= F.lit(keep_from))
@@ -186,7 +203,7 @@ def period_returns(
     resampling (pushed to the scan); ``keep_from`` drops periods only after the
     lag is taken, so the first kept period keeps its real previous close.
     """
-    choice = series_choice(price_bars)
+    choice = None if start is None and end is None else series_choice(price_bars)
     current = latest_bars(filter_bar_dates(price_bars, start, end))
     return returns_from_current(current, choice, period, keep_from=keep_from)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.clock import add_audit_columns, epoch_to_local, fetch_audit_columns, utc_date
 from marketlake.operators.sequence import previous_in_order
+from marketlake.operators.universe import restrict_to_universe
 from marketlake.schemas import WAREHOUSE_TABLES
 from marketlake.sources.documents import kind, long_form_fields, parse_documents, rejections, value
 
@@ -108,6 +109,13 @@ def company_table(docs: DataFrame, table: str, run_ts: dt.datetime) -> DataFrame
     return split_table(valid_documents(checked), table, run_ts)
 
 
+def latest_values(docs: DataFrame, tables: list[str], run_ts: dt.datetime, universe: DataFrame | None = None) -> DataFrame:
+    """Values of several company tables side by side: one row per symbol, one parse per document."""
+    scoped = docs if universe is None else restrict_to_universe(docs, universe)
+    valid = valid_documents(checked_documents(latest_documents(scoped, run_ts)))
+    return valid.select("symbol", *[column for table in tables for column in table_values(table)])
+
+
 def company_tables(
     docs: DataFrame, run_ts: dt.datetime, universe: DataFrame | None = None, persist: bool = False
 ) -> dict:

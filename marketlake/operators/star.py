@@ -1,8 +1,7 @@
 """Star-schema joins around the universe table.
 
-The universe (at most k rows) drives every join here, and each company table
-holds at most one row per symbol, so the joins never multiply rows and the
-small sides are broadcast.
+The universe (at most k rows) drives every join here, and companies have at most
+one row per symbol, so the overview never multiplies rows.
 """
 
 from __future__ import annotations
@@ -10,32 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Columns taken from each company table for the one-to-one overview, with
-# renames where a name clashes with a quote column.
-OVERVIEW_COLUMNS = {
-    "company_profile": ["sector", "industry", "employees"],
-    "company_financials": [("market_cap", "fin_market_cap"), "revenue", "net_income"],
-    "market_snapshot": ["current_price", "beta"],
-    "company_valuation": ["trailing_pe", "price_to_book"],
-}
 QUOTE_COLUMNS = ["symbol", "short_name", "price", "volume", "market_cap"]
+# Company tables that the one-to-one overview draws on.
+OVERVIEW_TABLES = ["company_profile", "company_financials", "market_snapshot", "company_valuation"]
 
 
-def _pick(table: DataFrame, cols: list) -> DataFrame:
-    out = [F.col("symbol")]
-    for c in cols:
-        out.append(F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c))
-    return table.select(*out)
+def company_overview(quotes: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each universe quote joined one-to-one (left) with its company's values.
 
-
-def company_overview(quotes: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Each universe quote joined one-to-one (left) with its company tables."""
-    out = quotes.select(*QUOTE_COLUMNS)
-    names = list(QUOTE_COLUMNS)
-    for name, cols in OVERVIEW_COLUMNS.items():
-        out = out.join(F.broadcast(_pick(tables[name], cols)), "symbol", "left")
-        names += [c[1] if isinstance(c, tuple) else c for c in cols]
-    return out.select(*names)
+    ``companies`` holds the values of ``OVERVIEW_TABLES``, one row per symbol.
+    """
+    facts = companies.select(
+        "symbol", "sector", "industry", "employees", F.col("market_cap").alias("fin_market_cap"), "revenue",
+        "net_income", "current_price", "beta", "trailing_pe", "price_to_book",
+    )
+    return quotes.select(*QUOTE_COLUMNS).join(facts, "symbol", "left").select(*QUOTE_COLUMNS, *facts.columns[1:])
 
 
 def company_history(quotes: DataFrame, history: DataFrame, quote_cols: list[str], history_cols: list[str]) -> DataFrame:

@@ -120,12 +120,3 @@ def build_company_tables(inputs: Inputs, universe: DataFrame, persist: bool = Fa
     """The five company tables from each universe symbol's latest document (see company_tables)."""
     p = inputs.params
     return company.company_tables(inputs.company_docs, p.run_ts, universe=universe, persist=persist)
-
-
-def build_run_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """All eight tables of one run, all stamped with the same ``run_ts``."""
-    universe = build_active_quotes(inputs)
-    tables = {"active_quotes": universe, "monthly_returns": build_monthly_returns(inputs, universe)}
-    tables.update(build_company_tables(inputs, universe)["tables"])
-    tables["index_returns"] = build_index_returns(inputs)
-    return tables

@@ -9,9 +9,8 @@ except where a limit is the point of the job (the top-k universe, top movers).
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import add_audit_columns, utc, utc_date
@@ -21,7 +20,7 @@ from marketlake.operators import bars as B
 from marketlake.operators import company as C
 from marketlake.operators import indices as I
 from marketlake.operators import merge as M
-from marketlake.operators import quality as Q
+from marketlake.operators import research as R
 from marketlake.operators import sketches as S
 from marketlake.operators import star
 from marketlake.operators.universe import active_quotes as universe_table
@@ -34,7 +33,6 @@ from marketlake.plans.daily import (
     RunParams,
     build_active_quotes,
     build_monthly_returns,
-    build_run_tables,
 )
 from marketlake.runtime import cut_lineage, new_run_dir
 from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
@@ -346,6 +344,14 @@ def refresh_warehouse_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return WH.report_frame(spark, report)
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two daily refreshes, published under fixed names; returns the tables' data dictionary."""
+    root = new_run_dir(spark, "warehouse")
+    WH.refresh(spark, data_dir, PREVIOUS_RUN, root, None, "run-a")
+    WH.refresh(spark, data_dir, DEFAULT_RUN, root, "run-a", "run-b")
+    return WH.publish(spark, root, "run-b")
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique-key breaches in the eight staged tables of the daily run."""
     return WH.duplicate_key_report(WH.staged_checks(spark, data_dir, DEFAULT_RUN))
@@ -357,19 +363,14 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per built table: declared column count, rows, and values that will not convert."""
-    tables = build_run_tables(Inputs(spark, data_dir, replace(DEFAULT_RUN, landed_cutoff=True)))
-    out = None
-    for name, df in tables.items():
-        spec = WAREHOUSE_TABLES[name]
-        row = df.agg(
-            F.lit(name).alias("table_name"),
-            F.lit(len(spec.columns)).cast("int").alias("columns"),
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(Q.cast_failures(df, spec), F.lit(0).cast("bigint")).alias("cast_failures"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Stage the run's tables under their declared, commented columns; report what did not convert."""
+    seen = {name: Observation(f"conform-{name}") for name in WAREHOUSE_TABLES}
+    WH.stage_run(spark, data_dir, DEFAULT_RUN, staging_root(spark), seen)
+    report = [
+        (name, len(spec.columns), seen[name].get["rows"], seen[name].get["cast_failures"])
+        for name, spec in WAREHOUSE_TABLES.items()
+    ]
+    return spark.createDataFrame(report, "table_name string, columns int, rows bigint, cast_failures bigint")
 
 
 def two_run_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,21 +384,27 @@ def two_run_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_returns_backfill(spark: SparkSession, data_dir: str, months: int = 13) -> DataFrame:
     """Replay monthly runs (July 2024 .. July 2025) of the flagship through the upsert.
 
-    Current bars and series choice are computed once and written; each run then
-    restricts them to its universe and lookback. Each merged state is written,
-    which cuts the lineage between runs.
+    The universes of all runs come first. Current bars and series choice of their
+    symbols are computed once and written; each run then restricts them to its own
+    universe and lookback. Each merged state is written, which cuts the lineage
+    between runs.
     """
     spec = MONTHLY_RETURNS
-    price_bars = read_landed(spark, data_dir, "price_bars")
     screens = read_landed(spark, data_dir, "quote_screens")
+    runs = [DEFAULT_RUN.at(dt.date(2024 + (6 + i) // 12, (6 + i) % 12 + 1, 1)) for i in range(months)]
+    universes = cut_lineage(
+        spark,
+        B.union_series(
+            [universe_table(screens, p.run_ts, p.k).select(F.lit(p.as_of).alias("as_of"), "symbol") for p in runs]
+        ),
+        "universes",
+    )
+    price_bars = restrict_to_universe(read_landed(spark, data_dir, "price_bars"), universes)
     current = cut_lineage(spark, B.latest_bars(price_bars), "current_bars")
     choice = cut_lineage(spark, B.series_choice(price_bars), "series_choice")
     state = None
-    for i in range(months):
-        year, month = 2024 + (6 + i) // 12, (6 + i) % 12 + 1
-        params = DEFAULT_RUN.at(dt.date(year, month, 1))
-        universe = universe_table(screens, params.run_ts, params.k)
-        bars = restrict_to_universe(current, universe)
+    for i, params in enumerate(runs):
+        bars = restrict_to_universe(current, universes.where(F.col("as_of") == F.lit(params.as_of)))
         start, end = B.lookback_range(params.as_of, params.lookback_days)
         rows = B.returns_from_current(bars, choice, "month", start, end)
         batch = add_audit_columns(rows, params.run_ts).select(*spec.names)
@@ -477,6 +484,14 @@ def align_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.align_with_index(_monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, True), BENCHMARK_INDEX)
 
 
+def align_daily_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's daily returns beside the benchmark's return of the same date."""
+    index = I.daily_index_returns(
+        read_landed(spark, data_dir, "index_bars"), read_landed(spark, data_dir, "index_catalogue"), None, None
+    )
+    return A.align_with_index(daily_returns(spark, data_dir), index, BENCHMARK_INDEX)
+
+
 def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's monthly return in excess of the benchmark, over all history."""
     return A.excess_returns(all_monthly_returns(spark, data_dir), _benchmark_monthly(spark, data_dir, False), BENCHMARK_INDEX)
@@ -500,6 +515,11 @@ def bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.bar_anomalies(latest_bars(spark, data_dir))
 
 
+def price_bar_gaps_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days of its exchange that are missing from each symbol's daily series."""
+    return R.trading_day_gaps(read_landed(spark, data_dir, "price_bars"), read_landed(spark, data_dir, "exchange_calendar"))
+
+
 def bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock bars corrected after landing, with the first and current close."""
     return A.bar_corrections(read_landed(spark, data_dir, "price_bars"))
@@ -562,6 +582,20 @@ def universe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.universe_changes(ranked_history(screens), responses)
 
 
+def universe_turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the most-active universe replaced from one month to the next."""
+    return R.universe_turnover(most_active_history(spark, data_dir))
+
+
+def universe_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly performance of the most active stocks, chosen only from what was known before."""
+    return R.universe_backtest(
+        most_active_history(spark, data_dir),
+        read_landed(spark, data_dir, "quote_screens"),
+        all_monthly_returns(spark, data_dir),
+    )
+
+
 # ------------------------------------------------------------------ company reports
 
 
@@ -569,8 +603,8 @@ def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each universe quote joined one-to-one with its company tables."""
     inputs = _inputs(spark, data_dir, None)
     quotes = build_active_quotes(inputs)
-    tables = C.company_tables(inputs.company_docs, inputs.params.run_ts, universe=quotes)["tables"]
-    return star.company_overview(quotes, tables)
+    companies = C.latest_values(inputs.company_docs, star.OVERVIEW_TABLES, inputs.params.run_ts, quotes)
+    return star.company_overview(quotes, companies)
 
 
 def quote_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -583,29 +617,47 @@ def quote_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_dividend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe quote with the dividend events that its documents had reported by the run."""
+    inputs = _inputs(spark, data_dir, None)
+    quotes = build_active_quotes(inputs)
+    known = inputs.company_docs.where(F.col("fetched_at") <= F.lit(inputs.params.run_ts))
+    return star.company_history(
+        quotes,
+        C.dividend_events(restrict_to_universe(known, quotes)),
+        ["symbol", "short_name", "market_cap"],
+        ["ex_dividend_at", "dividend_rate", "payout_ratio"],
+    )
+
+
+def _company_values(spark: SparkSession, data_dir: str, tables: list[str]) -> DataFrame:
+    return C.latest_values(read_landed(spark, data_dir, "company_docs"), tables, DEFAULT_RUN.run_ts)
+
+
 def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector: companies and totals from the latest valid documents."""
-    return A.sector_summary(
-        _company_table(spark, data_dir, "company_profile"), _company_table(spark, data_dir, "company_financials")
-    )
+    return A.sector_summary(_company_values(spark, data_dir, ["company_profile", "company_financials"]))
 
 
 def valuation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies ranked within their sector by trailing P/E, cheapest first."""
-    return A.valuation_ranking(
-        _company_table(spark, data_dir, "company_valuation"), _company_table(spark, data_dir, "company_profile")
-    )
+    return A.valuation_ranking(_company_values(spark, data_dir, ["company_profile", "company_valuation"]))
+
+
+def _stored_values(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Every valid document's values, written once because the replays read them several times."""
+    return cut_lineage(spark, C.document_values(read_landed(spark, data_dir, "company_docs"), table), "document_values")
 
 
 def company_state_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """company_profile as if every valid document had been upserted in fetch order."""
-    values = C.document_values(read_landed(spark, data_dir, "company_docs"), "company_profile")
+    values = _stored_values(spark, data_dir, "company_profile")
     return A.replay_upserts(values, C.value_columns("company_profile"))
 
 
 def company_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of company_financials values per symbol."""
-    values = C.document_values(read_landed(spark, data_dir, "company_docs"), "company_financials")
+    values = _stored_values(spark, data_dir, "company_financials")
     return A.change_log(values, C.value_columns("company_financials"))
 
 

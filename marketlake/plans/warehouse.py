@@ -1,7 +1,7 @@
 """Warehouse refresh: stage the run's eight tables, check them, merge each one.
 
-Each table is merged on its own: a table whose staged rows hold a key twice is
-not merged (the new snapshot keeps the previous table unchanged and the report
+Each table is merged on its own: a table whose staged rows hold a key twice or break
+a NOT NULL rule or length limit is not merged (the new snapshot keeps the previous table unchanged and the report
 says 'failed'), while the other tables go ahead. All eight tables share one
 ``run_ts``. Only per-table action counts return to the driver.
 """
@@ -42,19 +42,27 @@ def for_each_table(fn, items: list) -> list:
         return list(pool.map(fn, items))
 
 
-def stage_run(spark: SparkSession, data_dir: str, params: RunParams, root: str) -> dict[str, DataFrame]:
+def stage_run(
+    spark: SparkSession, data_dir: str, params: RunParams, root: str, seen: dict[str, Observation] | None = None
+) -> dict[str, DataFrame]:
     """Build and stage the eight tables of one run; inputs landed after the run are ignored.
 
     The universe is staged first and the other tables are built from the staged
     copy, so it is computed once; the remaining seven are written concurrently.
+    ``seen`` holds an observation per table (see ``write_staging``).
     """
+    seen = seen or {}
+
+    def stage(item: tuple[str, DataFrame]) -> DataFrame:
+        return W.write_staging(item[1], root, WAREHOUSE_TABLES[item[0]], seen.get(item[0]))
+
     inputs = Inputs(spark, data_dir, replace(params, landed_cutoff=True))
-    universe = W.write_staging(build_active_quotes(inputs), root, WAREHOUSE_TABLES["active_quotes"])
+    universe = stage(("active_quotes", build_active_quotes(inputs)))
     company = build_company_tables(inputs, universe, persist=True)
     tables = {"monthly_returns": build_monthly_returns(inputs, universe)}
     tables.update(company["tables"])
     tables["index_returns"] = build_index_returns(inputs)
-    staged = for_each_table(lambda item: W.write_staging(item[1], root, WAREHOUSE_TABLES[item[0]]), list(tables.items()))
+    staged = for_each_table(stage, list(tables.items()))
     company["parsed"].unpersist()
     return {"active_quotes": universe, **dict(zip(tables, staged))}
 
@@ -70,8 +78,8 @@ def merge_staged(
     """Merge every staged table into the previous snapshot, writing a new snapshot.
 
     Before merging, each table's NOT NULL, length-limit and duplicate-key
-    findings are written to ``<root>/checks/<snapshot>/<table>``; a table holding
-    a key twice is not merged. Returns (table_name, action, rows) for every table and action.
+    findings are written to ``<root>/checks/<snapshot>/<table>``; a table with
+    any finding is not merged. Returns (table_name, action, rows) for every table and action.
     """
 
     def merge_one(item: tuple[str, DataFrame]) -> list[tuple[str, str, int]]:
@@ -84,16 +92,16 @@ def merge_staged(
             else W.empty_table(spark, spec)
         )
         out_path = W.snapshot_path(root, snapshot, name)
-        # Findings of all checks are written in one job; the number of duplicated
-        # keys is observed while they are written, so the decision costs no extra pass.
+        # Findings of all checks are written in one job; their number is
+        # observed while they are written, so the decision costs no extra pass.
         checked = Observation(f"checks-{name}")
         findings = constraint_violations(staged_df, spec).unionByName(
             duplicate_key_findings(staged_df, spec, null_keys_match)
         )
-        findings.observe(checked, F.count(F.when(F.col("rule") == "duplicate_key", 1)).alias("duplicates")).write.mode(
+        findings.observe(checked, F.count(F.lit(1)).alias("findings")).write.mode(
             "errorifexists"
         ).parquet(f"{root}/checks/{snapshot}/{name}")
-        if checked.get["duplicates"] > 0:
+        if checked.get["findings"] > 0:
             W.write_warehouse_table(prev, out_path, spec)
             counts = {"failed": staged_df.count()}
         else:
@@ -145,3 +153,50 @@ def duplicate_key_report(staged: dict[str, DataFrame]) -> DataFrame:
 def constraint_report(staged: dict[str, DataFrame]) -> DataFrame:
     """NOT NULL and length-limit findings of every staged table, in one frame."""
     return union_series([constraint_violations(df, WAREHOUSE_TABLES[name]) for name, df in staged.items()])
+
+
+LAYERS = ("staging", "warehouse")
+
+
+def _data_dictionary(spark: SparkSession, layer: str, table: str) -> DataFrame:
+    """One row per column of a published table, from one pass over it."""
+    columns = spark.catalog.listColumns(f"{layer}.{table}")
+    rows = spark.table(f"{layer}.{table}").agg(
+        F.count(F.lit(1)).alias("rows"), F.array(*[F.count(F.col(c.name)) for c in columns]).alias("filled")
+    )
+    described = F.array(
+        *[
+            F.struct(
+                F.lit(at + 1).alias("position"),
+                F.lit(c.name).alias("column_name"),
+                F.lit(c.dataType).alias("data_type"),
+                F.lit(c.description).alias("comment"),
+                F.col("filled")[at].alias("filled"),
+            )
+            for at, c in enumerate(columns)
+        ]
+    )
+    return rows.select("rows", F.explode(described).alias("c")).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "c.position", "c.column_name", "c.data_type",
+        "c.comment", F.col("rows").alias("table_rows"), "c.filled",
+    )
+
+
+def publish(spark: SparkSession, root: str, snapshot: str) -> DataFrame:
+    """Make a refresh's tables readable as ``staging.<table>`` and ``warehouse.<table>``.
+
+    The names are views with commented columns that point to the refresh's own folders, so
+    publishing the next refresh replaces what the names show and deletes no files. Returns
+    the data dictionary of both layers.
+    """
+    entries = []
+    for layer in LAYERS:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        for name, spec in WAREHOUSE_TABLES.items():
+            path = W.staging_path(root, name) if layer == "staging" else W.snapshot_path(root, snapshot, name)
+            comments = [c.comment.replace("\\", "\\\\").replace("'", "\\'") for c in spec.columns]
+            columns = ", ".join(f"`{c}` COMMENT '{text}'" for c, text in zip(spec.names, comments, strict=True))
+            names = ", ".join(f"`{c}`" for c in spec.names)
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} ({columns}) AS SELECT {names} FROM parquet.`{path}`")
+            entries.append(_data_dictionary(spark, layer, name))
+    return union_series(entries)

@@ -57,6 +57,7 @@ INDEX_BARS = struct(
     "close double, adj_close double, volume double, landed_at timestamp"
 )
 INDEX_CATALOGUE = struct("index_code string, index_name string")
+EXCHANGE_CALENDAR = struct("exchange_suffix string, calendar_date date, is_open boolean")
 
 LANDED = {
     "price_bars": PRICE_BARS,
@@ -64,6 +65,7 @@ LANDED = {
     "company_docs": COMPANY_DOCS,
     "index_bars": INDEX_BARS,
     "index_catalogue": INDEX_CATALOGUE,
+    "exchange_calendar": EXCHANGE_CALENDAR,
 }
 
 # Key of one landed bar version.

@@ -12,9 +12,10 @@ Columns are written with their declared comments as metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.operators.quality import conform_schema
+from marketlake.operators.quality import cast_failures, conform_schema
 from marketlake.schemas import TableSpec
 
 
@@ -28,9 +29,16 @@ def snapshot_path(root: str, snapshot: str, table: str) -> str:
     return f"{root}/snapshots/{snapshot}/{table}"
 
 
-def write_staging(df: DataFrame, root: str, spec: TableSpec) -> DataFrame:
-    """Replace the staging table with this run's rows; return the staged rows as read back."""
+def write_staging(df: DataFrame, root: str, spec: TableSpec, seen: Observation | None = None) -> DataFrame:
+    """Replace the staging table with this run's rows; return the staged rows as read back.
+
+    ``seen`` receives, from the same pass, the ``rows`` and ``cast_failures`` (values that
+    became NULL because they do not convert to the declared type).
+    """
     path = staging_path(root, spec.name)
+    if seen is not None:
+        failures = F.coalesce(cast_failures(df, spec), F.lit(0))
+        df = df.observe(seen, F.count(F.lit(1)).alias("rows"), failures.alias("cast_failures"))
     conform_schema(df, spec).write.mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, spec)
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-LANDED_TABLES = ["price_bars", "quote_screens", "company_docs", "index_bars", "index_catalogue"]
+LANDED_TABLES = ["price_bars", "quote_screens", "company_docs", "index_bars", "index_catalogue", "exchange_calendar"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

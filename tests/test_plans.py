@@ -58,3 +58,16 @@ def test_documents_are_parsed_once_per_schema(spark, check_dir):
         plan = _plan(df)
         # Text, numbers and booleans; objects and lists where brackets occur; one object in all.
         assert 0 < plan.count("from_json(") <= 6, name
+
+
+def test_whole_history_reads_the_bars_once(spark, check_dir):
+    assert _plan(jobs.all_monthly_returns(spark, check_dir)).count("FileScan parquet") == 1
+
+
+def test_company_reports_parse_each_document_once(spark, check_dir):
+    for job in (jobs.company_overview, jobs.sector_summary, jobs.valuation_ranking):
+        plan = _plan(job(spark, check_dir))
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "company_docs" in line]
+        assert sum("payload" in line.split("Batched")[0] for line in scans) == 1, job.__name__
+    for job in (jobs.company_change_log, jobs.company_state_replay):
+        assert "from_json(" not in _plan(job(spark, check_dir)), job.__name__

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlake.operators import merge as M
@@ -77,3 +78,41 @@ def test_quarantine_rows_splits_without_loss(spark):
     good, bad = quarantine_rows(df, {"null": F.col("v").isNull(), "nan": F.isnan("v"), "negative": F.col("v") < 0})
     assert sorted(r.id for r in good.collect()) == [1]
     assert {r.id: r.reasons for r in bad.collect()} == {2: ["null"], 3: ["nan"], 4: ["negative"]}
+
+
+def test_a_text_over_its_limit_or_a_missing_stamp_fails_only_that_table(spark, small_dir):
+    root = new_run_dir(spark, "test-limits")
+    staged = WH.stage_run(spark, small_dir, RUN_B, root)
+    rows = {name: df.count() for name, df in staged.items()}
+    profile, monthly = staged["company_profile"], staged["monthly_returns"]
+    staged["company_profile"] = profile.withColumn("sector", F.repeat(F.lit("x"), 10_000))
+    staged["monthly_returns"] = monthly.withColumn("load_date", F.lit(None).cast("string"))
+    report = _counts(WH.merge_staged(spark, staged, root, None, "s"))
+    for table in ("company_profile", "monthly_returns"):
+        assert report[(table, "failed")] == rows[table] and report[(table, "inserted")] == 0
+    assert report[("index_returns", "inserted")] == rows["index_returns"]
+
+
+def test_published_tables_have_names_comments_and_counts(spark, small_dir):
+    root = new_run_dir(spark, "test-publish")
+    for run, snapshot in ((RUN_A, "a"), (RUN_B, "b")):
+        WH.refresh(spark, small_dir, run, root, "a" if snapshot == "b" else None, snapshot)
+        entries = WH.publish(spark, root, snapshot).collect()
+    assert len(entries) == 2 * sum(len(spec.columns) for spec in WAREHOUSE_TABLES.values())
+    for e in entries:
+        column = WAREHOUSE_TABLES[e.table_name].columns[e.position - 1]
+        assert (e.column_name, e.data_type, e.comment) == (column.name, column.dtype, column.comment)
+        assert e.filled <= e.table_rows == spark.table(f"{e.layer}.{e.table_name}").count()
+    stamps = spark.table("staging.active_quotes").select("ingested_at").distinct().collect()
+    assert len(stamps) == 1
+
+
+def test_staged_columns_keep_their_comments_and_count_what_does_not_convert(spark):
+    root, spec = new_run_dir(spark, "test-conform"), WAREHOUSE_TABLES["company_valuation"]
+    seen = Observation("conform")
+    df = spark.createDataFrame([("A", "1.5"), ("B", "cheap"), ("C", None)], "symbol string, trailing_pe string")
+    staged = W.write_staging(df, root, spec, seen)
+    assert seen.get == {"rows": 3, "cast_failures": 1}
+    assert staged.columns == spec.names and staged.where("trailing_pe = 1.5").count() == 1
+    stored = spark.read.parquet(W.staging_path(root, spec.name)).schema
+    assert [f.metadata["comment"] for f in stored] == [c.comment for c in spec.columns]
