@@ -152,7 +152,6 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
     )
     parsed = cut_lineage(spark, parsed.withColumn("row", F.monotonically_increasing_id()), "blocks")
     elements = parsed.select(
-        "row",
         "host",
         F.xxhash64("blocks").alias("page"),
         F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("element"),
@@ -164,13 +163,23 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
     )
+    # Where a page marks its article, its texts seldom lie in an element that could be
+    # template. Only pages with texts that do are shuffled.
+    doubtful = F.array_distinct(F.flatten(F.filter("blocks", lambda b: b["text"].isNotNull())["within"]))
+    unsure = parsed.where(F.size(doubtful) > 0)
     repeated = (
-        elements.join(template, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("template"))
+        unsure.select("row", "host", F.explode(doubtful).alias("element"))
+        .join(template, ["host", "element"])
+        .groupBy("row")
+        .agg(F.collect_set("element").alias("template"))
     )
     kept = F.filter(
         "blocks",
         lambda b: b["text"].isNotNull() & ~F.coalesce(F.arrays_overlap(b["within"], "template"), F.lit(False)),
     )
-    return parsed.join(repeated, "row", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text")
+    sure = parsed.where(F.size(doubtful) == 0).withColumn("template", F.lit(None).cast("array<long>"))
+    return (
+        unsure.join(repeated, "row", "left")
+        .unionByName(sure)
+        .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
     )
