@@ -17,7 +17,7 @@ from marketlake.llm.bloom import bloom_filter, with_possible_hit
 MASKS = ("111011011011", "110111101101", "101101110111")
 SPAN = 12
 SHORTEST_OVERLAP = 13
-AGREEMENT = 0.8
+AGREEMENT = 80  # percent of the words of an overlap
 
 
 def _word_hashes(text: Column) -> Column:
@@ -47,6 +47,37 @@ def _seeds(rows: DataFrame, row_id: str, position: str) -> DataFrame:
     )
 
 
+def _longest_overlap(equal: Column) -> Column:
+    """``overlap_words, equal_words`` of the longest stretch in which enough words agree.
+
+    ``equal`` holds the positions of agreeing words in order. A stretch begins and ends
+    with one; what lies outside it does not count against it.
+    """
+    # With k earlier agreeing words, a word's level is 100 k - 80 position. A stretch
+    # agrees enough if its last level is at most 20 below its first, so the longest one
+    # begins where the level is lower than ever before.
+    start = "struct<level: bigint, at: int, k: int>"
+    overlap = "struct<overlap_words: int, equal_words: int>"
+
+    def step(state: Column, at: Column) -> Column:
+        k = state["k"]
+        level = k.cast("long") * 100 - at.cast("long") * AGREEMENT
+        own = F.struct(level.alias("level"), at.alias("at"), k.alias("k"))
+        lowest = F.size(state["starts"]) == 0
+        lowest = lowest | (level < F.try_element_at(state["starts"], F.lit(-1))["level"])
+        starts = F.when(lowest, F.concat(state["starts"], F.array(own))).otherwise(state["starts"])
+        first = F.filter(starts, lambda s: s["level"] <= level + (100 - AGREEMENT))[0]
+        found = F.struct((at - first["at"] + 1).alias("overlap_words"), (k - first["k"] + 1).alias("equal_words"))
+        return F.struct((k + 1).alias("k"), starts.alias("starts"), F.greatest(state["best"], found).alias("best"))
+
+    none = F.struct(
+        F.lit(0).alias("k"),
+        F.array().cast(f"array<{start}>").alias("starts"),
+        F.struct(F.lit(0).alias("overlap_words"), F.lit(0).alias("equal_words")).cast(overlap).alias("best"),
+    )
+    return F.aggregate(equal, none, step, lambda state: state["best"])
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, overlap_words, equal_words``.
 
@@ -68,9 +99,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at", "mask"
     )
     aligned = hits.groupBy("doc_id", "item_id", "shift").agg(
-        F.min("item_at").alias("first"),
-        F.max("item_at").alias("last"),
-        F.collect_set(F.struct("item_at", "mask")).alias("found"),
+        F.collect_set(F.struct("item_at", "mask")).alias("found")
     )
     equal = F.array_distinct(
         F.flatten(F.transform("found", lambda f: F.transform(offsets[f["mask"]], lambda i: i + f["item_at"])))
@@ -79,13 +108,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.max(F.size(_word_hashes(F.col("text")))).alias("item_words")
     )
     return (
-        aligned.select(
-            "doc_id",
-            "item_id",
-            (F.col("last") - F.col("first") + SPAN).alias("overlap_words"),
-            F.size(equal).alias("equal_words"),
-        )
-        .where(F.col("equal_words") >= AGREEMENT * F.col("overlap_words"))
+        aligned.select("doc_id", "item_id", _longest_overlap(F.array_sort(equal)).alias("overlap"))
+        .select("doc_id", "item_id", "overlap.*")
         .join(lengths, "item_id")
         .where(F.col("overlap_words") >= F.least(F.lit(SHORTEST_OVERLAP), "item_words"))
         .groupBy("doc_id", "item_id")

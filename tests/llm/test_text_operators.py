@@ -132,3 +132,13 @@ def test_benchmark_passages(spark):
     assert 24 <= found[1].equal_words <= 27 and found[1].equal_words < found[1].overlap_words <= 30
     assert {r.doc_id for r in without_benchmark(documents, benchmark).collect()} == {2, 3, 5, 8, 9}
     assert benchmark_overlaps(documents, benchmark.limit(0)).count() == 0
+
+
+def test_separate_passages_of_one_item(spark):
+    item = [f"w{n}" for n in range(100)]
+    gap = [f"x{n}" for n in range(40)]
+    texts = {0: item[:30] + gap + item[70:], 1: item[:14] + gap[:10] + item[24:39], 2: item[:9] + gap[:20] + item[29:38]}
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.overlap_words, r.equal_words) for r in benchmark_overlaps(documents, benchmark).collect()}
+    assert found == {0: (30, 30), 1: (15, 15)}
