@@ -1,9 +1,9 @@
 """Find benchmark passages in documents, also where some of their words were changed.
 
-Every run of twelve words is hashed under three masks that each skip some of the
-words, so a changed word spoils only the hashes that look at it. Equal hashes of a
-document and a benchmark item at one alignment prove which words agree; the passage
-counts as found when these cover enough of the overlap.
+Short runs of words are hashed under two masks, one of which skips a word. However the
+changed words lie, a passage that agrees in 80 % of its words keeps a run that one of
+the masks finds. Equal hashes only say where a document and a benchmark item may
+overlap; there all their words are compared.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.bloom import bloom_filter, with_possible_hit
+from marketlake.runtime import cut_lineage
 
-# Words looked at (1) and skipped (0); together the masks skip most positions.
-MASKS = ("111011011011", "110111101101", "101101110111")
-SPAN = 12
+# Words looked at (1) and skipped (0).
+MASKS = ("11111", "111011")
+SHORTEST_ITEM = 12
 SHORTEST_OVERLAP = 13
 AGREEMENT = 80  # percent of the words of an overlap
 
@@ -27,24 +28,17 @@ def _word_hashes(text: Column) -> Column:
 
 
 def _seeds(rows: DataFrame, row_id: str, position: str) -> DataFrame:
-    """``row_id, position, mask, seed`` for each run of words and mask."""
-    hashed = rows.where(F.col("text").isNotNull()).select(row_id, _word_hashes(F.col("text")).alias("w"))
-    runs = hashed.where(F.size("w") >= SPAN).select(
-        row_id, "w", F.explode(F.sequence(F.lit(0), F.size("w") - SPAN)).alias(position)
-    )
+    """``row_id, position, seed`` for each run of ``words`` and mask."""
+    runs = rows.select(row_id, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias(position))
     at = F.col(position)
     seeds = [
-        F.struct(
-            F.lit(number).alias("mask"),
-            F.xxhash64(
-                F.lit(number), *(F.col("w")[at + i] for i, looked_at in enumerate(mask) if looked_at == "1")
-            ).alias("seed"),
+        F.when(
+            at + len(mask) <= F.size("words"),
+            F.xxhash64(F.lit(number), *(F.get("words", at + i) for i, looked_at in enumerate(mask) if looked_at == "1")),
         )
         for number, mask in enumerate(MASKS)
     ]
-    return runs.select(row_id, position, F.explode(F.array(*seeds)).alias("s")).select(
-        row_id, position, "s.mask", "s.seed"
-    )
+    return runs.select(row_id, position, F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def _longest_overlap(equal: Column) -> Column:
@@ -78,47 +72,60 @@ def _longest_overlap(equal: Column) -> Column:
     return F.aggregate(equal, none, step, lambda state: state["best"])
 
 
+def _compared(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, text_key, item_id, overlap`` for each document and item found in it.
+
+    Texts and items go by hashes of their content, so missing or repeated ids do no
+    harm. Equal hashes of different texts would only cost a comparison.
+    """
+    items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("words"))
+    items = items.where(F.size("words") >= SHORTEST_ITEM).withColumn("item_key", F.xxhash64("words"))
+    texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    item_seeds = _seeds(items.dropDuplicates(["item_key"]), "item_key", "item_at")
+    seeds = _seeds(texts.select("text_key", _word_hashes(F.col("text")).alias("words")), "text_key", "doc_at")
+    possible = with_possible_hit(seeds, "seed", bloom_filter(item_seeds, "seed"), hits_only=True)
+    hits = possible.join(item_seeds, "seed").select(
+        "text_key", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift")
+    )
+    hits = cut_lineage(documents.sparkSession, hits.distinct(), "alignments")
+    aligned = hits.groupBy("text_key", "item_key").agg(F.collect_list("shift").alias("shifts"))
+
+    # Only texts that have a hit are shuffled.
+    hit_texts = with_possible_hit(texts, "text_key", bloom_filter(hits, "text_key"), hits_only=True)
+    pairs = (
+        hit_texts.select("doc_id", "text_key", _word_hashes(F.col("text")).alias("doc_words"))
+        .join(aligned, "text_key")
+        .join(items.withColumnRenamed("words", "item_words"), "item_key")
+    )
+
+    def overlap(shift: Column) -> Column:
+        first = F.greatest(F.lit(0), -shift)
+        last = F.least(F.size("item_words"), F.size("doc_words") - shift) - 1
+        return _longest_overlap(
+            F.filter(F.sequence(first, last), lambda at: F.get("item_words", at) == F.get("doc_words", at + shift))
+        )
+
+    return (
+        pairs.withColumn("overlap", F.array_max(F.transform("shifts", overlap)))
+        .where(F.col("overlap.overlap_words") >= F.least(F.lit(SHORTEST_OVERLAP), F.size("item_words")))
+        .select("doc_id", "text_key", "item_id", "overlap")
+    )
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, overlap_words, equal_words``.
 
     Takes ``documents (doc_id, text)`` and ``benchmark (item_id, text)``. An item is
     found where at least 13 aligned words overlap (all twelve for an item of twelve) and
-    80 % of them are proven equal. Null texts and items of fewer than twelve words match
+    80 % of them are equal. Null texts and items of fewer than twelve words match
     nothing. Each document and item appear once, with their longest overlap; clean
     documents do not appear. Rows with equal ids count as one document.
     """
-    items = _seeds(benchmark.select("item_id", "text"), "item_id", "item_at")
-    bloom = bloom_filter(items, "seed")
-    possible = with_possible_hit(
-        _seeds(documents.select("doc_id", "text"), "doc_id", "doc_at"), "seed", bloom, hits_only=True
-    )
-    offsets = F.array(
-        *(F.array(*(F.lit(i) for i, looked_at in enumerate(mask) if looked_at == "1")) for mask in MASKS)
-    )
-    hits = possible.join(items, ["mask", "seed"]).select(
-        "doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at", "mask"
-    )
-    aligned = hits.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set(F.struct("item_at", "mask")).alias("found")
-    )
-    equal = F.array_distinct(
-        F.flatten(F.transform("found", lambda f: F.transform(offsets[f["mask"]], lambda i: i + f["item_at"])))
-    )
-    lengths = benchmark.where(F.col("text").isNotNull()).groupBy("item_id").agg(
-        F.max(F.size(_word_hashes(F.col("text")))).alias("item_words")
-    )
-    return (
-        aligned.select("doc_id", "item_id", _longest_overlap(F.array_sort(equal)).alias("overlap"))
-        .select("doc_id", "item_id", "overlap.*")
-        .join(lengths, "item_id")
-        .where(F.col("overlap_words") >= F.least(F.lit(SHORTEST_OVERLAP), "item_words"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("overlap_words", "equal_words")).alias("best"))
-        .select("doc_id", "item_id", "best.*")
-    )
+    found = _compared(documents, benchmark).groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
+    return found.select("doc_id", "item_id", "overlap.*")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    found = benchmark_overlaps(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    found = _compared(documents, benchmark).select("text_key").distinct()
+    return documents.join(found, F.xxhash64(documents["text"]) == found["text_key"], "left_anti")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from marketlake.llm.contamination import benchmark_overlaps, without_benchmark
+from marketlake.llm.contamination import MASKS, benchmark_overlaps, without_benchmark
 from marketlake.llm.language import codewords, predict_languages, train_languages
 from marketlake.llm.main_text import main_texts
 from marketlake.llm.personal_data import personal_data, plain_spans, redact, spans_text
@@ -127,9 +128,8 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string")
     found = {r.doc_id: r for r in benchmark_overlaps(documents, benchmark).collect()}
     assert set(found) == {0, 1, 4} and {r.item_id for r in found.values()} == {1}
-    assert (found[0].overlap_words, found[0].equal_words) == (30, 30)
-    # Ends of a passage near a changed word can lie outside all hits.
-    assert 24 <= found[1].equal_words <= 27 and found[1].equal_words < found[1].overlap_words <= 30
+    assert (found[0].overlap_words, found[0].equal_words, found[1].overlap_words) == (30, 30, 30)
+    assert found[1].equal_words == 27
     assert {r.doc_id for r in without_benchmark(documents, benchmark).collect()} == {2, 3, 5, 8, 9}
     assert benchmark_overlaps(documents, benchmark.limit(0)).count() == 0
 
@@ -142,3 +142,28 @@ def test_separate_passages_of_one_item(spark):
     benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
     found = {r.doc_id: (r.overlap_words, r.equal_words) for r in benchmark_overlaps(documents, benchmark).collect()}
     assert found == {0: (30, 30), 1: (15, 15)}
+
+
+def test_passages_with_changed_words(spark):
+    # Every way to change two of 13 words, and some to change three of 20 and 15 of 100.
+    rnd = random.Random(3)
+    changes = [(13, c) for c in combinations(range(13), 2)]
+    changes += [(n, rnd.sample(range(n), k)) for n, k in ((20, 3), (20, 4), (100, 15)) for _ in range(40)]
+    texts = [" ".join(f"new{i}" if i in c else f"w{n}x{i}" for i in range(n)) for n, c in changes]
+    # A changed word at either end is not part of the overlap.
+    inner = [i for i, (n, c) in enumerate(changes) if n > 13 or not {0, 12} & set(c)]
+    documents = spark.createDataFrame([(i, f"before {texts[i]} after") for i in inner], "doc_id long, text string")
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in (13, 20, 100)]
+    found = benchmark_overlaps(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    found = {r.doc_id: (r.overlap_words, r.equal_words) for r in found}
+    assert set(found) == set(inner)
+    for i in inner:
+        kept = sorted(set(range(changes[i][0])) - set(changes[i][1]))
+        assert found[i] == (kept[-1] - kept[0] + 1, len(kept))
+
+
+def test_masks_find_every_allowed_change():
+    # Longer passages hold a shorter one that agrees as well.
+    for n in range(12, 26):
+        runs = [sum(1 << (at + i) for i, c in enumerate(mask) if c == "1") for mask in MASKS for at in range(n - len(mask) + 1)]
+        assert all(any(not run & changed for run in runs) for changed in (sum(1 << i for i in c) for c in combinations(range(n), n // 5)))
