@@ -3,13 +3,15 @@
 Every element that holds text is hashed with all it contains. Spark counts on how many
 different pages of a host each hash occurs; elements found on many are the site's
 template and go. Elements that say what they are (menus, adverts, forms, comments) go
-as well, since a host with few pages shows no repetition. Paragraphs of an article stay
+as well, since a host with few pages shows no repetition. A name or form says nothing
+where it holds the article or most of the text, as layout wrappers do. Paragraphs of an article stay
 even if they recur: they are quotations, not template.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -30,7 +32,7 @@ CONTAINERS = frozenset(
     " figure fieldset details dialog script style noscript template select textarea button iframe object svg title".split()
 )
 NEVER_TEXT = frozenset(
-    "head script style noscript template nav footer aside form select textarea button iframe object svg dialog".split()
+    "head script style noscript template nav footer aside select textarea button iframe object svg dialog".split()
 )
 # Words in class, id or role that name something other than the article.
 NOT_ARTICLE = re.compile(
@@ -44,26 +46,49 @@ LINE_ENDS = frozenset("br hr img wbr".split())
 
 
 class _Element:
-    __slots__ = ("tag", "marked", "article", "blocks", "digest")
+    __slots__ = ("tag", "marked", "named", "article", "blocks", "digest")
 
-    def __init__(self, tag: str, marked: bool, article: bool):
-        self.tag, self.marked, self.article, self.blocks = tag, marked, article, []
+    def __init__(self, tag: str, marked: bool, named: tuple[int, ...], article: int):
+        self.tag, self.marked, self.named, self.article, self.blocks = tag, marked, named, article, []
         self.digest = blake2b(tag.encode(), digest_size=8)
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks as [text, in article, marked as other than text, hashes]."""
+    """Collects a page's blocks as [text, in article, marked as other than text, hashes].
+
+    "In article" is 2 inside <article>, 1 elsewhere inside <main>, else 0.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open = [_Element("", False, False)]
+        self.names: list[set[str]] = []  # of each element whose name says that it is no article
+        self.block_names: list[tuple[int, ...]] = []  # those around each block, by number
+        self.open = [_Element("", False, (), 0)]
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self.end_block()
         while len(self.open) > 1:
             self.end_element()
+        self.mark_named()
+
+    def mark_named(self) -> None:
+        """Mark blocks in elements with telling names, except where these hold most of the text."""
+        rows = [(len(b[0]), b[1], names) for b, names in zip(self.blocks, self.block_names) if not b[2]]
+        level = max((article for _, article, _ in rows), default=0)
+        rows = [(size, names) for size, article, names in rows if article == level]
+        half = sum(size for size, _ in rows) / 2
+        held, together = Counter(), Counter()
+        for size, names in rows:
+            held.update(dict.fromkeys(names, size))
+        telling = {n for n in range(len(self.names)) if held[n] <= half}
+        # Some sites give every piece of their text the same such name.
+        for size, names in rows:
+            together.update(dict.fromkeys({word for n in names if n in telling for word in self.names[n]}, size))
+        telling = {n for n in telling if any(together[word] <= half for word in self.names[n])}
+        for block, names in zip(self.blocks, self.block_names):
+            block[2] = block[2] or not telling.isdisjoint(names)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -72,6 +97,7 @@ class PageBlocks(HTMLParser):
             top = self.open[-1]
             block = [text, top.article, top.marked, []]
             self.blocks.append(block)
+            self.block_names.append(top.named)
             top.blocks.append(block)
             top.digest.update(text.encode("utf-8", "surrogatepass") + b"\n")
 
@@ -98,14 +124,14 @@ class PageBlocks(HTMLParser):
             self.end_element()
         parent = self.open[-1]
         names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-        article = parent.article or tag in ("article", "main")
-        marked = (
-            parent.marked
-            or tag in NEVER_TEXT
-            or (tag == "header" and not parent.article)
-            or (tag not in ("html", "body", "article", "main") and bool(names and NOT_ARTICLE.search(names)))
-        )
-        self.open.append(_Element(tag, marked, article))
+        article = max(parent.article, {"article": 2, "main": 1}.get(tag, 0))
+        marked = parent.marked or tag in NEVER_TEXT or (tag == "header" and not parent.article)
+        words = {found[0] for found in NOT_ARTICLE.finditer(names)} | ({"form"} if tag == "form" else set())
+        named = parent.named
+        if words and tag not in ("html", "body", "article", "main"):
+            named += (len(self.names),)
+            self.names.append(words)
+        self.open.append(_Element(tag, marked, named, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in PARAGRAPHS or tag in CONTAINERS:

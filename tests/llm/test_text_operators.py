@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.contamination import MASKS, benchmark_overlaps, without_benchmark
 from marketlake.llm.language import codewords, predict_languages, train_languages
-from marketlake.llm.main_text import main_texts
+from marketlake.llm.main_text import PageBlocks, main_texts
 from marketlake.llm.personal_data import personal_data, plain_spans, redact, spans_text
 from marketlake.llm.url_filter import judge_urls
 
@@ -34,6 +34,23 @@ def test_main_text(spark):
     assert main_texts(spark, rows.limit(0)).count() == 0
 
 
+def test_names_of_layout_wrappers():
+    # Made-up pages whose wrappers carry names of other parts.
+    def text(html):
+        return [text for text, _, marked, _ in PageBlocks(html).blocks if not marked]
+
+    story = "<p>A story that is longer than everything around it.</p>"
+    side = "<div class='sidebar'>Links</div>"
+    kept = ["A story that is longer than everything around it."]
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "comments-open", "elementor-widget"):
+        assert text(f"<div class='{name}'><div>{story}</div>{side}</div>") == kept
+        assert text(f"<div class='{name}'><article>{story}</article>{side}</div><div class='ad'>{story * 3}</div>") == kept
+    assert text(f"<form><div>{story}</div>{side}</form>") == kept
+    assert text(f"<div>{story}</div><form>Your name</form>") == kept
+    assert text("<main>" + f"<div class='elementor-widget'>{story}</div>" * 4 + f"{side}</main>") == kept * 4
+    assert text(f"<main><article>{story}</article><div class='comments'>{story * 5}</div></main>") == kept
+
+
 def test_urls(spark):
     cases = {
         "https://EXAMPLE.org/es/1?x": ("example.org", "/es/1", "example.org/es/", "block"),
