@@ -19,8 +19,14 @@ from marketlake.runtime import cut_lineage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language; fill in missing language labels."""
-    predicted = predict_languages(docs, train_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents in no recognisable language; fill in missing language labels.
+
+    Without any label nothing can be learned; then only texts without a letter go.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
