@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.contamination import without_benchmark
 from marketlake.llm.language import UNKNOWN, predict_languages, train_languages
-from marketlake.llm.near_duplicates import near_duplicates
+from marketlake.llm.near_duplicates import without_near_duplicates
 from marketlake.llm.packing import packed_documents
 from marketlake.llm.personal_data import personal_data, redact
 from marketlake.llm.queries import tokenizer_file
-from marketlake.runtime import cut_lineage
+from marketlake.runtime import cut_lineage, with_row_ids
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_duplicates(spark, docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(spark, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    redacted = redact(docs, personal_data(spark, docs))
+    # Documents may lack an id or share it, so each row's spans go by an id of its own.
+    rows = with_row_ids(spark, docs.withColumnRenamed("doc_id", "own_id")).withColumnRenamed("row_id", "doc_id")
+    redacted = redact(rows, personal_data(spark, rows)).drop("doc_id").withColumnRenamed("own_id", "doc_id")
     return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

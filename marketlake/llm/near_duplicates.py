@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.groups import connected_components, meet_in_blocks, roots, whole_groups
 from marketlake.llm.shingles import SLOTS, mix, shingle_sets, signatures, text_slices
 from marketlake.llm.texts import with_long_texts
-from marketlake.runtime import cut_lineage
+from marketlake.runtime import cut_lineage, with_row_ids
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -142,16 +142,8 @@ def _verified_edges(family_texts: DataFrame, words: int, percent: int) -> DataFr
     return family_texts.select("meeting", "doc_id", "text").mapInPandas(verify, "a long, b long")
 
 
-def near_duplicates(
-    spark: SparkSession, documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT
-) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``documents (doc_id, text)``.
-
-    Two documents are linked if the shared part of their shingle sets is at least
-    ``percent`` of the union; groups follow links through other documents. The smallest
-    doc_id of a group names it and is kept. Null texts and texts without words have an
-    empty set and no links. Doc_ids are expected to be unique and not null.
-    """
+def _groups(spark: SparkSession, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``row_id, n_shingles, component`` for ``documents (doc_id, text)`` whose doc_ids are row ids."""
     prints = cut_lineage(spark, _fingerprints(documents, words), "fingerprints")
     same_set = (
         prints.where("n_shingles > 0").groupBy("set_1", "set_2").agg(F.min("doc_id").alias("representative"))
@@ -170,8 +162,45 @@ def near_duplicates(
         "set_1", "set_2", F.coalesce("component", "representative").alias("component")
     )
     found = result.where("n_shingles > 0").join(component, ["set_1", "set_2"])
-    return (
-        found.unionByName(result.where("n_shingles = 0").withColumn("component", F.col("doc_id")))
-        .select("doc_id", "n_shingles", F.col("component").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.unionByName(result.where("n_shingles = 0").withColumn("component", F.col("doc_id"))).select(
+        F.col("doc_id").alias("row_id"), "n_shingles", "component"
+    )
+
+
+def _row_duplicates(spark: SparkSession, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``row_id, doc_id, n_shingles, component_id, kept`` for each of ``rows (row_id, doc_id, text)``."""
+    groups = _groups(spark, rows.select(F.col("row_id").alias("doc_id"), "text"), words, percent)
+    members = cut_lineage(spark, groups.join(rows.select("row_id", "doc_id"), "row_id"), "members")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = members.groupBy("component").agg(F.min(order).alias("first"))
+    return members.join(first, "component").select(
+        "row_id",
+        "doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        (F.col("row_id") == F.col("first.row_id")).alias("kept"),
     )
+
+
+def near_duplicates(
+    spark: SparkSession, documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for each row of ``documents (doc_id, text)``.
+
+    Two documents are linked if the shared part of their shingle sets is at least
+    ``percent`` of the union; groups follow links through other documents. The smallest
+    doc_id of a group names it, and one row with it is kept. Null texts and texts without
+    words have an empty set and no links. Doc_ids may be null or repeated: every row
+    counts as a document of its own.
+    """
+    rows = with_row_ids(spark, documents.select("doc_id", "text"))
+    return _row_duplicates(spark, rows, words, percent).drop("row_id")
+
+
+def without_near_duplicates(
+    spark: SparkSession, documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns."""
+    rows = with_row_ids(spark, documents)
+    kept = _row_duplicates(spark, rows, words, percent).where("kept").select("row_id")
+    return rows.join(kept, "row_id", "left_semi").select(*documents.columns)

@@ -12,3 +12,17 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(i, t, None, "web", 1) for i, t in enumerate(texts)], COLUMNS)
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
+
+
+def test_missing_and_repeated_ids(spark):
+    # Made-up contacts in texts that lack an id or share one.
+    copied = "one text that landed twice under the same id"
+    texts = [(None, "write to a@b.example soon"), (None, "nothing to hide in this one"), (1, copied), (1, copied)]
+    texts += [(2, "my address is long.name@host.example"), (2, "call +1 555 010 2030 in the morning")]
+    docs = spark.createDataFrame([(i, t, "en", "web", 1) for i, t in texts], COLUMNS)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_personal_data):
+        docs = stage(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [
+        (0, "nothing to hide in this one"), (0, "write to [EMAIL] soon"), (1, copied),
+        (2, "call [PHONE] in the morning"), (2, "my address is [EMAIL]"),
+    ]
