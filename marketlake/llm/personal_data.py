@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from ipaddress import IPv6Address
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,11 +31,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
-# Looser writings: "name (at) host.org", digits without a leading plus sign.
-LOOSE = (
-    ("email", re.compile(r"(?<!\S)[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,63}){1,5}")),
-    ("phone", re.compile(r"(?<![\w+.-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![\w-]|\.[0-9])")),
-)
 NEAR = 80  # characters in which neighbouring words are looked for
 
 Span = tuple[str, int, int]
@@ -74,6 +70,40 @@ def plain_spans(text: str) -> list[Span]:
     return spans
 
 
+def _is_card(found: str) -> bool:
+    return _passes_luhn(NOT_DIGIT.sub("", found))
+
+
+def _is_ip(found: str) -> bool:
+    return all(int(part) <= 255 for part in re.findall("[0-9]+", found))
+
+
+def _is_ipv6(found: str) -> bool:
+    try:
+        return bool(IPv6Address(found))
+    except ValueError:
+        return False
+
+
+# Looser writings: "name (at) host.org", digits without a leading plus sign, card numbers
+# with other separators, "10[.]0[.]0[.]1" and IPv6 addresses.
+LOOSE = (
+    (
+        "email",
+        re.compile(r"(?<!\S)[\w.+-]{1,64} ?[(\[]at[)\]] ?[\w-]{1,63}(?: ?(?:\.|[(\[]dot[)\]]) ?[\w-]{1,63}){1,5}"),
+        bool,
+    ),
+    ("phone", re.compile(r"(?<![\w+.-])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,14}(?![\w-]|\.[0-9])"), bool),
+    ("card", re.compile(r"(?<![\w+.-])[0-9](?:[\s._/:,*\u2010-\u2015-]{0,3}[0-9]){15,18}(?![\w-]|\.[0-9])"), _is_card),
+    (
+        "ip",
+        re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?(?:\.|[(\[{](?:\.|dot)[)\]}]) ?[0-9]{1,3}){3}(?!\w|\.[0-9])", re.IGNORECASE),
+        _is_ip,
+    ),
+    ("ip", re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|(?<=::))(?!\w|:[\w:])"), _is_ipv6),
+)
+
+
 def _contexts(text: str, start: int, end: int) -> list[str]:
     before = text[max(0, start - NEAR) : start].lower().split()[-2:]
     after = text[end : end + NEAR].lower().split()[:1]
@@ -89,9 +119,9 @@ def _mentions(text: str, spans: list[Span]) -> list[dict]:
     """Seeds and candidates with their contexts."""
     loose = [
         (kind, m.start(), m.end())
-        for kind, pattern in LOOSE
+        for kind, pattern, valid in LOOSE
         for m in pattern.finditer(text)
-        if not any(start < m.end() and m.start() < end for _, start, end in spans)
+        if valid(m[0]) and not any(start < m.end() and m.start() < end for _, start, end in spans)
     ]
     return [
         {"kind": kind, "start": a, "end": b, "seed": seed, "value": text[a:b].lower(), "contexts": _contexts(text, a, b)}

@@ -131,6 +131,21 @@ def test_discovered_personal_data_and_redaction(spark):
     assert personal_data(spark, rows.limit(0)).count() == 0
 
 
+def test_unusual_cards_and_addresses(spark):
+    # Made-up numbers: plain forms teach the contexts, the others stand in them.
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "6011 0000 0000 0004"]
+    texts = [f"paid with card {card} today" for card in cards] + [f"login came from 10.0.0.{i} today" for i in range(4)]
+    unusual = {
+        "paid with card 4111.1111.1111.1111 today": "card", "paid with card 4111/1111/1111/1111 today": "card",
+        "paid with card 4111.1111.1111.1112 today": None, "login came from 10[.]0[.]0[.]1 today": "ip",
+        "login came from 10(dot)0(dot)0(dot)1 today": "ip", "login came from 2001:db8::7 today": "ip",
+        "login came from 10[.]0[.]0[.]999 today": None, "the ratio was 2001:db8::8 there": None,
+    }
+    rows = spark.createDataFrame(list(enumerate([*texts, *unusual])), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in personal_data(spark, rows).collect()}
+    assert [found[len(texts) + i] for i in range(len(unusual))] == [[kind] if kind else [] for kind in unusual.values()]
+
+
 def test_benchmark_passages(spark):
     rnd = random.Random(8)
     item = [f"w{n}" for n in range(30)]
