@@ -2,7 +2,8 @@
 
 Every element that holds text is hashed with all it contains. Spark counts on how many
 different pages of a host each hash occurs; elements found on many are the site's
-template and go. Elements that say what they are (menus, adverts, forms, comments) go
+template and go. Pages with the same longest text count once, since an article shown
+under several addresses is no template. Elements that say what they are (menus, adverts, forms, comments) go
 as well, since a host with few pages shows no repetition. A name or form says nothing
 where it holds the article or most of the text, as layout wrappers do. Paragraphs of an article stay
 even if they recur: they are quotations, not template.
@@ -24,7 +25,10 @@ from marketlake.llm.texts import with_long_texts
 from marketlake.llm.url_filter import host_of
 from marketlake.runtime import cut_lineage
 
-TEMPLATE_PAGES = 5  # different pages of a host on which a template element occurs
+TEMPLATE_PAGES = 5  # different pages of a host, with different main contents, on which a template element occurs
+TEMPLATE_SHARE = 0.01  # of the host's pages, at least
+# On so many pages and half of the host, an element is template even if it is each page's longest text.
+WIDESPREAD_PAGES = 20
 
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd figcaption caption td th address".split())
 CONTAINERS = frozenset(
@@ -177,21 +181,35 @@ def main_texts(spark: SparkSession, pages: DataFrame) -> DataFrame:
         f"page_id {id_type}, url string, host string, blocks array<struct<text: string, within: array<long>>>",
     )
     parsed = cut_lineage(spark, parsed.withColumn("row", F.monotonically_increasing_id()), "blocks")
+    page = F.xxhash64("blocks").alias("page")
+    texts = F.filter("blocks", lambda b: b["text"].isNotNull())
+    longest = F.array_max(
+        F.transform(
+            texts, lambda b: F.named_struct(F.lit("chars"), F.length(b["text"]), F.lit("hash"), F.xxhash64(b["text"]))
+        )
+    )
     elements = parsed.select(
         "host",
-        F.xxhash64("blocks").alias("page"),
+        page,
+        longest["hash"].alias("content"),
         F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("element"),
     )
     template = (
-        elements.select("host", "element", "page")
-        .distinct()
+        elements.distinct()
         .groupBy("host", "element")
-        .agg(F.count("*").alias("pages"))
+        .agg(F.count("*").alias("pages"), F.count_distinct("content").alias("contents"))
         .where(F.col("pages") >= TEMPLATE_PAGES)
+        .join(parsed.select("host", page).distinct().groupBy("host").agg(F.count("*").alias("host_pages")), "host")
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+        .where(
+            (F.col("contents") >= TEMPLATE_PAGES)
+            | ((F.col("pages") >= WIDESPREAD_PAGES) & (2 * F.col("pages") >= F.col("host_pages")))
+        )
+        .select("host", "element")
     )
     # Where a page marks its article, its texts seldom lie in an element that could be
     # template. Only pages with texts that do are shuffled.
-    doubtful = F.array_distinct(F.flatten(F.filter("blocks", lambda b: b["text"].isNotNull())["within"]))
+    doubtful = F.array_distinct(F.flatten(texts["within"]))
     unsure = parsed.where(F.size(doubtful) > 0)
     repeated = (
         unsure.select("row", "host", F.explode(doubtful).alias("element"))

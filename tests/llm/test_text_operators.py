@@ -34,6 +34,20 @@ def test_main_text(spark):
     assert main_texts(spark, rows.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up pages: one article under six addresses with other adverts, a notice on every
+    # page of a second site, and a quoted box on few pages of a large third one.
+    story, notice = "<div><p>The whole story, told at length.</div>", "<div>All rights in every text here are reserved.</div>"
+    pages = [("a", f"<div>Offer {i}</div>{story}") for i in range(6)]
+    pages += [("b", f"<div><p>News {i}</div>{notice}") for i in range(20)]
+    pages += [("c", f"<div><p>A long report with the number {i}</div>" + "<div>Quoted</div>" * (i < 5)) for i in range(600)]
+    rows = [(i, f"https://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = {r.page_id: r.text for r in main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Offer {i}\nThe whole story, told at length." for i in range(6))
+    assert all(found[6 + i] == f"News {i}" for i in range(20))
+    assert all(found[26 + i] == f"A long report with the number {i}" + "\nQuoted" * (i < 5) for i in range(600))
+
+
 def test_names_of_layout_wrappers():
     # Made-up pages whose wrappers carry names of other parts.
     def text(html):
