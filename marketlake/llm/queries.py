@@ -16,6 +16,7 @@ from marketlake.llm.personal_data import personal_data, spans_text
 from marketlake.llm.record_files import read_token_files, write_token_files
 from marketlake.llm.token_counts import token_counts
 from marketlake.llm.vector_duplicates import near_duplicate_vectors
+from marketlake.llm.vector_search import nearest_vectors
 from marketlake.runtime import new_run_dir
 
 TOKEN_LIMIT = 512
@@ -95,3 +96,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the passage."""
     return benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(spark, vectors, F.col("vec_id") % 100 == 0)
