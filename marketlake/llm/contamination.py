@@ -16,14 +16,18 @@ from marketlake.runtime import cut_lineage
 
 # Words looked at (1) and skipped (0).
 MASKS = ("11111", "111011")
-SHORTEST_ITEM = 12
+SHORTEST_SEEDED = 5  # words; shorter items only match texts that hold nothing else
+SHORTEST_CHANGED = 12  # words; in shorter items all words must be equal
 SHORTEST_OVERLAP = 13
+# Scripts written without spaces between words; their characters stand for words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 AGREEMENT = 80  # percent of the words of an overlap
 
 
 def _word_hashes(text: Column) -> Column:
     """Hashes of the lower-case words of a text, punctuation aside."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    plain = F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "))
     return F.transform(F.split(plain, " "), lambda word: F.xxhash64(word))
 
 
@@ -79,7 +83,9 @@ def _compared(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     harm. Equal hashes of different texts would only cost a comparison.
     """
     items = benchmark.where("text is not null").select("item_id", _word_hashes(F.col("text")).alias("words"))
-    items = items.where(F.size("words") >= SHORTEST_ITEM).withColumn("item_key", F.xxhash64("words"))
+    items = items.withColumn("item_key", F.xxhash64("words"))
+    short = items.where((F.size("words") < SHORTEST_SEEDED) & (F.element_at("words", 1) != F.xxhash64(F.lit(""))))
+    items = items.where(F.size("words") >= SHORTEST_SEEDED)
     texts = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     item_seeds = _seeds(items.dropDuplicates(["item_key"]), "item_key", "item_at")
     seeds = _seeds(texts.select("text_key", _word_hashes(F.col("text")).alias("words")), "text_key", "doc_at")
@@ -105,11 +111,23 @@ def _compared(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             F.filter(F.sequence(first, last), lambda at: F.get("item_words", at) == F.get("doc_words", at + shift))
         )
 
-    return (
+    size = F.size("item_words")
+    long_enough = F.col("overlap.overlap_words") >= F.least(F.lit(SHORTEST_OVERLAP), size)
+    unchanged = (size >= SHORTEST_CHANGED) | (F.col("overlap.equal_words") == size)
+    found = (
         pairs.withColumn("overlap", F.array_max(F.transform("shifts", overlap)))
-        .where(F.col("overlap.overlap_words") >= F.least(F.lit(SHORTEST_OVERLAP), F.size("item_words")))
+        .where(long_enough & unchanged)
         .select("doc_id", "text_key", "item_id", "overlap")
     )
+    if short.isEmpty():
+        return found
+    whole = texts.select("doc_id", "text_key", F.xxhash64(_word_hashes(F.col("text"))).alias("item_key"))
+    size = F.size("words")
+    return found.unionByName(
+        whole.join(short, "item_key").select(
+            "doc_id", "text_key", "item_id", F.struct(size.alias("overlap_words"), size.alias("equal_words")).alias("overlap")
+        )
+    )
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,8 +135,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Takes ``documents (doc_id, text)`` and ``benchmark (item_id, text)``. An item is
     found where at least 13 aligned words overlap (all twelve for an item of twelve) and
-    80 % of them are equal. Null texts and items of fewer than twelve words match
-    nothing. Each document and item appear once, with their longest overlap; clean
+    80 % of them are equal. Shorter items must occur word for word; those of fewer than
+    five words only match texts that hold nothing else. Null texts and texts without words
+    match nothing. Each document and item appear once, with their longest overlap; clean
     documents do not appear. Rows with equal ids count as one document.
     """
     found = _compared(documents, benchmark).groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))

@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 import re
 import struct
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from marketlake.llm.texts import kept_in_stage
+
 WORD_START = re.compile(r" (?=\S)")
 # Words kept in memory by each Python worker, about 100 MB. Common words come early.
 REMEMBERED_WORDS = 450_000
@@ -109,7 +110,6 @@ class TextEncoder:
             return self._first[first] + b"".join(map(self._later.__getitem__, later))
 
 
-@lru_cache(maxsize=2)
 def text_encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder for each Python process, so that tasks share its words."""
-    return TextEncoder(tokenizer_file)
+    """One encoder for each Python process and stage, so that tasks share its words."""
+    return kept_in_stage(("encoder", tokenizer_file), lambda: TextEncoder(tokenizer_file))

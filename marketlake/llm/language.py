@@ -8,7 +8,6 @@ so a few wrong bits do no harm. A close second marks the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,10 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.shingles import text_slices
-from marketlake.llm.texts import with_long_texts
+from marketlake.llm.texts import free_other_stages, with_long_texts
 
 FEATURES = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6  # share of the belief that the chosen language holds
 
@@ -66,6 +64,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_other_stages()
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
@@ -117,7 +116,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray,
         loss = (np.exp(-answers[:, None, :] * model.codewords) * model.reliability).sum(axis=2)
         belief = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
         belief /= belief.sum(axis=1, keepdims=True)
-        readable = np.array([bool(t and LETTER.search(t)) for t in own])
+        readable = np.array([any(map(str.isalpha, t or "")) for t in own])
         names[part] = np.where(readable, np.array(model.languages, dtype=object)[belief.argmax(axis=1)], UNKNOWN)
         scores[part] = np.where(readable, belief.max(axis=1), 0.0)
     return names, scores
@@ -133,6 +132,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:
+        free_other_stages()
         names, scores = identify(text.where(text.notna(), None).tolist(), shared.value)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 

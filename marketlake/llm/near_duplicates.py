@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.groups import connected_components, meet_in_blocks, roots, whole_groups
 from marketlake.llm.shingles import SLOTS, mix, shingle_sets, signatures, text_slices
-from marketlake.llm.texts import with_long_texts
-from marketlake.runtime import cut_lineage, with_row_ids
+from marketlake.llm.texts import numbered_rows, with_long_texts
+from marketlake.runtime import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -193,14 +193,17 @@ def near_duplicates(
     words have an empty set and no links. Doc_ids may be null or repeated: every row
     counts as a document of its own.
     """
-    rows = with_row_ids(spark, documents.select("doc_id", "text"))
+    rows = numbered_rows(spark, documents.select("doc_id", "text")).select("row_id", "row.*")
     return _row_duplicates(spark, rows, words, percent).drop("row_id")
 
 
 def without_near_duplicates(
     spark: SparkSession, documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
-    """One row of each group of near duplicates, with all its columns."""
-    rows = with_row_ids(spark, documents)
-    kept = _row_duplicates(spark, rows, words, percent).where("kept").select("row_id")
-    return rows.join(kept, "row_id", "left_semi").select(*documents.columns)
+    """One row of each group of near duplicates, with all its columns, whatever their names.
+
+    Rows without words, null and empty texts among them, all stay.
+    """
+    rows = numbered_rows(spark, documents)
+    found = _row_duplicates(spark, rows.select("row_id", "row.doc_id", "row.text"), words, percent)
+    return rows.join(found.where("kept").select("row_id"), "row_id", "left_semi").select("row.*")

@@ -2,9 +2,9 @@
 
 Plain forms are found by their patterns and serve as seeds. The words around them are
 lexical patterns; number-like or address-like strings that no plain form covers are
-candidates. Spark scores both in turn: a context is as trustworthy as the share of its
-strings that are trusted, a candidate as its best context. Candidates that end with a
-high score are added to the seeds.
+candidates. Spark scores both in turn, until nothing changes: a context is trusted if
+enough of its strings are, a candidate if one of its contexts is. Trusted candidates are
+added to the seeds and teach further contexts.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.texts import with_long_texts
+from marketlake.llm.texts import free_other_stages, with_long_texts
 from marketlake.runtime import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 SUPPORT = 3  # different trusted strings that a context needs
-TRUSTED = 0.8
+TRUSTED = 0.5  # share of a context's strings that must be trusted
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -131,6 +130,7 @@ def _mentions(text: str, spans: list[Span]) -> list[dict]:
 
 
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    free_other_stages()
     for batch in batches:
         mentions = []
         for text in batch["text"]:
@@ -139,29 +139,30 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["doc_id"]].assign(mentions=mentions)
 
 
-def _trusted_candidates(graph: DataFrame) -> DataFrame:
-    """``kind, value`` of candidates whose contexts earned enough trust.
+def trusted_candidates(spark: SparkSession, graph: DataFrame) -> DataFrame:
+    """``kind, value`` of candidates that stand in trusted contexts.
 
-    ``graph (kind, value, seed, context)`` links each string with its contexts.
+    ``graph (kind, value, seed, context)`` links each string with its contexts. A context
+    is trusted for a kind if at least half of its strings, and three of them, are trusted
+    strings of that kind. Trust only grows, so the search ends when a round adds none.
     """
-    trust = graph.groupBy("kind", "value").agg(F.max(F.col("seed").cast("double")).alias("score"))
-    for _ in range(ROUNDS):
-        scored = graph.join(trust, ["kind", "value"])
-        per_kind = scored.groupBy("context", "kind").agg(
-            F.sum("score").alias("trusted"), F.count("*").alias("n"), F.sum((F.col("score") >= TRUSTED).cast("int")).alias("support")
-        )
-        every = per_kind.groupBy("context").agg(F.sum("n").alias("every"))
+    trusted, size = graph.where("seed").select("kind", "value").distinct(), -1
+    strings = graph.groupBy("context").agg(F.count("*").alias("every"))
+    while True:
+        trusted = cut_lineage(spark, trusted, "trusted")
+        before, size = size, trusted.count()
+        if size == before:
+            break
         contexts = (
-            per_kind.join(every, "context")
-            .where(F.col("support") >= SUPPORT)
-            .select("context", "kind", (F.col("trusted") / F.col("every")).alias("worth"))
-        )
-        trust = (
-            graph.join(contexts, ["context", "kind"], "left")
-            .groupBy("kind", "value")
-            .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("worth"), F.lit(0.0))).alias("score"))
+            graph.join(trusted, ["kind", "value"], "left_semi")
+            .groupBy("context", "kind")
+            .agg(F.count("*").alias("support"))
+            .join(strings, "context")
+            .where((F.col("support") >= SUPPORT) & (F.col("support") >= TRUSTED * F.col("every")))
         )
-    return trust.where(F.col("score") >= TRUSTED).select("kind", "value")
+        found = graph.join(contexts, ["context", "kind"], "left_semi").select("kind", "value")
+        trusted = trusted.union(found).distinct()
+    return trusted.join(graph.where("seed"), ["kind", "value"], "left_anti")
 
 
 def personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -183,7 +184,7 @@ def personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     useful = candidates.select(F.explode("contexts").alias("context")).distinct()
     related = mentions.withColumn("context", F.explode("contexts")).join(useful, "context", "left_semi")
     graph = cut_lineage(spark, related.select("kind", "value", "seed", "context").distinct(), "contexts")
-    trusted = _trusted_candidates(graph)
+    trusted = trusted_candidates(spark, graph)
     added = (
         candidates.join(trusted, ["kind", "value"], "left_semi")
         .groupBy("row")
@@ -212,7 +213,8 @@ def spans_text(spans: Column) -> Column:
 def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
     """Replace each span of ``found (doc_id, spans)`` in the texts by its kind, as ``[EMAIL]``.
 
-    Overlapping spans are replaced together, under the kind that starts first.
+    Overlapping spans are replaced together, under the kind that starts first. Columns
+    may have any names; ids must be unique where both tables have them.
     """
 
     @F.pandas_udf("string")
@@ -229,7 +231,8 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
 
         return pd.Series([one(t, s) for t, s in zip(text, spans, strict=True)], dtype=object)
 
-    some = found.where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    renamed = some.select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found_spans"))
-    joined = documents.join(renamed, documents["doc_id"] == renamed["found_id"], "left")
-    return joined.withColumn("text", replace("text", "found_spans")).select(*documents.columns)
+    some = found.where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"]).toDF("id", "spans")
+    rows = documents.select(F.struct("*").alias("row"))
+    joined = rows.join(some, F.col("row.doc_id") == F.col("id"), "left")
+    text = replace("row.text", "spans").alias("text")
+    return joined.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -188,6 +188,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("before", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return placed.repartition("path").mapInPandas(
+    return placed.repartition(max(1, files.count())).mapInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )

@@ -6,6 +6,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from marketlake.llm.texts import kept_in_stage
+
 SLOTS = 128
 _STEP = 40  # a slot's value is the step in which it was filled, then 40 random bits
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -24,18 +26,18 @@ def _byte_codes() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64."""
+    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    return tuple(
+        np.concatenate([[np.uint64(1)], np.cumprod(np.full(n - 1, base, np.uint64))]) for base in (_BASE, inverse)
+    )
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
-        inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-        _powers = tuple(
-            np.concatenate([[np.uint64(1)], np.cumprod(np.full(n - 1, base, np.uint64))]) for base in (_BASE, inverse)
-        )
-    return _powers
+    """At least ``n`` powers; only tables for a usual run of texts are kept."""
+    usual = 2 * TEXT_BYTES_AT_ONCE
+    return kept_in_stage(("powers",), lambda: _powers(usual)) if n <= usual else _powers(n)
 
 
 def text_slices(texts: list[str | None]) -> list[slice]:

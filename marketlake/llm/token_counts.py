@@ -21,8 +21,9 @@ from marketlake.llm.encoding import WORD_START, text_encoder
 from marketlake.llm.texts import with_long_texts
 from marketlake.runtime import cut_lineage
 
-# Pre-tokens sent to every task: about 5 MB, whatever the size of the corpus.
+# Pre-tokens sent to every task: about 5 MB and never above 16, whatever the corpus holds.
 COMMON_PRE_TOKENS = 250_000
+LONGEST_COMMON = 64  # bytes
 
 
 def pre_tokens(text: str, tokenizer_file: str) -> list[str]:
@@ -78,7 +79,7 @@ def token_counts(spark: SparkSession, documents: DataFrame, tokenizer_file: str)
     pieces = cut_lineage(
         spark, _pieces(_distinct_pre_tokens(documents, tokenizer_file), tokenizer_file), "pieces"
     )
-    widest = pieces.orderBy(F.desc("documents"), "pre_token").limit(COMMON_PRE_TOKENS)
+    widest = pieces.where(F.octet_length("pre_token") <= LONGEST_COMMON).orderBy(F.desc("documents"), "pre_token").limit(COMMON_PRE_TOKENS)
     common = spark.sparkContext.broadcast(
         {row.pre_token: row.pieces for row in widest.select("pre_token", "pieces").toLocalIterator()}
     )
