@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the stage before it kept. All but the last return
-documents with their columns; the last returns where each piece of them is packed.
+documents with their columns, further ones unchanged and whatever their names; the last
+returns where each piece of them is packed. Doc_ids may be null or repeated: each row is a
+document of its own. A table without rows passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,19 +17,24 @@ from marketlake.llm.near_duplicates import without_near_duplicates
 from marketlake.llm.packing import packed_documents
 from marketlake.llm.personal_data import personal_data, redact
 from marketlake.llm.queries import tokenizer_file
-from marketlake.runtime import cut_lineage, with_row_ids
+from marketlake.llm.texts import numbered_rows
+from marketlake.runtime import cut_lineage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language; fill in missing language labels.
 
-    Without any label nothing can be learned; then only texts without a letter go.
+    Null, empty and other texts without a letter go. Without any label nothing can be
+    learned; then all other texts stay.
     """
     model = train_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    predicted = predict_languages(docs.select("text", F.struct("*").alias("row")), model)
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return predicted.where(F.col("lang_pred") != UNKNOWN).select(
+        *(lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns)
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +50,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     # Documents may lack an id or share it, so each row's spans go by an id of its own.
-    rows = with_row_ids(spark, docs.withColumnRenamed("doc_id", "own_id")).withColumnRenamed("row_id", "doc_id")
-    redacted = redact(rows, personal_data(spark, rows)).drop("doc_id").withColumnRenamed("own_id", "doc_id")
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rows = numbered_rows(spark, docs).select(F.col("row_id").alias("doc_id"), "row.text", "row")
+    redacted = redact(rows, personal_data(spark, rows))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return redacted.select(*(own.get(c, F.col("row")[c].alias(c)) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

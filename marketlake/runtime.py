@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,11 +37,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/marketlake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def with_row_ids(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Stored rows of ``df`` with a ``row_id`` of their own, which every later read repeats."""
-    return cut_lineage(spark, df.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-
-
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, ending its lineage.
 
