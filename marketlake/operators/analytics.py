@@ -407,8 +407,8 @@ def sector_summary(companies: DataFrame) -> DataFrame:
     )
 
 
-def replay_upserts(values: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Final state of upserting each symbol's rows one at a time in fetch order.
+def replay_upserts(values: DataFrame, value_cols: list[str], key: str = "symbol") -> DataFrame:
+    """Final state of upserting each symbol's (or other key's) rows one at a time in fetch order.
 
     ``values`` holds doc_id, symbol, fetched_at and the value columns. The
     result keeps the last values, the first load date, and the fetch time of
@@ -416,15 +416,15 @@ def replay_upserts(values: DataFrame, value_cols: list[str]) -> DataFrame:
     NaN equals NaN), else of the first row. After the change flags, every step
     is an aggregate that combines map-side.
     """
-    marked = change_flags(values, value_cols)
+    marked = change_flags(values, value_cols, key)
     order = F.struct("fetched_at", "doc_id")
-    agg = marked.groupBy("symbol").agg(
+    agg = marked.groupBy(key).agg(
         F.max_by(F.struct(*value_cols), order).alias("_last"),
         F.min_by(F.col("fetched_at"), order).alias("_first_fetch"),
         F.max_by(F.col("fetched_at"), F.when(F.col("changed"), order)).alias("ingested_at"),
     )
     return agg.select(
-        "symbol",
+        key,
         *[F.col(f"_last.{c}").alias(c) for c in value_cols],
         zoned_date_text(F.col("_first_fetch")).alias("load_date"),
         "ingested_at",

@@ -90,8 +90,12 @@ def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """The names of the rules that a row breaks."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+
+
 def quarantine_rows(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Split rows into (good, bad); bad rows carry ``reasons``, the rules they break."""
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]), lambda x: x.isNotNull())
-    marked = df.withColumn("reasons", reasons)
+    marked = df.withColumn("reasons", broken_rules(rules))
     return marked.where(F.size("reasons") == 0).drop("reasons"), marked.where(F.size("reasons") > 0)

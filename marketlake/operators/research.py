@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import utc_date
-from marketlake.functions.returns import finite
+from marketlake.functions.returns import finite, percent_return
 from marketlake.operators.bars import DAILY
 
 
@@ -108,3 +108,86 @@ def trading_day_gaps(price_bars: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.join(trading.distinct(), ["exchange_suffix", "missing_date"], "left_semi").select(
         "symbol", "exchange_suffix", "missing_date", "previous_bar_date", "next_bar_date"
     )
+
+
+PANEL_FACTS = ["sector", "market_cap", "net_income", "trailing_pe", "price_to_book"]
+
+
+def point_in_time_panel(returns: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each row of ``returns`` (first day of its month in ``bar_date``) with the company
+    facts known before the month began.
+
+    ``documents`` holds the valid documents with ``PANEL_FACTS``. Both the fetch and the
+    landing of a document must lie before the month; the latest fetch counts, then the
+    largest doc_id. An as-of join without range conditions: every document becomes known
+    in one month, so the documents shrink to the best one per symbol and month before any
+    symbol's rows meet, and a running maximum carries it forward.
+    """
+    known = F.greatest("fetched_at", "landed_at")
+    first_month = F.add_months(F.trunc(utc_date(known), "month"), 1)
+    facts = F.struct("fetched_at", "doc_id", *PANEL_FACTS)
+    news = documents.groupBy("symbol", first_month.alias("bar_date")).agg(F.max(facts).alias("facts"))
+    months = returns.select("symbol", "bar_date", "return_pct", F.lit(True).alias("is_return"))
+    rows = months.unionByName(news, allowMissingColumns=True)
+    so_far = Window.partitionBy("symbol").orderBy("bar_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    panel = rows.withColumn("facts", F.max("facts").over(so_far)).where("is_return")
+    return panel.select(
+        "symbol", "bar_date", "return_pct", "facts.doc_id", "facts.fetched_at", *(f"facts.{c}" for c in PANEL_FACTS)
+    )
+
+
+# A month is first reported from what landed before 03:00 UTC on the second of the next month.
+REPORT_DELAY = "INTERVAL 27 HOURS"
+
+
+def return_restatements(price_bars: DataFrame) -> DataFrame:
+    """Monthly returns that changed after their first report, because bars landed late or were corrected.
+
+    Each month has its own cut-off, for its previous close and for the choice between
+    daily and intraday bars too. The bars are read once: per symbol, month and landing
+    month only the last bar's newest version matters, since it gives the month's close. A
+    bar can serve as previous close from the month after its own or the first cut-off
+    after its landing, whichever is later, so a running maximum finds the close that each
+    first report started from.
+    """
+    month = F.trunc(F.to_date("bar_time"), "month").alias("bar_date")
+    reported_with = F.trunc(utc_date(F.col("landed_at") - F.expr(REPORT_DELAY)), "month").alias("known")
+    series = ["symbol", "daily"]
+    seen = price_bars.groupBy(
+        "symbol", (F.col("bar_interval") == DAILY).alias("daily"), month, reported_with
+    ).agg(F.max(F.struct("bar_time", "landed_at", "close")).alias("last"))
+    own = seen.groupBy(*series, "bar_date").agg(
+        F.max("last").alias("last"),
+        F.max(F.when(F.col("known") <= F.col("bar_date"), F.col("last"))).alias("first_last"),
+        F.min("known").alias("known"),
+    )
+    usable_from = F.greatest(F.add_months("bar_date", 1), "known").alias("bar_date")
+    earlier = seen.groupBy(*series, usable_from).agg(F.max("last").alias("earlier"))
+    so_far = Window.partitionBy(*series).orderBy("bar_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = own.unionByName(earlier, allowMissingColumns=True).withColumn("earlier", F.max("earlier").over(so_far))
+    rows = rows.where(F.col("last").isNotNull()).withColumn(
+        "prev", F.lag("last").over(Window.partitionBy(*series).orderBy("bar_date"))
+    )
+    # Daily bars are used as soon as a symbol has any.
+    daily_from = F.min(F.when(F.col("daily"), F.col("known"))).over(Window.partitionBy("symbol"))
+    rows = rows.withColumn("daily_from", daily_from)
+    current = F.col("daily") == F.col("daily_from").isNotNull()
+    first = F.col("daily") == F.coalesce(F.col("daily_from") <= F.col("bar_date"), F.lit(False))
+
+    def report(last: str, prev: str) -> Column:
+        close, before = F.col(f"{last}.close"), F.col(f"{prev}.close")
+        return F.struct(close.alias("close"), percent_return(close, before).alias("return_pct"))
+
+    months = rows.groupBy("symbol", "bar_date").agg(
+        F.max(F.when(current, report("last", "prev"))).alias("now"),
+        F.max(F.when(first & F.col("first_last").isNotNull(), report("first_last", "earlier"))).alias("then"),
+    )
+    return months.where(F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("then"))).select(
+        "symbol",
+        "bar_date",
+        F.col("then").isNotNull().alias("reported"),
+        F.col("then.close").alias("first_close"),
+        F.col("now.close").alias("close"),
+        F.col("then.return_pct").alias("first_return_pct"),
+        F.col("now.return_pct").alias("return_pct"),
+    )

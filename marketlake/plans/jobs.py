@@ -596,6 +596,21 @@ def universe_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monthly return beside the company facts known before that month began."""
+    valid = C.valid_documents(C.checked_documents(read_landed(spark, data_dir, "company_docs")))
+    tables = ["company_profile", "company_financials", "company_valuation"]
+    facts = valid.select(
+        "doc_id", "symbol", "fetched_at", "landed_at", *[column for table in tables for column in C.table_values(table)]
+    )
+    return R.point_in_time_panel(all_monthly_returns(spark, data_dir), facts)
+
+
+def return_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly returns that changed after they were first reported."""
+    return R.return_restatements(read_landed(spark, data_dir, "price_bars"))
+
+
 # ------------------------------------------------------------------ company reports
 
 

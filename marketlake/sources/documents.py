@@ -2,8 +2,8 @@
 
 Each document is parsed against declared schemas, all in the JVM:
 
-* as a list of one object, which fails for anything but exactly one JSON object
-  and lists its top-level keys, those with a JSON null among them;
+* as the first of two objects in a list, which fails for anything but exactly one JSON
+  object and lists its top-level keys, those with a JSON null among them;
 
 * as text, which keeps every value's JSON text (strings unquoted, numbers as
   written, bare ``NaN``/``Infinity`` tokens re-serialised in quotes);
@@ -133,6 +133,10 @@ def _ddl(schema: T.StructType) -> str:
 # one-element result is exploded, and a generator is a barrier that filters on
 # the parsed fields are not pushed below, so each document is parsed exactly
 # once per schema.
+# The payload and one more object as a list. Text after the payload's object, such as a
+# stray bracket, hides the second object or spoils the list.
+LISTED_OBJECT = """concat('[', payload, ',{"end":"1"}]')"""
+STRICT_OPTIONS = "map('mode', 'PERMISSIVE', 'allowNonNumericNumbers', 'true', 'allowSingleQuotes', 'false')"
 _OPTION_MAP = "map('mode', 'PERMISSIVE', 'allowNonNumericNumbers', 'true')"
 _PARSE_EXPR = (
     "explode(transform(array(named_struct("
@@ -142,9 +146,9 @@ _PARSE_EXPR = (
     f"'b', from_json(payload, '{_ddl(_BOOL_SCHEMA)}', {_OPTION_MAP}), "
     f"'o', CASE WHEN instr(substring(payload, 2), '{{') > 0 THEN from_json(payload, '{_ddl(_OBJECT_SCHEMA)}', {_OPTION_MAP}) END, "
     f"'a', CASE WHEN instr(payload, '[') > 0 THEN from_json(payload, '{_ddl(_LIST_SCHEMA)}', {_OPTION_MAP}) END, "
-    f"'m', from_json(concat('[', payload, ']'), 'array<map<string,string>>', {_OPTION_MAP}))), "
+    f"'m', from_json({LISTED_OBJECT}, 'array<map<string,string>>', {STRICT_OPTIONS}))), "
     "p -> named_struct('is_object', "
-    "coalesce(size(p.m) = 1 AND p.m[0] IS NOT NULL AND p.t IS NOT NULL AND p.t._corrupt_record IS NULL, false), "
+    "coalesce(size(p.m) = 2 AND p.m[0] IS NOT NULL AND p.t IS NOT NULL AND p.t._corrupt_record IS NULL, false), "
     f"'fields', {_FIELDS_EXPR})))"
 )
 

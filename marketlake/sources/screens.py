@@ -41,9 +41,22 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as one JSON object (bare NaN/Infinity allowed)."""
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
-    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
+    """True when the text parses as one JSON object (bare NaN/Infinity allowed).
+
+    A second object follows it in a list; text after the first, such as a stray bracket,
+    hides the second or spoils the list.
+    """
+    strict = {**_JSON_OPTIONS, "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"end":"1"}]')), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(listed) == 2) & listed[0].isNotNull(), F.lit(False))
+
+
+def _listed_one_by_one(entry: Column) -> Column:
+    """An entry whose quotes are parsed each on its own; one that is no object is an empty quote."""
+    quotes = F.from_json(entry, "quotes array<string>", _JSON_OPTIONS)["quotes"]
+    empty = F.from_json(F.lit("{}"), QUOTE_SCHEMA, _JSON_OPTIONS)
+    each = F.transform(quotes, lambda q: F.coalesce(F.from_json(q, QUOTE_SCHEMA, _JSON_OPTIONS), empty))
+    return F.when(entry.isNotNull(), F.struct(each.alias("quotes")))
 
 
 def parse_screens(screens: DataFrame) -> DataFrame:
@@ -54,12 +67,12 @@ def parse_screens(screens: DataFrame) -> DataFrame:
     once per schema.
     """
     payload = F.regexp_replace("payload", _TEXT_NUMBER, "$1null")
-    # An entry that is no object spoils the typed map; its neighbours are then parsed one by one.
+    # An entry or quote that is no object spoils its neighbours in the typed parse; such
+    # responses are parsed part by part.
+    typed = F.from_json(payload, RESPONSE_SCHEMA, _JSON_OPTIONS)
+    whole = F.forall(F.map_values(typed), lambda entry: entry["quotes"].isNotNull())
     entries = F.from_json(payload, "map<string,string>", _JSON_OPTIONS)
-    lists = F.coalesce(
-        F.from_json(payload, RESPONSE_SCHEMA, _JSON_OPTIONS),
-        F.transform_values(entries, lambda _, entry: F.from_json(entry, ENTRY_SCHEMA, _JSON_OPTIONS)),
-    )
+    lists = F.when(whole, typed).otherwise(F.transform_values(entries, lambda _, entry: _listed_one_by_one(entry)))
     parsed = F.struct(is_json_object(F.col("payload")).alias("is_object"), lists.alias("lists"))
     out = screens.select(*screens.columns, F.explode(F.array(parsed)).alias("_p"))
     return out.select(

@@ -3,7 +3,8 @@
 Every job takes ``(spark, data_dir)``; the landed table file (or a landing
 folder of such files) is read as a file stream in landing order, processed
 with ``foreachBatch`` until everything available is done, and the maintained
-table is returned. No watermark drops late rows: a bar or document is applied
+table is returned. Given the ``state_dir`` of an earlier call, a job continues where that one
+stopped; by default it starts from nothing. No watermark drops late rows: a bar or document is applied
 however old it is. State lives in per-batch folders (see ``state.BatchTables``),
 so every job can be stopped and restarted without losing or repeating rows.
 
@@ -49,7 +50,7 @@ def _newest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
     return tables.join(newest, [*key, "_batch"], "left_semi")
 
 
-def _latest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
+def latest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
     """Rows of each key from the newest batch that wrote the key."""
     return _newest_per_key(tables, key).drop("_batch")
 
@@ -95,11 +96,12 @@ class CurrentVersions:
     def current(self, schema) -> DataFrame:
         """The newest change of every key."""
         empty = self.current_fn(self.store.spark.createDataFrame([], schema)).withColumn("_batch", F.lit(0))
-        return _latest_per_key(self.store.read_all(f"{self.prefix}_changes", empty.schema), self.key)
+        return latest_per_key(self.store.read_all(f"{self.prefix}_changes", empty.schema), self.key)
 
 
-def _setup(spark: SparkSession, name: str) -> tuple[BatchTables, str]:
-    root = new_run_dir(spark, f"stream-{name}")
+def setup(spark: SparkSession, name: str, state_dir: str | None) -> tuple[BatchTables, str]:
+    """Tables and checkpoint of a stream, in ``state_dir`` or else in a new folder."""
+    root = state_dir or new_run_dir(spark, f"stream-{name}")
     return BatchTables(spark, f"{root}/tables"), f"{root}/checkpoint"
 
 
@@ -122,9 +124,9 @@ def read_landed_schema(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], LANDED[name])
 
 
-def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Current version of every stock bar, maintained as bars land."""
-    store, checkpoint = _setup(spark, "latest-bars")
+    store, checkpoint = setup(spark, "latest-bars", state_dir)
     return maintain_latest_bars(spark, table_path(data_dir, "price_bars"), store, checkpoint)
 
 
@@ -172,7 +174,12 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
         )
 
     run_available(landing_stream(spark, source_path, LANDED["price_bars"]), handle, checkpoint)
-    return _live_months(store, B.period_returns(read_landed_schema(spark, "price_bars")).schema)
+    return monthly_table(store)
+
+
+def monthly_table(store: BatchTables) -> DataFrame:
+    """The monthly returns that a store holds."""
+    return _live_months(store, B.period_returns(read_landed_schema(store.spark, "price_bars")).schema)
 
 
 def _live_months(store: BatchTables, schema, before: int | None = None) -> DataFrame:
@@ -181,12 +188,12 @@ def _live_months(store: BatchTables, schema, before: int | None = None) -> DataF
         {"_deleted": F.lit(False), "_batch": F.lit(0)}
     )
     changes = store.read_all("monthly_changes", empty.schema, before=before)
-    return _latest_per_key(changes, ["symbol", "bar_date"]).where(~F.col("_deleted")).drop("_deleted")
+    return latest_per_key(changes, ["symbol", "bar_date"]).where(~F.col("_deleted")).drop("_deleted")
 
 
-def stream_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Monthly bars and returns of every symbol, maintained as bars and corrections land."""
-    store, checkpoint = _setup(spark, "monthly-bars")
+    store, checkpoint = setup(spark, "monthly-bars", state_dir)
     return maintain_monthly_bars(spark, table_path(data_dir, "price_bars"), store, checkpoint)
 
 
@@ -235,9 +242,9 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Hourly landing volumes of stock bars, counted as bars land."""
-    store, checkpoint = _setup(spark, "landing-counts")
+    store, checkpoint = setup(spark, "landing-counts", state_dir)
     return landing_counts(spark, table_path(data_dir, "price_bars"), store, checkpoint)
 
 
@@ -245,25 +252,36 @@ def stream_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maintain_active_quotes(spark: SparkSession, source_path: str, store: BatchTables, checkpoint: str) -> DataFrame:
-    """The universe of the newest valid most-actives response seen so far."""
+    """The universe of the newest valid most-actives response seen so far.
 
-    def universe(chosen: DataFrame) -> DataFrame:
-        quotes = flatten_quotes(parse_screens(chosen), keep=[])
-        return sort_by_market_cap(most_active(quotes)).select(*QUOTE_COLUMNS)
+    Unusable responses go to a side table with the reason.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         candidates = valid_responses(batch).select(*LANDED["quote_screens"].fieldNames())
         previous = store.read("chosen", LANDED["quote_screens"], before=batch_id)
         chosen = store.write("chosen", latest_response(previous.unionByName(candidates)), batch_id)
-        store.write("universe", universe(chosen), batch_id)
+        store.write("universe", _universe(chosen), batch_id)
+        quarantined = store.write("quarantine", _quarantined(batch), batch_id)
+        store.compact("quarantine", quarantined.schema, batch_id)
 
     run_available(landing_stream(spark, source_path, LANDED["quote_screens"]), handle, checkpoint)
-    return store.read("universe", universe(spark.createDataFrame([], LANDED["quote_screens"])).schema)
+    return universe_table(store)
+
+
+def _universe(chosen: DataFrame) -> DataFrame:
+    quotes = flatten_quotes(parse_screens(chosen), keep=[])
+    return sort_by_market_cap(most_active(quotes)).select(*QUOTE_COLUMNS)
 
 
-def stream_active_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def universe_table(store: BatchTables) -> DataFrame:
+    """The universe that a store holds."""
+    return store.read("universe", _universe(read_landed_schema(store.spark, "quote_screens")).schema)
+
+
+def stream_active_quotes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The universe table, kept current as screener responses land."""
-    store, checkpoint = _setup(spark, "active-quotes")
+    store, checkpoint = setup(spark, "active-quotes", state_dir)
     return maintain_active_quotes(spark, table_path(data_dir, "quote_screens"), store, checkpoint)
 
 
@@ -293,9 +311,9 @@ def land_screen_quotes(spark: SparkSession, source_path: str, store: BatchTables
     return store.read_all("quotes", _flat_quotes(spark.createDataFrame([], LANDED["quote_screens"])).schema)
 
 
-def stream_screen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_screen_quotes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every screener response flattened as it lands; unusable ones quarantined on the side."""
-    store, checkpoint = _setup(spark, "screen-quotes")
+    store, checkpoint = setup(spark, "screen-quotes", state_dir)
     return land_screen_quotes(spark, table_path(data_dir, "quote_screens"), store, checkpoint)
 
 
@@ -312,18 +330,14 @@ def maintain_index_returns(
     """
     bars = CurrentVersions(store, "index", INDEX_BAR_KEY, I.current_index_bars)
 
-    def returns_for(current: DataFrame) -> DataFrame:
-        usable = I.coerce_bar_types(current).where(F.col("status") == "ok").drop("status")
-        named = usable.join(catalogue, "index_code")
-        return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions, _ = bars.record(batch, batch_id)
-        unusable = batch.where(F.col("volume").isNull() | F.isnan("volume"))
+        reason = F.when(F.col("volume").isNull(), "volume_missing").when(F.isnan("volume"), "volume_not_a_number")
+        unusable = batch.withColumn("reason", reason).where("reason is not null")
         store.write("quarantine", unusable, batch_id)
         codes = batch.select("index_code").distinct()
         current = I.current_index_bars(versions.join(codes, "index_code", "left_semi"))
-        rows = returns_for(current).withColumn("_deleted", F.lit(False))
+        rows = _index_returns(current, catalogue).withColumn("_deleted", F.lit(False))
         # A correction can take an index's last usable bar; its earlier returns then go.
         emptied = codes.join(rows, "index_code", "left_anti").withColumn("_deleted", F.lit(True))
         rows = rows.unionByName(emptied, allowMissingColumns=True)
@@ -331,15 +345,26 @@ def maintain_index_returns(
         store.compact("return_changes", written.schema, batch_id, lambda r: _newest_per_key(r, ["index_code"]))
 
     run_available(landing_stream(spark, source_path, LANDED["index_bars"]), handle, checkpoint)
-    empty = returns_for(I.current_index_bars(spark.createDataFrame([], LANDED["index_bars"])))
+    return index_table(store, catalogue)
+
+
+def _index_returns(current: DataFrame, catalogue: DataFrame) -> DataFrame:
+    usable = I.coerce_bar_types(current).where(F.col("status") == "ok").drop("status")
+    named = usable.join(catalogue, "index_code")
+    return B.with_returns(named, ["index_code"]).select(*I.INDEX_RETURN_COLUMNS)
+
+
+def index_table(store: BatchTables, catalogue: DataFrame) -> DataFrame:
+    """The index returns that a store holds."""
+    empty = _index_returns(I.current_index_bars(read_landed_schema(store.spark, "index_bars")), catalogue)
     empty = empty.withColumns({"_deleted": F.lit(False), "_batch": F.lit(0)})
     changes = store.read_all("return_changes", empty.schema)
-    return _latest_per_key(changes, ["index_code"]).where(~F.col("_deleted")).drop("_deleted")
+    return latest_per_key(changes, ["index_code"]).where(~F.col("_deleted")).drop("_deleted")
 
 
-def stream_index_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_index_returns(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily returns of catalogued indices, maintained as index bars land."""
-    store, checkpoint = _setup(spark, "index-returns")
+    store, checkpoint = setup(spark, "index-returns", state_dir)
     catalogue = read_landed(spark, data_dir, "index_catalogue").select("index_code", "index_name")
     return maintain_index_returns(spark, table_path(data_dir, "index_bars"), catalogue, store, checkpoint)
 
@@ -383,7 +408,7 @@ def maintain_financials(spark: SparkSession, source_path: str, store: BatchTable
     return table.select(*COMPANY_FINANCIALS.names)
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """company_financials kept current from company documents read as a stream."""
-    store, checkpoint = _setup(spark, "financials")
+    store, checkpoint = setup(spark, "financials", state_dir)
     return maintain_financials(spark, table_path(data_dir, "company_docs"), store, checkpoint)

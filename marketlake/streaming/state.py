@@ -28,11 +28,17 @@ def stream_path(path: str) -> str:
     return path
 
 
-def landing_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+# Landed files taken up together; what a batch costs besides its rows is then paid rarely.
+FILES_PER_BATCH = 1_000
+
+
+def landing_stream(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Landed rows as a stream, read with a declared schema, oldest files first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
         .option("latestFirst", "false")
         .parquet(stream_path(path))
     )
@@ -59,10 +65,14 @@ class BatchTables:
     Append-only tables are periodically compacted into ``<table>.compact/upto=<id>``
     (optionally resolving them, for example to the newest row per key); readers
     then read the newest compaction plus the batches after it. Earlier folders are
-    left in place and simply no longer read.
+    left in place and simply no longer read. With ``upto``, readers see the tables as they
+    were after that batch.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY):
+    def __init__(
+        self, spark: SparkSession, root: str, compact_every: int = COMPACT_EVERY, upto: int | None = None
+    ):
+        self.upto = upto
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
@@ -89,11 +99,19 @@ class BatchTables:
     def _folder(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/{self._committed(f'{self.root}/{name}', 'batch=')[batch_id]}"
 
+    def _end(self, before: int | None) -> int | None:
+        return self.upto + 1 if before is None and self.upto is not None else before
+
+    def last_batch(self, name: str) -> int:
+        """The newest committed batch of a table, -1 before the first."""
+        return max(self._batches(name), default=-1)
+
     def has_batches(self, name: str, before: int | None = None) -> bool:
         return any(before is None or i < before for i in self._batches(name))
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """The newest committed version written by a batch before ``before`` (or any)."""
+        before = self._end(before)
         ids = [i for i in self._batches(name) if before is None or i < before]
         if not ids:
             return self.spark.createDataFrame([], schema)
@@ -102,6 +120,7 @@ class BatchTables:
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
         """Every committed row written before batch ``before`` (append-only tables):
         the newest compaction below ``before`` plus the batch folders after it."""
+        before = self._end(before)
         done = self._committed(f"{self.root}/{name}.compact", "upto=")
         compactions = sorted(c for c in done if before is None or c < before)
         upto = compactions[-1] if compactions else -1

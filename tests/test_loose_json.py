@@ -49,6 +49,25 @@ def test_screens(spark):
     assert found >= {(0, "A", None)} and {(i, s) for i, s, _ in found} == {(0, "A"), (0, "B")}
 
 
+def test_only_one_json_object_is_valid(spark):
+    payloads = ['{"sector":"A"}', '{"sector":"A"}] junk', "{'sector':'A'}", '{"sector":"A"},{"b":1}', "", '{"beta":NaN} ']
+    docs = spark.createDataFrame([(i, "S", AT, AT, p) for i, p in enumerate(payloads)], COMPANY_DOCS)
+    assert {r.doc_id for r in C.company_quarantine(docs).where("reason = 'corrupt_json'").collect()} == {1, 2, 3, 4}
+    payloads = ['{"a":{"quotes":[{"symbol":"A"}]}}' + end for end in ("", "]", " {}")] + ["{'a':{'quotes':[{'symbol':'A'}]}}"]
+    parsed = parse_screens(spark.createDataFrame([(i, "a", AT, AT, p) for i, p in enumerate(payloads)], QUOTE_SCREENS))
+    assert [r[0] for r in parsed.orderBy("screen_id").select(quarantine_reason(parsed)).collect()] == [None, *["corrupt_json"] * 3]
+
+
+def test_odd_elements_keep_the_other_quotes(spark):
+    # Made-up responses: numbers, lists and nulls stand among the quotes.
+    payloads = ['{"a":{"quotes":[5,{"symbol":"A","marketCap":7}]}}', '{"a":{"quotes":[[1],null,{"symbol":"B"}]},"n":3}']
+    parsed = parse_screens(spark.createDataFrame([(i, "a", AT, AT, p) for i, p in enumerate(payloads)], QUOTE_SCREENS))
+    found = flatten_quotes(parsed, ["screen_id"]).orderBy("screen_id", "position").collect()
+    assert [(r.screen_id, r.position, r.symbol, r.market_cap) for r in found] == [
+        (0, 0, None, None), (0, 1, "A", 7), (1, 0, None, None), (1, 1, None, None), (1, 2, "B", None),
+    ]
+
+
 def test_bar_values(spark):
     day = dt.datetime(2025, 1, 2)
     nan, inf = float("nan"), float("inf")

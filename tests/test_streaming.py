@@ -125,7 +125,8 @@ def test_monthly_stream_switches_series_and_restarts(spark, tmp_path):
     assert got[("KEEP", 6)].prev_close == 5.0
 
 
-def test_compaction_keeps_results(spark, small_dir, landing, tmp_path):
+def test_compaction_keeps_results(spark, small_dir, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlake.streaming.state.FILES_PER_BATCH", 1)
     files, landing_dir = landing("price_bars", 5)
     _move_parts(spark, files, landing_dir, 5)
     store = BatchTables(spark, str(tmp_path / "state"), compact_every=2)
