@@ -189,8 +189,8 @@ def benchmark_months(index_monthly: DataFrame, code: str) -> DataFrame:
 def align_with_index(monthly: DataFrame, index_monthly: DataFrame, code: str) -> DataFrame:
     """Each stock month beside the benchmark's month (NULL when the index has none).
 
-    The benchmark side has one row per month, so its size is checked and it is
-    broadcast; index rows never multiply stock rows.
+    The benchmark side has one row per date, which Spark sends to every task if it is
+    small enough; index rows never multiply stock rows.
     """
     bench = benchmark_months(index_monthly, code)
     return monthly.select("symbol", "bar_date", "return_pct").join(bench, "bar_date", "left").select(

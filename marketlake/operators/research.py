@@ -110,6 +110,34 @@ def trading_day_gaps(price_bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def dividend_event_study(daily: DataFrame, days: int = 10) -> DataFrame:
+    """Average return beyond the benchmark on the trading days around dividends.
+
+    ``daily`` holds each symbol's daily bars with ``dividends`` and ``abnormal``, the
+    return beyond the benchmark's. Offsets count the symbol's own bars. Each bar looks up
+    the events within reach in its window, so events and bars are never joined. Returns
+    one row for each offset, also for those without a usable return.
+    """
+    series = Window.partitionBy("symbol").orderBy("bar_time")
+    paid = finite(F.col("dividends")) & (F.col("dividends") > 0)
+    numbered = daily.withColumn("n", F.row_number().over(series))
+    events = F.collect_list(F.when(paid, F.col("n"))).over(series.rowsBetween(-days, days))
+    around = numbered.withColumn("events", events).where(finite(F.col("abnormal")))
+    offsets = around.select(F.explode(F.transform("events", lambda event: F.col("n") - event)).alias("day_offset"), "abnormal")
+    found = offsets.groupBy("day_offset").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("abnormal").alias("mean"), F.stddev_samp("abnormal").alias("std")
+    )
+    every = daily.sparkSession.range(-days, days + 1).select(F.col("id").cast("int").alias("day_offset"))
+    so_far = Window.orderBy("day_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return every.join(found, "day_offset", "left").select(
+        "day_offset",
+        F.coalesce("events", F.lit(0)).alias("events"),
+        F.col("mean").alias("mean_abnormal_pct"),
+        F.col("std").alias("std_abnormal_pct"),
+        F.sum(F.coalesce("mean", F.lit(0.0))).over(so_far).alias("cumulative_pct"),
+    )
+
+
 PANEL_FACTS = ["sector", "market_cap", "net_income", "trailing_pe", "price_to_book"]
 
 

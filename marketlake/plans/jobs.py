@@ -37,7 +37,7 @@ from marketlake.plans.daily import (
 from marketlake.runtime import cut_lineage, new_run_dir
 from marketlake.schemas import COMPANY_DIVIDENDS, COMPANY_FINANCIALS, MONTHLY_RETURNS, WAREHOUSE_TABLES
 from marketlake.sources import warehouse as W
-from marketlake.sources.landed import read_landed
+from marketlake.sources.landed import landed_by, read_landed
 from marketlake.sources.screens import QUOTE_COLUMNS, flatten_quotes, parse_screens, quarantine_reason
 
 BENCHMARK_INDEX = "^NBXC"
@@ -52,8 +52,12 @@ def staging_root(spark: SparkSession) -> str:
     return new_run_dir(spark, "staging")
 
 
-def _stage(spark: SparkSession, df: DataFrame, table: str, root: str | None = None) -> DataFrame:
-    return W.write_staging(df, root or staging_root(spark), WAREHOUSE_TABLES[table])
+def _stage(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Stage a job's table; readable as ``staging.<table>`` until the next run replaces it."""
+    spec, root = WAREHOUSE_TABLES[table], staging_root(spark)
+    staged = W.write_staging(df, root, spec)
+    WH.name_table(spark, "staging", spec, W.staging_path(root, table))
+    return staged
 
 
 # ------------------------------------------------------------------ stock bars
@@ -381,9 +385,13 @@ def two_run_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.upsert(first, second, list(spec.key), spec.names).drop("action")
 
 
-def monthly_returns_backfill(spark: SparkSession, data_dir: str, months: int = 13) -> DataFrame:
+def monthly_returns_backfill(
+    spark: SparkSession, data_dir: str, months: int = 13, landed_cutoff: bool = False
+) -> DataFrame:
     """Replay monthly runs (July 2024 .. July 2025) of the flagship through the upsert.
 
+    With ``landed_cutoff``, each run sees only what had landed by then.
+
     The universes of all runs come first. Current bars and series choice of their
     symbols are computed once and written; each run then restricts them to its own
     universe and lookback. Each merged state is written, which cuts the lineage
@@ -395,15 +403,21 @@ def monthly_returns_backfill(spark: SparkSession, data_dir: str, months: int = 1
     universes = cut_lineage(
         spark,
         B.union_series(
-            [universe_table(screens, p.run_ts, p.k).select(F.lit(p.as_of).alias("as_of"), "symbol") for p in runs]
+            [universe_table(screens, p.run_ts, p.k, landed_cutoff).select(F.lit(p.as_of).alias("as_of"), "symbol") for p in runs]
         ),
         "universes",
     )
     price_bars = restrict_to_universe(read_landed(spark, data_dir, "price_bars"), universes)
-    current = cut_lineage(spark, B.latest_bars(price_bars), "current_bars")
-    choice = cut_lineage(spark, B.series_choice(price_bars), "series_choice")
+    if landed_cutoff:
+        price_bars = cut_lineage(spark, price_bars, "universe_bars")
+    else:
+        current = cut_lineage(spark, B.latest_bars(price_bars), "current_bars")
+        choice = cut_lineage(spark, B.series_choice(price_bars), "series_choice")
     state = None
     for i, params in enumerate(runs):
+        if landed_cutoff:
+            landed = landed_by(price_bars, params.run_ts)
+            current, choice = B.latest_bars(landed), B.series_choice(landed)
         bars = restrict_to_universe(current, universes.where(F.col("as_of") == F.lit(params.as_of)))
         start, end = B.lookback_range(params.as_of, params.lookback_days)
         rows = B.returns_from_current(bars, choice, "month", start, end)
@@ -596,6 +610,20 @@ def universe_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dividend_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily returns beyond the benchmark from ten trading days before a dividend to ten after."""
+    bars = read_landed(spark, data_dir, "price_bars").where(F.col("bar_interval") == B.DAILY)
+    daily = B.with_returns(B.latest_bars(bars), ["symbol"], "bar_time")
+    index = I.daily_index_returns(
+        read_landed(spark, data_dir, "index_bars"), read_landed(spark, data_dir, "index_catalogue"), None, None
+    )
+    benchmark = A.benchmark_months(index, BENCHMARK_INDEX).select("bar_date", "index_return_pct")
+    beyond = (F.col("return_pct") - F.col("index_return_pct")).alias("abnormal")
+    return R.dividend_event_study(
+        daily.join(benchmark, "bar_date", "left").select("symbol", "bar_time", "dividends", beyond)
+    )
+
+
 def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly return beside the company facts known before that month began."""
     valid = C.valid_documents(C.checked_documents(read_landed(spark, data_dir, "company_docs")))

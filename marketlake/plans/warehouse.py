@@ -26,7 +26,7 @@ from marketlake.plans.daily import (
     build_monthly_returns,
 )
 from marketlake.runtime import new_run_dir
-from marketlake.schemas import WAREHOUSE_TABLES
+from marketlake.schemas import WAREHOUSE_TABLES, TableSpec
 from marketlake.sources import warehouse as W
 
 REPORT_ACTIONS = ACTIONS + ["failed"]
@@ -182,6 +182,15 @@ def _data_dictionary(spark: SparkSession, layer: str, table: str) -> DataFrame:
     )
 
 
+def name_table(spark: SparkSession, layer: str, spec: TableSpec, path: str) -> None:
+    """Make the files in ``path`` readable as ``<layer>.<table>``, in place of what had the name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    comments = [c.comment.replace("\\", "\\\\").replace("'", "\\'") for c in spec.columns]
+    columns = ", ".join(f"`{c}` COMMENT '{text}'" for c, text in zip(spec.names, comments, strict=True))
+    names = ", ".join(f"`{c}`" for c in spec.names)
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{spec.name} ({columns}) AS SELECT {names} FROM parquet.`{path}`")
+
+
 def publish(spark: SparkSession, root: str, snapshot: str) -> DataFrame:
     """Make a refresh's tables readable as ``staging.<table>`` and ``warehouse.<table>``.
 
@@ -191,12 +200,8 @@ def publish(spark: SparkSession, root: str, snapshot: str) -> DataFrame:
     """
     entries = []
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, spec in WAREHOUSE_TABLES.items():
             path = W.staging_path(root, name) if layer == "staging" else W.snapshot_path(root, snapshot, name)
-            comments = [c.comment.replace("\\", "\\\\").replace("'", "\\'") for c in spec.columns]
-            columns = ", ".join(f"`{c}` COMMENT '{text}'" for c, text in zip(spec.names, comments, strict=True))
-            names = ", ".join(f"`{c}`" for c in spec.names)
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} ({columns}) AS SELECT {names} FROM parquet.`{path}`")
+            name_table(spark, layer, spec, path)
             entries.append(_data_dictionary(spark, layer, name))
     return union_series(entries)
