@@ -116,3 +116,24 @@ def test_staged_columns_keep_their_comments_and_count_what_does_not_convert(spar
     assert staged.columns == spec.names and staged.where("trailing_pe = 1.5").count() == 1
     stored = spark.read.parquet(W.staging_path(root, spec.name)).schema
     assert [f.metadata["comment"] for f in stored] == [c.comment for c in spec.columns]
+
+
+def test_counts_equal_a_plain_merge(spark, check_dir, tmp_path):
+    """Counts of the second refresh against dictionaries of both runs' staged rows."""
+    runs = {name: WH.stage_run(spark, check_dir, params, f"{tmp_path}/{name}") for name, params in
+            (("first", jobs.PREVIOUS_RUN), ("second", jobs.DEFAULT_RUN))}
+    found = {(r.table_name, r.action): r.rows for r in jobs.refresh_warehouse(spark, check_dir).collect()}
+    for table, spec in WAREHOUSE_TABLES.items():
+        payload = [c for c in spec.names if c not in spec.key and c not in ("load_date", "ingested_at")]
+        stored, batch = (
+            [(tuple(r[k] for k in spec.key), repr([r[c] for c in payload])) for r in runs[name][table].collect()]
+            for name in ("first", "second")
+        )
+        before = {key: values for key, values in stored if None not in key}
+        counts = {"inserted": 0, "updated": 0, "unchanged": 0}
+        for key, values in batch:
+            action = "inserted" if None in key or key not in before else "unchanged" if before[key] == values else "updated"
+            counts[action] += 1
+        counts["retained"] = len(stored) - counts["updated"] - counts["unchanged"]
+        assert {a: found[table, a] for a in counts} == counts, table
+        assert found[table, "failed"] == 0
