@@ -39,14 +39,18 @@ _kept: dict[tuple, object] = {}
 _kept_for: int | None = None
 
 
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
 def free_other_stages() -> None:
     """Free what this Python process has kept for the tasks of other stages.
 
     Spark uses its Python processes again for later stages, where the memory is needed.
     """
     global _kept_for
-    task = TaskContext.get()
-    stage = task.stageId() if task else None
+    stage = _stage()
     if stage != _kept_for:
         _kept.clear()
         pa.default_memory_pool().release_unused()
@@ -54,8 +58,11 @@ def free_other_stages() -> None:
 
 
 def kept_in_stage(name: tuple, make: Callable[[], object]) -> object:
-    """``make()``, kept by this Python process for later tasks of the same stage."""
-    free_other_stages()
-    if name not in _kept:
+    """``make()``, kept by this Python process until a stage works with something else."""
+    global _kept_for
+    if name in _kept:
+        _kept_for = _stage()
+    else:
+        free_other_stages()
         _kept[name] = make()
     return _kept[name]
