@@ -52,9 +52,9 @@ def staging_root(spark: SparkSession) -> str:
     return new_run_dir(spark, "staging")
 
 
-def _stage(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, table: str, root: str | None = None) -> DataFrame:
     """Stage a job's table; readable as ``staging.<table>`` until the next run replaces it."""
-    spec, root = WAREHOUSE_TABLES[table], staging_root(spark)
+    spec, root = WAREHOUSE_TABLES[table], root or staging_root(spark)
     staged = W.write_staging(df, root, spec)
     WH.name_table(spark, "staging", spec, W.staging_path(root, table))
     return staged
