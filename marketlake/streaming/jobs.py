@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.clock import utc_date
@@ -55,28 +55,65 @@ def latest_per_key(tables: DataFrame, key: list[str]) -> DataFrame:
     return _newest_per_key(tables, key).drop("_batch")
 
 
+def month_ranges(months: list[int], at_most: int = 50) -> list[tuple[int, int]]:
+    """First and last month of a few ranges that cover all ``months`` and little else."""
+    gap = 1
+    while True:
+        ranges: list[tuple[int, int]] = []
+        for month in sorted(months):
+            if ranges and month - ranges[-1][1] <= gap:
+                ranges[-1] = (ranges[-1][0], month)
+            else:
+                ranges.append((month, month))
+        if len(ranges) <= at_most:
+            return ranges
+        gap *= 2
+
+
+def in_months_of(batch: DataFrame, time_col: str = "bar_time") -> Column:
+    """A filter that keeps stored rows from the calendar months that a batch touches.
+
+    It compares the column with constants, so that Parquet skips all other months.
+    """
+    time = F.col(time_col)
+    months = [r[0] for r in batch.select(F.year(time) * 12 + F.month(time) - 1).distinct().collect()]
+
+    def start(month: int) -> Column:
+        parts = month // 12, month % 12 + 1, 1, 0, 0, 0
+        return F.make_timestamp_ntz(*map(F.lit, parts))
+
+    found = time.isNull() if None in months else F.lit(False)
+    for first, last in month_ranges([m for m in months if m is not None]):
+        found = found | ((time >= start(first)) & (time < start(last + 1)))
+    return found
+
+
 class CurrentVersions:
     """Distinct landed versions and the current version of every key, both append-only.
 
     Each batch appends the distinct rows it adds and the current version of
     each key it touches (tagged with the batch id); the current table is the
-    newest change of every key. A batch's writes are proportional to the batch.
+    newest change of every key. Versions are stored by bar time, and a batch reads only
+    the calendar months it touches: its work follows its own size, not the history's.
     """
 
     def __init__(self, store: BatchTables, prefix: str, key: list[str], current_fn):
         self.store, self.prefix, self.key, self.current_fn = store, prefix, key, current_fn
 
     def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
-        """Appends the batch's new distinct rows; returns all distinct rows so far, and
-        whether earlier batches contributed any (if not, they are the batch's rows)."""
+        """Appends the batch's new distinct rows; returns all distinct rows so far of the
+        months it touches, and whether earlier batches contributed any table at all (if
+        not, they are the batch's rows)."""
         name = f"{self.prefix}_versions"
         earlier = self.store.has_batches(name, before=batch_id)
-        new = batch.dropDuplicates()
+        new, touched = batch.dropDuplicates(), F.lit(True)
         if earlier:
-            new = _null_safe_anti(new, self.store.read_all(name, batch.schema, before=batch_id), batch.columns)
-        self.store.write(name, new, batch_id)
-        self.store.compact(name, batch.schema, batch_id)
-        return self.store.read_all(name, batch.schema, before=batch_id + 1), earlier
+            touched = in_months_of(batch)
+            seen = self.store.read_all(name, batch.schema, before=batch_id).where(touched)
+            new = _null_safe_anti(new, seen, batch.columns)
+        self.store.write(name, new.sortWithinPartitions("bar_time"), batch_id)
+        self.store.compact(name, batch.schema, batch_id, order=["bar_time", self.key[0]])
+        return self.store.read_all(name, batch.schema, before=batch_id + 1).where(touched), earlier
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Records the batch; returns the current version of every key it touches."""
@@ -151,12 +188,11 @@ def maintain_monthly_bars(spark: SparkSession, source_path: str, store: BatchTab
         ).drop("_month")
         in_touched = B.latest_bars(month_versions)
         recomputed = B.resample_bars(in_touched, ["symbol", "bar_interval"], B.period_start("month"))
-        months_prev = store.read("months", recomputed.schema, before=batch_id)
-        months = store.write(
-            "months", months_prev.join(touched_months, month_key, "left_anti").unionByName(recomputed), batch_id
-        )
+        written = store.write("months", recomputed.withColumn("_batch", F.lit(batch_id)), batch_id)
+        store.compact("months", written.schema, batch_id, lambda rows: _newest_per_key(rows, month_key))
         symbols = batch.select("symbol").distinct()
-        mine = months.join(symbols, "symbol", "left_semi")
+        months = store.read_all("months", written.schema, before=batch_id + 1)
+        mine = latest_per_key(months.join(symbols, "symbol", "left_semi"), month_key)
         choice = mine.groupBy("symbol").agg(
             F.max((F.col("bar_interval") == F.lit(B.DAILY)).cast("int")).alias("has_daily")
         )
@@ -331,7 +367,8 @@ def maintain_index_returns(
     bars = CurrentVersions(store, "index", INDEX_BAR_KEY, I.current_index_bars)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions, _ = bars.record(batch, batch_id)
+        bars.record(batch, batch_id)
+        versions = bars.versions(batch.schema)
         reason = F.when(F.col("volume").isNull(), "volume_missing").when(F.isnan("volume"), "volume_not_a_number")
         unusable = batch.withColumn("reason", reason).where("reason is not null")
         store.write("quarantine", unusable, batch_id)

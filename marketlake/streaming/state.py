@@ -55,18 +55,19 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Append-only tables are compacted after every this many micro-batches.
+# This many micro-batches of an append-only table are folded into one folder, this many of
+# those into a larger one, and so on.
 COMPACT_EVERY = 16
 
 
 class BatchTables:
     """Tables written once per micro-batch under ``root``.
 
-    Append-only tables are periodically compacted into ``<table>.compact/upto=<id>``
-    (optionally resolving them, for example to the newest row per key); readers
-    then read the newest compaction plus the batches after it. Earlier folders are
-    left in place and simply no longer read. With ``upto``, readers see the tables as they
-    were after that batch.
+    Append-only tables are folded in steps into ``<table>.compact/upto=<last>-<first>-<attempt>``
+    (optionally resolving them, for example to the newest row per key), so a row is written
+    again only a few times however long the stream runs, and readers find the whole table in
+    a few folders. Earlier folders are left in place and simply no longer read. With
+    ``upto``, readers see the tables as they were after that batch.
     """
 
     def __init__(
@@ -76,10 +77,17 @@ class BatchTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
+        self._complete: set[str] = set()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _is_complete(self, folder: str) -> bool:
+        """Whether a folder was written to its end; asked once, since it then stays so."""
+        if folder not in self._complete and self._fs.exists(self._Path(f"{folder}/_SUCCESS")):
+            self._complete.add(folder)
+        return folder in self._complete
+
     def _committed(self, folder: str, prefix: str) -> dict[int, str]:
         """Committed attempt folders by id (``<prefix><id>-<attempt>`` with a _SUCCESS marker)."""
         path = self._Path(folder)
@@ -88,7 +96,7 @@ class BatchTables:
         found: dict[int, str] = {}
         for status in self._fs.listStatus(path):
             child = status.getPath().getName()
-            if child.startswith(prefix) and self._fs.exists(self._Path(f"{folder}/{child}/_SUCCESS")):
+            if child.startswith(prefix) and self._is_complete(f"{folder}/{child}"):
                 ident = int(child[len(prefix):].split("-", 1)[0])
                 found[ident] = max(found.get(ident, child), child)
         return found
@@ -117,29 +125,51 @@ class BatchTables:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._folder(name, ids[-1]))
 
+    def _folders(self, name: str, before: int | None) -> list[str]:
+        """The fewest folders that hold every row written before batch ``before``."""
+        written = self._committed(f"{self.root}/{name}", "batch=")
+        folded = self._committed(f"{self.root}/{name}.compact", "upto=")
+        folders, first = [], None
+        for batch in sorted((i for i in written if before is None or i < before), reverse=True):
+            if first is not None and batch >= first:
+                continue
+            if batch in folded:
+                first = int(folded[batch].split("-")[1])
+                folders.append(f"{self.root}/{name}.compact/{folded[batch]}")
+            else:
+                folders.append(f"{self.root}/{name}/{written[batch]}")
+        return folders
+
     def read_all(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """Every committed row written before batch ``before`` (append-only tables):
-        the newest compaction below ``before`` plus the batch folders after it."""
-        before = self._end(before)
-        done = self._committed(f"{self.root}/{name}.compact", "upto=")
-        compactions = sorted(c for c in done if before is None or c < before)
-        upto = compactions[-1] if compactions else -1
-        paths = [f"{self.root}/{name}.compact/{done[upto]}"] if compactions else []
-        paths += [self._folder(name, i) for i in self._batches(name) if i > upto and (before is None or i < before)]
-        if not paths:
+        """Every committed row written before batch ``before`` (append-only tables)."""
+        folders = self._folders(name, self._end(before))
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def compact(self, name: str, schema: T.StructType, batch_id: int, resolve=None) -> None:
-        """After every ``compact_every`` batches, fold the table up to ``batch_id`` into one folder."""
-        if (batch_id + 1) % self.compact_every:
-            return
-        if batch_id in self._committed(f"{self.root}/{name}.compact", "upto="):
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def compact(self, name: str, schema: T.StructType, batch_id: int, resolve=None, order: list[str] | None = None) -> None:
+        """After every ``compact_every`` batches, fold them into one folder; likewise those folders.
+
+        ``order`` names columns to store the rows by, so that readers who filter on them
+        skip most of the table.
+        """
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span == 1 or batch_id in self._committed(f"{self.root}/{name}.compact", "upto="):
             return
-        rows = self.read_all(name, schema, before=batch_id + 1)
+        first = batch_id + 1 - span
+        earlier = set(self._folders(name, first))
+        rows = self.spark.read.schema(schema).parquet(
+            *(f for f in self._folders(name, batch_id + 1) if f not in earlier)
+        )
         if resolve is not None:
             rows = resolve(rows)
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{name}.compact/upto={batch_id}-{uuid.uuid4().hex[:8]}")
+        if order:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.mode("errorifexists").parquet(
+            f"{self.root}/{name}.compact/upto={batch_id}-{first}-{uuid.uuid4().hex[:8]}"
+        )
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows once; a replayed batch reuses its committed folder."""

@@ -165,3 +165,41 @@ def test_replayed_batch_reuses_its_committed_folder(spark, tmp_path):
     again = store.write("t", spark.createDataFrame([(1,), (2,)], "x int"), 0)
     assert sorted(r.x for r in again.collect()) == [1, 2]
     assert len(list((tmp_path / "state" / "t").glob("batch=0-*"))) == 1
+
+
+def test_month_ranges_cover_scattered_months():
+    assert S.month_ranges([5, 3, 4, 9]) == [(3, 5), (9, 9)]
+    assert S.month_ranges([]) == []
+    scattered = list(range(0, 3000, 7))
+    ranges = S.month_ranges(scattered, at_most=10)
+    assert len(ranges) <= 10 and all(any(a <= m <= b for a, b in ranges) for m in scattered)
+
+
+def test_batch_reads_only_its_months(spark, tmp_path):
+    def bar(day, close):
+        landed = dt.datetime(2024, 9, 1, tzinfo=dt.timezone.utc)
+        return ("AAA", day, "1d", close, close, close, close, 1, 0.0, 0.0, landed)
+
+    days = [dt.datetime(2000, 1, 1) + dt.timedelta(days=i) for i in range(9000)]
+    history = spark.createDataFrame([bar(day, 1.0) for day in days], PRICE_BARS)
+    store = BatchTables(spark, str(tmp_path / "state"))
+    bars = S.CurrentVersions(store, "bars", ["symbol", "bar_time", "bar_interval"], B.latest_bars)
+    bars.apply(history, 0)
+    late = spark.createDataFrame([bar(days[40], 2.0), bar(days[41], 1.0), bar(days[-1], 3.0)], PRICE_BARS)
+    versions, _ = bars.record(late, 1)
+    assert {(r.bar_time.year, r.bar_time.month) for r in versions.collect()} == {(2000, 2), (2024, 8)}
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(bar_time,2000-02-01" in plan.split("PushedFilters")[1]
+    assert store.read("bars_versions", PRICE_BARS).count() == 2  # the repeated bar is no new version
+
+
+def test_folders_are_folded_in_steps(spark, tmp_path):
+    store = BatchTables(spark, str(tmp_path / "state"), compact_every=2)
+    schema = spark.createDataFrame([], "x int").schema
+    for batch in range(11):
+        store.write("t", spark.createDataFrame([(batch,)], schema), batch)
+        store.compact("t", schema, batch, order=["x"])
+        for before in (None, batch, batch // 2):
+            expected = list(range(batch + 1 if before is None else before))
+            assert sorted(r.x for r in store.read_all("t", schema, before=before).collect()) == expected
+    assert len(store._folders("t", None)) == 3  # batches 0-7, 8-9 and 10
