@@ -1,20 +1,23 @@
 """Groups of near-duplicate vectors, found with randomly rotated binary codes.
 
-A rotated unit vector is reduced to the signs of its components, with one correction
-factor: how well the signs point in the vector's direction. From these follows an
-unbiased estimate of the cosine with another vector and a bound on its error. Only
-pairs whose bound reaches the threshold are computed again, in double precision.
-
-Which vectors are compared is decided by further sign codes, one per table: vectors
-that share a table's code meet. There are enough tables that a pair at the threshold
-misses all of them once in a million, and codes grow with the number of vectors, so
-that the vectors met by each grow far slower than the table.
+A vector is rotated at random several times and only the signs of its components are
+stored, in two halves from independent rotations. Each half, turned back, is a rough copy
+of the vector, stored with a correction factor: how far the copy reaches in the vector's
+own direction. The first copy of one vector and the second copy of another then give an
+unbiased estimate of their cosine and a bound on its error. Only vectors with a pair whose
+bound reaches the threshold are fetched whole, to compute such pairs in double precision.
+
+Which vectors are compared is decided by slices of the same codes, one per table: vectors
+that share a slice meet. There are enough tables that a pair at the threshold misses all
+of them about once in a million, and slices grow with the number of vectors, so that the
+vectors met by each grow far slower than the table.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -30,18 +33,18 @@ MISSED = 1e-6  # chance that a pair at the threshold shares no table's code
 MET_AT_ONCE = 50  # unrelated vectors that share a code, on average
 BLOCK = 1_000  # vectors of one code compared in one task, per block
 BOUND = 5.0  # standard errors of the estimate that a pair may lie below the threshold
+ROUNDING = 1e-6  # what storing the factors in single precision may change
 
 
 @lru_cache(maxsize=4)
-def _rotation(size: int) -> np.ndarray:
-    """A random rotation, the same in every task."""
-    q, r = np.linalg.qr(np.random.default_rng(7).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
-
-
-@lru_cache(maxsize=4)
-def _planes(size: int, tables: int, bits: int) -> np.ndarray:
-    return np.random.default_rng(11).standard_normal((size, tables * bits))
+def _rotations(size: int, count: int) -> np.ndarray:
+    """Random rotations side by side, the same in every task."""
+    random = np.random.default_rng(7)
+    turns = []
+    for _ in range(count):
+        q, r = np.linalg.qr(random.standard_normal((size, size)))
+        turns.append(q * np.sign(np.diag(r)))
+    return np.concatenate(turns, axis=1)
 
 
 def code_layout(vectors: int, threshold: float = THRESHOLD) -> tuple[int, int]:
@@ -51,34 +54,78 @@ def code_layout(vectors: int, threshold: float = THRESHOLD) -> tuple[int, int]:
     return math.ceil(math.log(MISSED) / math.log(1 - shared)), bits
 
 
-def _codes(unit: np.ndarray, tables: int, bits: int) -> np.ndarray:
-    signs = (unit @ _planes(unit.shape[1], tables, bits) > 0).reshape(len(unit), tables, bits)
-    return signs @ (1 << np.arange(bits, dtype=np.int64))
-
-
 def _unit(vectors: pd.Series) -> np.ndarray:
     data = np.stack(vectors.to_list()).astype(np.float64)
     return data / np.linalg.norm(data, axis=1, keepdims=True)
 
 
-def _links(unit: np.ndarray, codes: np.ndarray, table: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at or above the threshold that meet in no earlier table."""
-    size = unit.shape[1]
-    rotated = unit @ _rotation(size)
-    signs = np.where(rotated > 0, 1.0, -1.0) / math.sqrt(size)
-    factor = (rotated * signs).sum(axis=1)
-    estimate = rotated @ signs.T / factor
-    error = np.sqrt((1 - np.minimum(factor, 1) ** 2) / factor**2 / max(1, size - 1))
-    left, right = np.nonzero(np.triu(estimate + BOUND * error >= threshold, k=1))
-    first = np.ones(len(left), dtype=bool)
-    for earlier in range(table):
-        first &= codes[left, earlier] != codes[right, earlier]
-    left, right = left[first], right[first]
-    exact = np.concatenate(
-        [np.einsum("ij,ij->i", unit[a], unit[b]) for a, b in zip(*(np.array_split(x, len(left) // 100_000 + 1) for x in (left, right)))]
-    )
-    linked = exact >= threshold
-    return left[linked], right[linked]
+@dataclass(frozen=True)
+class SignCodes:
+    """Codes of vectors of ``size`` components, for ``tables`` slices of ``bits`` bits."""
+
+    size: int
+    tables: int
+    bits: int
+
+    @property
+    def rotations(self) -> int:
+        """An even number, with a sign for every bit of the slices."""
+        return 2 * math.ceil(self.tables * self.bits / (2 * self.size))
+
+    def _copies(self, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both rough copies of each vector, from its signs."""
+        turned, half = _rotations(self.size, self.rotations), self.size * self.rotations // 2
+        scale = half / math.sqrt(self.size)
+        spread = np.where(signs, 1.0, -1.0)
+        return spread[:, :half] @ turned[:, :half].T / scale, spread[:, half:] @ turned[:, half:].T / scale
+
+    def encode(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Packed signs of each vector, and the correction factors of its two copies."""
+        signs = unit @ _rotations(self.size, self.rotations) > 0
+        factors = np.stack([(copy * unit).sum(axis=1) for copy in self._copies(signs)], axis=1)
+        return np.packbits(signs, axis=1), factors.astype(np.float32)
+
+    def _signs(self, packed: np.ndarray) -> np.ndarray:
+        return np.unpackbits(packed, axis=1, count=self.size * self.rotations).astype(bool)
+
+    def slices(self, packed: np.ndarray) -> np.ndarray:
+        """The value of each table's slice."""
+        used = self._signs(packed)[:, : self.tables * self.bits].reshape(len(packed), self.tables, self.bits)
+        return used @ (1 << np.arange(self.bits, dtype=np.int64))
+
+    def possible(self, packed: np.ndarray, factors: np.ndarray, threshold: float) -> np.ndarray:
+        """For every two vectors, whether their cosine may reach the threshold."""
+        first, second = self._copies(self._signs(packed))
+        # What a copy holds beside its vector's direction is noise, in any other direction.
+        noise = [
+            np.maximum((copy**2).sum(axis=1) / factors[:, i] ** 2 - 1, 0) for i, copy in enumerate((first, second))
+        ]
+        estimate = (first / factors[:, :1]) @ (second / factors[:, 1:]).T
+        aside = 1 - threshold**2
+        error = aside * np.add.outer(noise[0], noise[1]) + np.multiply.outer(noise[0], noise[1])
+        return estimate + BOUND * np.sqrt(error / max(1, self.size - 1)) >= threshold - ROUNDING
+
+
+def _candidates(codes: SignCodes, group: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a meeting that the codes leave open, and that meet in no earlier table.
+
+    Two blocks of a bucket also meet among themselves, in a meeting of their own.
+    """
+    packed = np.frombuffer(b"".join(group["code"]), np.uint8).reshape(len(group), -1)
+    factors = np.stack(group["factors"].to_list()).astype(np.float64)
+    left, right = np.nonzero(np.triu(codes.possible(packed, factors, threshold), k=1))
+    block, slices = group["block"].to_numpy(), codes.slices(packed)
+    new = block[left] != block[right] if len(np.unique(block)) > 1 else np.ones(len(left), dtype=bool)
+    for earlier in range(int(group["table"].iloc[0])):
+        new &= slices[left, earlier] != slices[right, earlier]
+    return left[new], right[new]
+
+
+def _linked(unit: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs reach the threshold in double precision."""
+    parts = len(left) // 100_000 + 1
+    pairs = zip(np.array_split(left, parts), np.array_split(right, parts), strict=True)
+    return np.concatenate([np.einsum("ij,ij->i", unit[a], unit[b]) for a, b in pairs]) >= threshold
 
 
 def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -100,29 +147,45 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
         .agg(F.min("vec_id").alias("vector"), F.count("*").alias("copies"))
     )
     same = cut_lineage(spark, same, "vectors")
-    tables, bits = code_layout(same.count(), threshold)
+    first = same.select(F.size("embedding")).first()
+    codes = SignCodes(first[0] if first else 1, *code_layout(same.count(), threshold))
 
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch[["vector"]].assign(codes=list(_codes(_unit(batch["embedding"]), tables, bits)))
+                packed, factors = codes.encode(_unit(batch["embedding"]))
+                yield batch[["vector"]].assign(
+                    code=[c.tobytes() for c in packed], factors=list(factors), slices=list(codes.slices(packed))
+                )
 
-    coded = same.select("vector", "embedding").mapInPandas(code, "vector long, codes array<long>")
-    keys = coded.select("vector", F.posexplode("codes").alias("table", "code"))
-    sizes = keys.groupBy("table", "code").agg(F.count("*").alias("n")).where("n > 1")
-    members = keys.join(sizes, ["table", "code"]).join(same, "vector").withColumn("bucket", F.xxhash64("table", "code"))
+    coded = same.select("vector", "embedding").mapInPandas(
+        encode, "vector long, code binary, factors array<float>, slices array<long>"
+    )
+    coded = cut_lineage(spark, coded, "codes")
+    keys = coded.select("vector", F.posexplode("slices").alias("table", "slice"))
+    sizes = keys.groupBy("table", "slice").agg(F.count("*").alias("n")).where("n > 1")
+    members = keys.join(sizes, ["table", "slice"]).join(coded.drop("slices"), "vector")
+    members = members.withColumn("bucket", F.xxhash64("table", "slice"))
     met = meet_in_blocks(members, "bucket", F.ceil(F.col("n") / (2 * BLOCK)), "vector")
+    met = met.select("meeting", "block", "table", "vector", "code", "factors")
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in whole_groups(batches, "meeting"):
+            for _, group in batch.groupby("meeting", sort=False):
+                open_rows = np.unique(np.concatenate(_candidates(codes, group, threshold)))
+                if len(open_rows):
+                    yield group.iloc[open_rows]
+
+    # Only vectors with a pair left open take part again, now whole.
+    undecided = cut_lineage(spark, met.mapInPandas(choose, met.schema), "undecided")
+    whole = undecided.join(same, "vector").repartition("meeting").sortWithinPartitions("meeting", "vector")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "meeting"):
             for _, group in batch.groupby("meeting", sort=False):
-                # Two blocks of a bucket also meet among themselves, in a meeting of their own.
-                own, blocks = group["block"].to_numpy(), group["block"].nunique()
-                unit = _unit(group["embedding"])
-                left, right = _links(unit, _codes(unit, tables, bits), int(group["table"].iloc[0]), threshold)
-                if blocks > 1:
-                    across = own[left] != own[right]
-                    left, right = left[across], right[across]
+                left, right = _candidates(codes, group, threshold)
+                linked = _linked(_unit(group["embedding"]), left, right, threshold)
+                left, right = left[linked], right[linked]
                 if len(left):
                     ids, copies = group["vector"].to_numpy(), group["copies"].to_numpy()
                     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
@@ -131,9 +194,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
                     )
                     yield found[found["links"] > 0]
 
-    found = met.select("meeting", "block", "table", "vector", "copies", "embedding").mapInPandas(
-        link, "a long, b long, links long"
-    )
+    found = whole.mapInPandas(link, "a long, b long, links long")
     found = cut_lineage(spark, found, "links")
     links = found.groupBy(F.col("a").alias("vector")).agg(F.sum("links").alias("links"))
     groups = connected_components(spark, found.select("a", "b")).toDF("vector", "component")

@@ -9,7 +9,7 @@ import numpy as np
 from marketlake.llm import near_duplicates as N
 from marketlake.llm.groups import connected_components
 from marketlake.llm.near_duplicates import near_duplicates
-from marketlake.llm.vector_duplicates import near_duplicate_vectors
+from marketlake.llm.vector_duplicates import SignCodes, code_layout, near_duplicate_vectors
 
 
 def components(ids, linked):
@@ -76,3 +76,17 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(spark, edges).collect()}
     assert found == {**dict.fromkeys(order, 0), 900: 900, 901: 900}
+
+
+def test_estimates_are_unbiased_and_bounds_hold():
+    random_numbers = np.random.default_rng(4)
+    base = random_numbers.standard_normal((150, 64))
+    near = np.concatenate([base + random_numbers.standard_normal(base.shape) * s for s in (0, 0.2, 0.3, 0.33)])
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    codes = SignCodes(64, *code_layout(10**6))
+    packed, factors = codes.encode(unit)
+    first, second = codes._copies(codes._signs(packed))
+    error = (first / factors[:, :1]) @ (second / factors[:, 1:]).T - unit @ unit.T
+    assert abs(error.mean()) < 0.002
+    linked, possible = unit @ unit.T >= 0.95, codes.possible(packed, factors, 0.95)
+    assert possible[linked].all() and possible.mean() < 3 * linked.mean()
