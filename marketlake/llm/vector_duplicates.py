@@ -93,32 +93,44 @@ class SignCodes:
         used = self._signs(packed)[:, : self.tables * self.bits].reshape(len(packed), self.tables, self.bits)
         return used @ (1 << np.arange(self.bits, dtype=np.int64))
 
-    def possible(self, packed: np.ndarray, factors: np.ndarray, threshold: float) -> np.ndarray:
+    def estimators(self, packed: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Both copies of each vector, corrected, and how much noise each holds.
+
+        The product of one vector's first and another's second copy estimates their cosine.
+        What a copy holds beside its vector's direction is noise, in any other direction.
+        """
+        copies = [copy / factors[:, i : i + 1] for i, copy in enumerate(self._copies(self._signs(packed)))]
+        noise = np.stack([np.maximum((copy**2).sum(axis=1) - 1, 0) for copy in copies], axis=1)
+        return *copies, noise
+
+    def possible(self, first: np.ndarray, second: np.ndarray, noise: np.ndarray, threshold: float) -> np.ndarray:
         """For every two vectors, whether their cosine may reach the threshold."""
-        first, second = self._copies(self._signs(packed))
-        # What a copy holds beside its vector's direction is noise, in any other direction.
-        noise = [
-            np.maximum((copy**2).sum(axis=1) / factors[:, i] ** 2 - 1, 0) for i, copy in enumerate((first, second))
-        ]
-        estimate = (first / factors[:, :1]) @ (second / factors[:, 1:]).T
-        aside = 1 - threshold**2
-        error = aside * np.add.outer(noise[0], noise[1]) + np.multiply.outer(noise[0], noise[1])
-        return estimate + BOUND * np.sqrt(error / max(1, self.size - 1)) >= threshold - ROUNDING
+        one, other = noise.T
+        error = (1 - threshold**2) * np.add.outer(one, other) + np.multiply.outer(one, other)
+        return first @ second.T + BOUND * np.sqrt(error / max(1, self.size - 1)) >= threshold - ROUNDING
 
 
-def _candidates(codes: SignCodes, group: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a meeting that the codes leave open, and that meet in no earlier table.
+def _candidates(codes: SignCodes, rows: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each meeting, the pairs of rows that the codes leave open and that meet in no earlier table.
 
     Two blocks of a bucket also meet among themselves, in a meeting of their own.
     """
-    packed = np.frombuffer(b"".join(group["code"]), np.uint8).reshape(len(group), -1)
-    factors = np.stack(group["factors"].to_list()).astype(np.float64)
-    left, right = np.nonzero(np.triu(codes.possible(packed, factors, threshold), k=1))
-    block, slices = group["block"].to_numpy(), codes.slices(packed)
-    new = block[left] != block[right] if len(np.unique(block)) > 1 else np.ones(len(left), dtype=bool)
-    for earlier in range(int(group["table"].iloc[0])):
-        new &= slices[left, earlier] != slices[right, earlier]
-    return left[new], right[new]
+    packed = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
+    first, second, noise = codes.estimators(packed, np.stack(rows["factors"].to_list()).astype(np.float64))
+    slices, block, table = codes.slices(packed), rows["block"].to_numpy(), rows["table"].to_numpy()
+    ends = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
+    for start, end in zip([0, *ends], [*ends, len(rows)], strict=True):
+        own = slice(start, end)
+        possible = codes.possible(first[own], second[own], noise[own], threshold)
+        left, right = (side + start for side in np.nonzero(np.triu(possible, k=1)))
+        if len(left) and (block[own] != block[start]).any():
+            across = block[left] != block[right]
+            left, right = left[across], right[across]
+        for earlier in range(table[start] if len(left) else 0):
+            new = slices[left, earlier] != slices[right, earlier]
+            left, right = left[new], right[new]
+        if len(left):
+            yield left, right
 
 
 def _linked(unit: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
@@ -171,10 +183,8 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "meeting"):
-            for _, group in batch.groupby("meeting", sort=False):
-                open_rows = np.unique(np.concatenate(_candidates(codes, group, threshold)))
-                if len(open_rows):
-                    yield group.iloc[open_rows]
+            for left, right in _candidates(codes, batch, threshold):
+                yield batch.iloc[np.union1d(left, right)]
 
     # Only vectors with a pair left open take part again, now whole.
     undecided = cut_lineage(spark, met.mapInPandas(choose, met.schema), "undecided")
@@ -182,17 +192,16 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_groups(batches, "meeting"):
-            for _, group in batch.groupby("meeting", sort=False):
-                left, right = _candidates(codes, group, threshold)
-                linked = _linked(_unit(group["embedding"]), left, right, threshold)
-                left, right = left[linked], right[linked]
-                if len(left):
-                    ids, copies = group["vector"].to_numpy(), group["copies"].to_numpy()
-                    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-                    found = pd.DataFrame(
-                        {"a": ids, "b": ids[roots(len(ids), left, right)], "links": links.astype(np.int64)}
-                    )
-                    yield found[found["links"] > 0]
+            unit, ids, copies = _unit(batch["embedding"]), batch["vector"].to_numpy(), batch["copies"].to_numpy()
+            for left, right in _candidates(codes, batch, threshold):
+                linked = _linked(unit, left, right, threshold)
+                rows, pair = np.unique([left[linked], right[linked]], return_inverse=True)
+                if len(rows):
+                    left, right = pair.reshape(2, -1)
+                    links = np.bincount(left, copies[rows[right]], len(rows))
+                    links += np.bincount(right, copies[rows[left]], len(rows))
+                    first = rows[roots(len(rows), left, right)]
+                    yield pd.DataFrame({"a": ids[rows], "b": ids[first], "links": links.astype(np.int64)})
 
     found = whole.mapInPandas(link, "a long, b long, links long")
     found = cut_lineage(spark, found, "links")

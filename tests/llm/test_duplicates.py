@@ -85,8 +85,8 @@ def test_estimates_are_unbiased_and_bounds_hold():
     unit = near / np.linalg.norm(near, axis=1, keepdims=True)
     codes = SignCodes(64, *code_layout(10**6))
     packed, factors = codes.encode(unit)
-    first, second = codes._copies(codes._signs(packed))
-    error = (first / factors[:, :1]) @ (second / factors[:, 1:]).T - unit @ unit.T
+    first, second, noise = codes.estimators(packed, factors)
+    error = first @ second.T - unit @ unit.T
     assert abs(error.mean()) < 0.002
-    linked, possible = unit @ unit.T >= 0.95, codes.possible(packed, factors, 0.95)
+    linked, possible = unit @ unit.T >= 0.95, codes.possible(first, second, noise, 0.95)
     assert possible[linked].all() and possible.mean() < 3 * linked.mean()
