@@ -146,7 +146,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
     Vectors are linked if their cosine is at least ``threshold``; ``n_links`` counts the
     other vectors linked directly, the smallest vec_id reachable over links names the
     group and is kept. A vector that is null, zero or holds null or non-finite
-    components links with nothing. All others have one length. Vec_ids are expected
+    components links with nothing, one of another length than most only with its equals. Vec_ids are expected
     to be unique and not null. Equal vectors are compared once, as one.
     """
     value = F.col("embedding")
@@ -159,8 +159,9 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
         .agg(F.min("vec_id").alias("vector"), F.count("*").alias("copies"))
     )
     same = cut_lineage(spark, same, "vectors")
-    first = same.select(F.size("embedding")).first()
-    codes = SignCodes(first[0] if first else 1, *code_layout(same.count(), threshold))
+    lengths = same.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size, count = lengths or (1, 0)
+    codes = SignCodes(size, *code_layout(count, threshold))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,7 +171,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, threshold: f
                     code=[c.tobytes() for c in packed], factors=list(factors), slices=list(codes.slices(packed))
                 )
 
-    coded = same.select("vector", "embedding").mapInPandas(
+    coded = same.where(F.size("embedding") == size).select("vector", "embedding").mapInPandas(
         encode, "vector long, code binary, factors array<float>, slices array<long>"
     )
     coded = cut_lineage(spark, coded, "codes")

@@ -59,7 +59,7 @@ def test_vectors(spark):
     random_numbers = np.random.default_rng(2)
     base = random_numbers.standard_normal((40, 16))
     noisy = np.concatenate([base + random_numbers.standard_normal(base.shape) * s for s in (0, 0.1, 0.2, 0.3)])
-    vectors = [*noisy.tolist(), (noisy[0] * 2).tolist(), None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 16]
+    vectors = [*noisy.tolist(), (noisy[0] * 2).tolist(), None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 16, [1.0, 2.0]]
     rows = spark.createDataFrame([(i, v, "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, n_links string")
     unit = np.stack([v for v in vectors[:161]])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
