Personal data: try number patterns only where digits stand close together

Symptom: document_personal_data spent 375 CPU seconds per input GB (0.51 GB of documents), 358 of them in Python.
Evidence: nearly all of it was the text scan: nine patterns each searched every text in full, most of them starting a match attempt at every character.
Fix: one quick pass finds the stretches that hold enough digits or colons; only there are the patterns for cards, phones and addresses tried. Written-out e-mail addresses are looked for only in texts with an "(at)".
Effect: at 0.6 GB of input CPU 427 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2586 -> 513 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 230 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -32,7 +32,24 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile("[^0-9]+")
 NEAR = 80  # characters in which neighbouring words are looked for
 
+# All forms of cards, phones without a plus sign and IPv4 addresses hold four digits or more,
+# IPv6 addresses two colons or more, with at most 7 characters between one and the next.
+# Finding such stretches takes one quick pass; only there are the forms' own patterns tried.
+DIGITS = re.compile(r"[0-9](?:[^0-9]{0,12}[0-9]){3,}+")
+COLONS = re.compile(r":(?:[^:]{0,12}:)++")
+MARGIN = 6  # for what stands around the digits or colons; under half of what parts two stretches
+
 Span = tuple[str, int, int]
+Stretches = list[tuple[int, int]]
+
+
+def _stretches(marks: re.Pattern, text: str) -> Stretches:
+    return [(max(0, m.start() - MARGIN), m.end() + MARGIN) for m in marks.finditer(text)]
+
+
+def _matches(pattern: re.Pattern, text: str, stretches: Stretches) -> Iterator[re.Match]:
+    for start, end in stretches:
+        yield from pattern.finditer(text, start, end)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -53,13 +70,18 @@ def _passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
-def plain_spans(text: str) -> list[Span]:
-    """Plain forms by kind and start; offsets count code points, ends are exclusive."""
+def plain_spans(text: str, numbers: Stretches | None = None) -> list[Span]:
+    """Plain forms by kind and start; offsets count code points, ends are exclusive.
+
+    ``numbers`` are the text's stretches of digits, if the caller has them already.
+    """
+    if numbers is None:
+        numbers = _stretches(DIGITS, text)
     spans = [("email", start, end) for start, end in _emails(text)]
-    for m in IP.finditer(text):
+    for m in _matches(IP, text, numbers):
         if all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in m[0].split(".")):
             spans.append(("ip", m.start(), m.end()))
-    for m in CARD.finditer(text):
+    for m in _matches(CARD, text, numbers):
         digits = NOT_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and _passes_luhn(digits):
             spans.append(("card", m.start(), m.end()))
@@ -86,6 +108,7 @@ def _is_ipv6(found: str) -> bool:
 
 # Looser writings: "name (at) host.org", digits without a leading plus sign, card numbers
 # with other separators, "10[.]0[.]0[.]1" and IPv6 addresses.
+SPELLED_AT = ("(at)", "[at]", "(at]", "[at)")
 LOOSE = (
     (
         "email",
@@ -114,12 +137,14 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return found
 
 
-def _mentions(text: str, spans: list[Span]) -> list[dict]:
+def _mentions(text: str, spans: list[Span], numbers: Stretches) -> list[dict]:
     """Seeds and candidates with their contexts."""
+    whole = [(0, len(text))] if any(at in text for at in SPELLED_AT) else []
+    places = (whole, numbers, numbers, numbers, _stretches(COLONS, text))  # in the order of LOOSE
     loose = [
         (kind, m.start(), m.end())
-        for kind, pattern, valid in LOOSE
-        for m in pattern.finditer(text)
+        for (kind, pattern, valid), stretches in zip(LOOSE, places, strict=True)
+        for m in _matches(pattern, text, stretches)
         if valid(m[0]) and not any(start < m.end() and m.start() < end for _, start, end in spans)
     ]
     return [
@@ -135,7 +160,8 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         mentions = []
         for text in batch["text"]:
             text = text or ""
-            mentions.append(_mentions(text, plain_spans(text)))
+            numbers = _stretches(DIGITS, text)
+            mentions.append(_mentions(text, plain_spans(text, numbers), numbers))
         yield batch[["doc_id"]].assign(mentions=mentions)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -11,7 +12,16 @@ from pyspark.sql import functions as F
 from marketlake.llm.contamination import MASKS, benchmark_overlaps, without_benchmark
 from marketlake.llm.language import codewords, predict_languages, train_languages
 from marketlake.llm.main_text import PageBlocks, main_texts
-from marketlake.llm.personal_data import personal_data, plain_spans, redact, spans_text
+from marketlake.llm.personal_data import (
+    DIGITS,
+    LOOSE,
+    _mentions,
+    _stretches,
+    personal_data,
+    plain_spans,
+    redact,
+    spans_text,
+)
 from marketlake.llm.url_filter import judge_urls
 
 
@@ -131,6 +141,37 @@ def test_plain_personal_data():
     assert plain_spans("1" * 100_000 + "a" * 100_000 + "@") == []
 
 
+def test_unusual_forms_are_those_in_the_whole_text():
+    # Made-up identifiers between pieces that join, cut or surround them.
+    parts = ["555-010-9999", "4111.1111.1111.1111", "10[.]0[.]0[.]1", "10 (dot) 0 (DOT) 0 (dot) 1", "2001:db8::7", "::", "me (at) a.org"]
+    parts += [*"0147.-+():_af\né²٣–", " ", " [at] ", " " * 7, " " * 13, " some words between them "]
+    rnd, kinds = random.Random(2), set()
+    for _ in range(20_000):
+        text = "".join(rnd.choices(parts, k=rnd.randint(0, 20)))
+        found = [(m["kind"], m["start"], m["end"]) for m in _mentions(text, [], _stretches(DIGITS, text))]
+        assert found == [(kind, m.start(), m.end()) for kind, rule, valid in LOOSE for m in rule.finditer(text) if valid(m[0])]
+        kinds |= {kind for kind, _, _ in found}
+    assert kinds == {"email", "ip", "card", "phone"}
+
+
+def test_prose_around_a_number_is_passed_over():
+    prose = "No number stands in this part. " * 50
+    [(start, end)] = _stretches(DIGITS, f"{prose}555-010-9999 {prose}")
+    assert start <= len(prose) and len(prose) + 12 <= end and end - start < 30
+    assert _stretches(DIGITS, "Only 1 or 22 of them.") == []
+
+
+def test_personal_data_of_odd_rows(spark):
+    # Made-up addresses in rows without an id, with a repeated one, or that come twice.
+    rows = [
+        (1, "from 10.0.0.1", "ip:5:13"), (1, "from 10.0.0.1", "ip:5:13"), (1, "to a@b.example", "email:3:14"),
+        (None, "at 10.0.0.2", "ip:3:11"), (None, None, ""), (2, "", ""), (3, "0" * 9, ""),
+    ]
+    found = personal_data(spark, spark.createDataFrame(rows, "doc_id long, text string, other string"))
+    spans = found.select("doc_id", spans_text(F.col("base")), spans_text(F.col("spans"))).collect()
+    assert Counter(map(tuple, spans)) == Counter((doc_id, want, want) for doc_id, _, want in rows)
+
+
 def test_discovered_personal_data_and_redaction(spark):
     # Made-up contacts: plain numbers teach the context in which another writing stands.
     texts = [f"please call me +1 555 010 20{i}0 today" for i in range(6)]
